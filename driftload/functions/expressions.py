@@ -25,9 +25,9 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def length_of(array: Column | str) -> Column:
-    """The number of elements of an array as a bigint; a null array has none."""
-    return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
+def finite(number: Column) -> Column:
+    """The number, or null if it is NaN or infinite."""
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

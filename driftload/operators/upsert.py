@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from driftload.functions.expressions import quoted
 from driftload.operators.reconcile import OnConflict, reconcile
 from driftload.operators.skew import join_lookup
+from driftload.sources.scratch import stage
 
 # What becomes of rows whose key is null, or has a null part:
 # "replace": every delivery deletes them, so only those of the very last delivery survive;
@@ -51,6 +52,44 @@ def latest_rows(
     return Winners(rows, key, order, unkeyed).winning(rows)
 
 
+def patch(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Set each field of each key to its last value in ``updates`` that is not null.
+
+    The fields are the columns of ``updates`` besides key and order. A key that is not stored gets
+    one new row. Rows without a key are left alone.
+    """
+    fields = [name for name in updates.columns if name not in (*key, *order)]
+    position = F.struct(*order)
+    patches = (
+        updates.dropna(subset=list(key))
+        .groupBy(*key)
+        .agg(*(F.max_by(quoted(f), F.when(quoted(f).isNotNull(), position)).alias(f) for f in fields))
+    )
+    stored, patches = reconcile(stored, stage(patches))
+    packed = patches.select(*key, F.struct(*map(quoted, fields)).alias("_patch"))
+    patched = join_lookup(stored, packed, key, "left").withColumns(
+        {name: F.coalesce(F.col("_patch")[name], quoted(name)) for name in fields}
+    )
+    new_keys = patches.join(stored.select(*key).distinct(), list(key), "left_anti")
+    return patched.drop("_patch").unionByName(new_keys).select(*map(quoted, stored.columns))
+
+
+def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows to ``insert`` or ``delete``, with how many ``copies``, to turn old into new."""
+    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+    surplus = F.col("_surplus")
+    return (
+        signed.groupBy(*map(quoted, new.columns))
+        .agg(F.sum("_sign").alias("_surplus"))
+        .where(surplus != 0)
+        .withColumn("change", F.when(surplus > 0, "insert").otherwise("delete"))
+        .withColumn("copies", F.abs(surplus))
+        .drop("_surplus")
+    )
+
+
 class Winners:
     """The last delivery of every key among the ``delivered`` rows.
 

@@ -14,7 +14,10 @@ from pyspark.sql.types import StructType
 
 from driftload.sources.folders import Folder
 
-_WRITE_FOLDER = re.compile(r"write=(\d+)\.(replace|append)(?:\.(.+))?")
+# Spark reads the subfolders' names as a partition column of this name.
+WRITE_COLUMN = "table_write"
+
+_WRITE_FOLDER = re.compile(rf"{WRITE_COLUMN}=(\d+)\.(replace|append)(?:\.(.+))?")
 
 
 class _Write(NamedTuple):
@@ -51,17 +54,29 @@ class Table:
         """Whether there is anything to read."""
         return self._origin is not None or bool(self._live_writes(None))
 
-    def read(self, numbered: bool = False) -> DataFrame:
-        """The rows as they stand. With ``numbered``, the column ``write`` gives their order."""
-        rows = self._read(self._live_writes(None))
+    def read(self) -> DataFrame:
+        """The rows as they stand."""
+        rows = self.read_if_exists()
         if rows is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return rows if numbered else rows.drop("write")
+        return rows
+
+    def read_if_exists(self, without: str | None = None, numbered: bool = False) -> DataFrame | None:
+        """The rows, leaving aside the write labelled ``without``; None if nothing is left.
+
+        With ``numbered``, the column ``table_write`` sorts the rows by when they were written.
+        """
+        writes = self._live_writes(without)
+        if not writes:
+            return self._origin
+        rows = self._read(writes)
+        if self._origin is not None and not writes[0].replaces:
+            rows = self._origin.unionByName(rows, allowMissingColumns=True)
+        return rows if numbered else rows.drop(WRITE_COLUMN)
 
-    def read_if_exists(self, without: str | None = None) -> DataFrame | None:
-        """The rows, leaving aside the write labelled ``without``; None if nothing is left."""
-        rows = self._read(self._live_writes(without))
-        return None if rows is None else rows.drop("write")
+    def read_last_write(self) -> DataFrame:
+        """The rows that the last finished write brought."""
+        return self._read(self._live_writes(None)[-1:]).drop(WRITE_COLUMN)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows of the table's schema, creating the table if need be."""
@@ -105,20 +120,15 @@ class Table:
                     break
         return live[::-1]
 
-    def _read(self, writes: list[_Write]) -> DataFrame | None:
-        if not writes:
-            return self._origin
+    def _read(self, writes: list[_Write]) -> DataFrame:
         reader = self._spark.read.option("basePath", self.path)
         if known_schema := self._made_here.get(writes[-1].folder):
             reader = reader.schema(known_schema)
-        rows = reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
-        if self._origin is not None and not writes[0].replaces:
-            return self._origin.unionByName(rows, allowMissingColumns=True)
-        return rows
+        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
 
     def _write(self, rows: DataFrame, action: str, label: str | None) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"write={number:010d}.{action}" + (f".{label}" if label else "")
+        folder = f"{WRITE_COLUMN}={number:010d}.{action}" + (f".{label}" if label else "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
         self._made_here[folder] = rows.schema

@@ -7,6 +7,9 @@ from driftload.sources.folders import Folder
 from driftload.sources.scratch import new_folder
 from driftload.sources.store import Table
 
+# By default a file stream ignores files that are a week older than its newest.
+ANY_AGE = "36500d"
+
 
 class Warehouse:
     """Inputs are ``<data_dir>/<name>.parquet``, each a file or a folder, and are never changed.
@@ -26,7 +29,7 @@ class Warehouse:
 
     def stream(self, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of its files, oldest first, however old they are."""
-        reader = self._spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        reader = self._spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream accepts a single file only if it is named by a pattern.

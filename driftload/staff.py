@@ -14,6 +14,9 @@ from driftload.operators.flatten import flatten
 FILE_SUFFIX = "_employees_details.json"
 LINES_SUFFIX = "_employees_details.jsonl"
 
+# What operators are told when a file has been loaded.
+SUCCESS_MESSAGE = "Pipeline processed with success"
+
 KEY = ("id",)
 # A delivery is one arrival of one file. These columns identify deliveries and order them.
 DELIVERY = ("arrived_at", "file_name")
@@ -28,6 +31,8 @@ DECLARED_RECORD = """
                       performanceScore: double, teamSize: bigint>,
     address struct<street: string, city: string, state: string, zip: string>,
     salaryValues array<struct<type: string, currency: string, value: bigint>>"""
+# The fields whose column names the load holds free, so that no other field can take them.
+KNOWN_FIELDS = f"{DECLARED_RECORD}, department string"
 
 EMPLOYEE_RECORDS = """
     record_id bigint, file_name string, arrived_at timestamp_ntz, id string, name string,
@@ -38,16 +43,30 @@ EMPLOYEE_RECORDS = """
     address struct<city: string, state: string, street: string, zip: string>,
     phone string, email string"""
 
+EMPLOYEES = """
+    city string, currency string, email string, file_name string, id string, isdeleted boolean,
+    joinedon string, load_timestamp timestamp_ntz, name string, performancescore double,
+    phone string, position string, satisfactionscoe double, satisfactionscore double,
+    state string, street string, teamsize bigint, type string, value bigint, zip string"""
+
 TASK_EVENTS = """
     event_id bigint, run_id bigint, task_key string, try_number int, state string,
     logged_at timestamp_ntz, run_ts string, file_path string"""
 
+# The states that end an attempt at a task; 'retry' is a failure that will be tried again.
+END_STATES = ("success", "retry", "failed")
+
 LANDING_FILES = "path string, modified_at timestamp_ntz, content string"
 
 
+def pay_line_count() -> Column:
+    """The number of flat rows that a record gives. Only one field of the lines is read for it."""
+    return F.expr("bigint(nvl(array_size(salaryvalues.type), 0))")
+
+
 def has_pay_lines() -> Column:
     """Whether a record gives any flat row."""
-    return F.expr("nvl(array_size(salaryvalues), 0) > 0")
+    return pay_line_count() > 0
 
 
 def pay_line(pay_type: str) -> Column:
@@ -55,6 +74,16 @@ def pay_line(pay_type: str) -> Column:
     return F.get(F.filter("salaryvalues", lambda line: line["type"] == pay_type), 0)
 
 
+def task_flow() -> Column:
+    """The flow in a task report's key, ``<flow>__<task>__<date>``."""
+    return F.expr("split_part(task_key, '__', 1)")
+
+
+def task_name() -> Column:
+    """The task in a task report's key, empty if the key has only one piece."""
+    return F.expr("split_part(task_key, '__', 2)")
+
+
 def as_stored(records: DataFrame, run_time: datetime, keep_empty: bool = False) -> DataFrame:
     """Nested records as rows of the stored table: one per pay line, stamped with the run time."""
     rows = flatten(records.drop("record_id", "arrived_at"), keep_empty=keep_empty)
