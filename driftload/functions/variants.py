@@ -9,6 +9,9 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from driftload.functions.expressions import let
 
+# The type as which a JSON object is opened.
+MEMBERS = "map<string,variant>"
+
 NUMBER_KINDS = ("integer", "float")
 SCALAR_KINDS = ("string", "boolean", *NUMBER_KINDS)
 # The kinds of JSON value that a column of each type holds without distortion.
@@ -18,6 +21,16 @@ FITTING_KINDS = {
     "bigint": ("integer",),
     "double": NUMBER_KINDS,
 }
+# The type that Spark infers for each kind of JSON value.
+TYPE_OF_KIND = {
+    "string": "string",
+    "boolean": "boolean",
+    "integer": "bigint",
+    "float": "double",
+    "object": "struct",
+    "array": "array",
+    "null": "void",
+}
 
 _PLAIN_KEY = re.compile(r"[\w .-]+")
 
@@ -39,7 +52,7 @@ def parse_strict(text: Column) -> Column:
     return let(
         pair,
         lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == seal,
+            (F.try_variant_get(parsed, "$[1]", "bigint") == seal) & F.is_valid_utf8(text),
             F.variant_get(parsed, "$[0]", "variant"),
         ),
     )
@@ -71,7 +84,7 @@ def member(value: Column, keys: Sequence[str], data_type: str = "variant") -> Co
             path += f'["{key}"]'
         else:
             # Variant paths have no escapes, so unusual keys are looked up through a map.
-            value, path = F.try_variant_get(value, path, "map<string,variant>")[key], "$"
+            value, path = F.try_variant_get(value, path, MEMBERS)[key], "$"
     return F.try_variant_get(value, path, data_type)
 
 

@@ -1,6 +1,6 @@
 """Turn the text of landed files into JSON records, and say why a file has none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.expressions import once
@@ -10,52 +10,60 @@ from driftload.functions.variants import is_object, parse_strict
 FILE_ORDER = ("modified_at", "path")
 
 GOOD_VERDICTS = ("ok", "no_records")
-BAD_VERDICTS = ("blank", "malformed", "not_records")
 
 _NOT_BLANK = r"[^ \t\r\n]"
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Add ``verdict``, ``record_count`` and ``records`` to files that have a ``content``.
+    """Add ``verdict``, ``record_count`` and the parsed ``document`` to files with a ``content``.
 
     A good file is one strict JSON value: an object, or an array of nothing but objects. Its verdict
     is ``ok``, or ``no_records`` for an empty array. Every other file is ``blank``, ``malformed`` or
-    ``not_records`` as a whole, and has a null count and null records.
+    ``not_records`` as a whole, and has neither a count nor a document.
     """
-    content, document, records = F.col("content"), F.col("_document"), F.col("records")
+    content, document, count = F.col("content"), F.col("document"), F.col("record_count")
+    # Anything but an object turns into null here, and no value is copied.
+    objects = F.col("_objects")
+    all_objects = F.forall(objects, lambda record: record.isNotNull())
     verdict = (
-        F.when(~content.rlike(_NOT_BLANK), "blank")
-        .when(document.isNull() | ~F.is_valid_utf8(content), "malformed")
-        .when(~F.forall(records, is_object), "not_records")
-        .when(F.size(records) == 0, "no_records")
-        .otherwise("ok")
+        F.when(count > 0, "ok")
+        .when(count == 0, "no_records")
+        .when(document.isNotNull(), "not_records")
+        .when(content.rlike(_NOT_BLANK), "malformed")
+        .otherwise("blank")
     )
-    good = F.col("verdict").isin(*GOOD_VERDICTS)
     return (
-        files.withColumn("_document", once(parse_strict(content)))
-        .withColumn("records", F.coalesce(document.try_cast("array<variant>"), F.array(document)))
-        .withColumn("verdict", once(verdict))
-        .withColumns(
-            {
-                "record_count": F.when(good, F.size(records).cast("bigint")),
-                "records": F.when(good, records),
-            }
-        )
-        .drop("_document")
+        files.withColumn("document", once(parse_strict(content)))
+        .withColumn("_objects", records_of(document, "struct<>"))
+        .withColumn("record_count", once(F.when(all_objects, F.size(objects).cast("bigint"))))
+        .withColumns({"verdict": verdict, "document": F.when(count.isNotNull(), document)})
+        .drop("_objects")
     )
 
 
+def is_good() -> Column:
+    """Whether a file with a ``verdict`` can be loaded."""
+    return F.col("verdict").isin(*GOOD_VERDICTS)
+
+
+def records_of(document: Column, record_type: str = "variant") -> Column:
+    """A document as an array, whether it is an array of records or a single one."""
+    single = F.when(document.isNotNull(), F.array(document.try_cast(record_type)))
+    return F.coalesce(document.try_cast(f"array<{record_type}>"), single)
+
+
 def json_records(files: DataFrame) -> DataFrame:
     """One row per record of a good file, with ``record_no`` (from 1) and ``record``.
 
     The file's columns are carried along, except for its ``content``.
     """
     carried = [name for name in files.columns if name != "content"]
+    records = F.posexplode_outer(records_of(F.col("document"))).alias("_place", "record")
     return (
         parse_documents(files)
-        .select(*carried, F.posexplode_outer("records").alias("_place", "record"))
-        .where(F.col("_place").isNotNull())
-        .select(*carried, (F.col("_place") + 1).cast("bigint").alias("record_no"), "record")
+        .select(*carried, records)
+        .where("_place IS NOT NULL")
+        .selectExpr(*carried, "bigint(_place + 1) AS record_no", "record")
     )
 
 

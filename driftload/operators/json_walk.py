@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.functions.expressions import once
 from driftload.functions.variants import kind_of
 
 # So many levels are opened by compiled generators. Whatever lies deeper is opened by a slower
@@ -34,23 +35,17 @@ class Addressing:
     """
 
     column: str
-    data_type: str
     step: str
 
 
 # For people: salaryValues[].value
-FIELD = Addressing(
-    "field", "string", "if({key} IS NULL, {parent} || '[]', concat_ws('.', {parent}, {key}))"
-)
+FIELD = Addressing("field", "if({key} IS NULL, {parent} || '[]', concat_ws('.', {parent}, {key}))")
 # One single value, as a JSON Pointer (RFC 6901): /salaryValues/0/value
 POINTER = Addressing(
     "pointer",
-    "string",
     "nvl({parent}, '') || '/' || "
     "nvl(replace(replace({key}, '~', '~0'), '/', '~1'), string({position}))",
 )
-# Unambiguous whatever the keys hold, with null for an element: [salaryValues, null, value]
-ROUTE = Addressing("route", "array<string>", "nvl({parent}, array()) || array({key})")
 
 
 def json_values(records: DataFrame, addressing: Addressing, containers: bool = False) -> DataFrame:
@@ -63,15 +58,15 @@ def json_values(records: DataFrame, addressing: Addressing, containers: bool = F
     carried = [name for name in records.columns if name != "record"]
     nodes = records.selectExpr(
         *carried,
-        f"CAST(NULL AS {addressing.data_type}) AS _address",
+        "string(NULL) AS _address",
         "record AS _value",
-        f"CAST(NULL AS array<struct<address:{addressing.data_type},kind:string>>) AS _entered",
+        "CAST(NULL AS array<struct<address: string, kind: string>>) AS _entered",
     )
     for _ in range(_COMPILED_LEVELS):
         nodes = _open_one_level(nodes, carried, addressing, containers)
     nodes = _open_remaining_levels(nodes, carried, addressing, containers)
 
-    values = nodes.withColumn("kind", kind_of(F.col("_value")))
+    values = nodes.withColumn("kind", once(kind_of(F.col("_value"))))
     if containers:
         values = values.withColumn("_above", F.expr("explode_outer(_entered || array(NULL))"))
         values = values.selectExpr(
@@ -136,4 +131,6 @@ def _open_remaining_levels(
             (node, found) -> if(array_size(found) > 0, found, array(node)))))"""
     parts = ("_address", "_value", "_entered")
     opened = nodes.withColumn("_leaf", F.expr(f"explode_outer(if(_moved, {leaves}, NULL))"))
-    return opened.selectExpr(*carried, *(f"if(_leaf IS NULL, {p}, _leaf.{p}) AS {p}" for p in parts))
+    return opened.selectExpr(
+        *carried, *(f"if(_leaf IS NULL, {part}, _leaf.{part}) AS {part}" for part in parts)
+    )

@@ -12,8 +12,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from driftload.operators.skew import shuffle_partitions
-from driftload.sources.scratch import Workspace
+from driftload.operators.sizes import shuffle_partitions
+from driftload.sources.scratch import Workspace, stage
+
+# So few rows are not worth cutting.
+_ONE_SLICE = 10_000
 
 
 @dataclass(frozen=True)
@@ -100,8 +103,9 @@ class Ordered:
         if self._groups_at_cuts is not None:
             at_cuts = F.broadcast(self._groups_at_cuts)
             straddling = straddling.join(at_cuts, ["_slice", "_group"], "left_semi")
+        position = F.struct(*self._by)
         summaries = straddling.groupBy("_slice", "_group").agg(
-            *(fold.over_slice(fold.value, F.struct(*self._by)).alias(n) for n, fold in folds.items())
+            *(fold.over_slice(fold.value, position).alias(n) for n, fold in folds.items())
         )
         carried = (
             fold.over_rows(n).over(_frame(["_group"], ["_slice"], fold)).alias(f"_carried_{n}")
@@ -115,16 +119,21 @@ def in_order(
     by: Sequence[str],
     within: Sequence[str] = (),
     workspace: Workspace | None = None,
+    row_count: int | None = None,
 ) -> Ordered:
     """Order rows ``by`` some columns, ``within`` groups or all together.
 
     The columns must identify a row. Nulls sort first and form a group of their own. The slices are
     staged at once, because Spark places its cuts anew each time it evaluates a range partitioning.
+    Rows whose ``row_count`` is known to be small make a single slice.
     """
-    sliced = rows.repartitionByRange(shuffle_partitions(rows), *within, *by).withColumns(
-        {"_slice": F.spark_partition_id(), "_group": F.struct(*within) if within else F.lit(0)}
-    )
-    sliced = (workspace or Workspace(rows.sparkSession)).stage(sliced)
+    group = F.struct(*within) if within else F.lit(0)
+    if row_count is not None and row_count <= _ONE_SLICE:
+        whole = rows.withColumns({"_slice": F.lit(0), "_group": group})
+        return Ordered(whole, list(by), whole.select("_slice", "_group").limit(0))
+
+    cut = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *within, *by)
+    sliced = stage(cut.withColumns({"_slice": F.spark_partition_id(), "_group": group}), workspace)
     if not within:
         return Ordered(sliced, list(by), None)
     ends = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))

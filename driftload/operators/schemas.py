@@ -1,165 +1,124 @@
-"""Infer the schema of every file separately, in one job, and describe it in several forms.
+"""Infer the schema of every file separately, in one job that parses each file once.
 
-A schema is an array of *nodes* in key order, parents before children. A node has a ``route`` (its
-keys, with null for the elements of an array) and a ``type``: ``struct``, ``array``, ``boolean``,
-``bigint``, ``double``, ``string``, ``void`` if it only ever holds null, or ``mixed`` if it holds
-different kinds of JSON value. Outwardly ``void`` and ``mixed`` are strings, and ``mixed`` hides
-whatever lies beneath it.
-
-Spark's ``schema_of_variant`` is not used for this, since it merges keys that differ only in case.
+That job shuffles nothing and keeps one short row per file. See ``shapes`` for the terms.
 """
 
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.expressions import once
-from driftload.operators.documents import json_records
-from driftload.operators.json_walk import ROUTE, json_values
+from driftload.functions.variants import SCALAR_KINDS
+from driftload.operators.documents import FILE_ORDER, json_records, parse_documents
+from driftload.operators.json_walk import FIELD, json_values
+from driftload.operators.shapes import (
+    as_leaf,
+    common_type,
+    describe,
+    field_of,
+    is_leaf,
+    may_hide_fields,
+    shape_of,
+    with_nodes,
+)
 from driftload.operators.skew import join_lookup
-from driftload.sources.scratch import stage
-
-# Each kind of value that is not null sets one bit, so that the kinds of a node add up by OR.
-_KIND_BIT = """CASE kind WHEN 'string' THEN 1 WHEN 'integer' THEN 2 WHEN 'float' THEN 4
-    WHEN 'boolean' THEN 8 WHEN 'object' THEN 16 WHEN 'array' THEN 32 ELSE 0 END"""
-_NODE_TYPE = f"""CASE bit_or({_KIND_BIT})
-    WHEN 0 THEN 'void' WHEN 1 THEN 'string' WHEN 2 THEN 'bigint' WHEN 4 THEN 'double'
-    WHEN 6 THEN 'double' WHEN 8 THEN 'boolean' WHEN 16 THEN 'struct' WHEN 32 THEN 'array'
-    ELSE 'mixed' END"""
-
-# Every array has an element type, even if it never has an element.
-_WITH_ELEMENT = """inline(if(kind = 'array',
-    array(struct(route, kind), named_struct('route', route || array(NULL), 'kind', 'null')),
-    array(struct(route, kind))))"""
-
-_VISIBLE_NODES = """transform(
-    aggregate(
-        filter(nodes, node -> node.type = 'mixed'),
-        nodes,
-        (kept, mixed) -> filter(kept, node -> node.route = mixed.route
-                                      OR slice(node.route, 1, size(mixed.route)) != mixed.route)),
-    node -> struct(node.route AS route,
-                   if(node.type IN ('void', 'mixed'), 'string', node.type) AS type))"""
-
-# Each node closes the containers that ended before it, then names itself.
-_OPEN_AFTER = "size({0}.route) + int({0}.type IN ('struct', 'array'))"
-_SCHEMA_TEXT = f"""concat(
-    'struct<',
-    array_join(transform(visible, (node, place) -> concat(
-        if(place = 0 OR size(node.route) > size(visible[place - 1].route), '',
-           repeat('>', {_OPEN_AFTER.format("visible[place - 1]")} - size(node.route)) || ','),
-        nvl(element_at(node.route, -1) || ':', ''),
-        node.type,
-        if(node.type IN ('struct', 'array'), '<', ''))), ''),
-    repeat('>', nvl({_OPEN_AFTER.format("try_element_at(visible, -1)")}, 1)))"""
-
-_FIELD_OF_ROUTE = "substr(array_join(transform({0}, key -> nvl('.' || key, '[]')), ''), 2)"
-_SORTED_LEAVES = f"""sort_array(transform(
-    filter(visible, node -> node.type NOT IN ('struct', 'array')),
-    leaf -> struct({_FIELD_OF_ROUTE.format("leaf.route")} AS field,
-                   leaf.type AS field_type, leaf.route AS route)))"""
-# The key 'a.b' and the key 'b' inside 'a' are one field; it takes the later type of the two.
-_DISTINCT_LEAVES = "filter(leaves, (leaf, place) -> NOT leaf.field <=> get(leaves, place + 1).field)"
-_FINGERPRINT = """sha2(array_join(
-    sort_array(transform(leaves, leaf -> leaf.field || ':' || leaf.field_type)), ','), 256)"""
-
-
-def file_schemas(files: DataFrame) -> DataFrame:
-    """One row per good file that has records: its columns but ``content``, and these.
-
-    - ``nodes``: the schema in full.
-    - ``leaves``: an array of (``field``, ``field_type``, ``route``), ordered by field.
-    - ``fingerprint``: a hash of the leaves that changes with any rename or retype.
-    - ``schema``: the records' type as text, such as ``struct<id:string,tags:array<string>>``.
-    - ``version``: what ``schema_version`` makes of that text.
-
-    Spark computes only the ones that are selected.
-    """
-    identity = [name for name in files.columns if name != "content"]
-    nodes = F.collect_list(F.when(F.isnotnull("route"), F.struct("route", "type")))
-    return (
-        _typed_nodes(files, identity)
-        .groupBy(*identity)
-        .agg(F.sort_array(nodes).alias("nodes"))
-        .withColumn("visible", once(F.expr(_VISIBLE_NODES)))
-        .withColumns({"leaves": F.expr(_SORTED_LEAVES), "schema": F.expr(_SCHEMA_TEXT)})
-        .withColumn("leaves", F.expr(_DISTINCT_LEAVES))
-        .withColumns({"fingerprint": F.expr(_FINGERPRINT), "version": schema_version("schema")})
-        .drop("visible")
-    )
+from driftload.session import configured
+from driftload.sources.scratch import Workspace, stage
 
 
-def schema_version(schema_text: Column | str) -> Column:
-    """The SHA-256 of the text's sorted characters, spaces aside, as the schema history keeps it.
+def inspect_files(
+    files: DataFrame, keep_content: Column | bool = False, workspace: Workspace | None = None
+) -> DataFrame:
+    """Add ``verdict``, ``record_count`` and, if it has records, the ``shape`` of each file.
 
-    It ignores the order of fields, but also takes all anagrams for one schema. ``fingerprint``
-    does not have that flaw.
+    The result is staged. It holds the ``content`` only of the files that meet ``keep_content``.
     """
-    characters = F.sort_array(F.split(F.replace(schema_text, F.lit(" ")), ""))
-    return F.sha2(F.array_join(characters, ""), 256)
-
-
-def node_type() -> Column:
-    """An aggregate over ``kind``: the type of a node that holds these values."""
-    return F.expr(_NODE_TYPE)
+    shape = F.when(F.col("record_count") > 0, shape_of(F.col("document")))
+    inspected = (
+        parse_documents(files)
+        .withColumn("shape", once(shape))
+        .withColumn("content", F.when(F.lit(keep_content), F.col("content")))
+        .drop("document")
+    )
+    with configured(files.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        return stage(inspected, workspace)
 
 
-def leaf_changes(old: Column, new: Column) -> Column:
-    """The differences between two arrays of leaves.
+class FileSchemas:
+    """The schemas of the ``inspected`` files that have records.
 
-    An array of (``field``, ``change``, ``old_type``, ``new_type``), where ``change`` is ``added``,
-    ``removed`` or ``type_changed``.
+    Attributes:
+        files: ``modified_at``, ``path`` and ``shape`` of each file.
+        shapes: One row per distinct ``shape`` with what ``describe`` adds, its ``file_count``, and
+            its ``first`` and ``last`` file as (``modified_at``, ``path``).
     """
 
-    def describe(field: Column, old_type: Column, new_type: Column) -> Column:
-        change = (
-            F.when(old_type.isNull(), "added")
-            .when(new_type.isNull(), "removed")
-            .when(old_type != new_type, "type_changed")
+    def __init__(self, inspected: DataFrame, workspace: Workspace | None = None):
+        self.files = inspected.where("shape IS NOT NULL").select(*FILE_ORDER, "shape")
+        distinct = self.files.groupBy("shape").agg(
+            F.count("*").alias("file_count"),
+            F.min(F.struct(*FILE_ORDER)).alias("first"),
+            F.max(F.struct(*FILE_ORDER)).alias("last"),
         )
-        return F.struct(
-            field.alias("field"),
-            change.alias("change"),
-            old_type.alias("old_type"),
-            new_type.alias("new_type"),
+        self.shapes = stage(describe(distinct), workspace)
+
+    @classmethod
+    def infer(cls, files: DataFrame, workspace: Workspace | None = None) -> Self:
+        """The schemas of files given as ``path``, ``modified_at`` and ``content``."""
+        return cls(inspect_files(files, workspace=workspace), workspace)
+
+    def per_file(self, findings: DataFrame) -> DataFrame:
+        """The files, each with the rows of ``findings`` that are about its ``shape``."""
+        return join_lookup(self.files, findings, ["shape"]).drop("shape")
+
+    def with_descriptions(self, *descriptions: Column | str) -> DataFrame:
+        """The files with some columns of ``shapes``, or expressions over them."""
+        return self.per_file(self.shapes.select("shape", *descriptions))
+
+    def leaves(self, *carried: str) -> DataFrame:
+        """One row per shape and leaf: carried columns, ``field``, ``field_type`` and ``route``."""
+        return self.shapes.select(*carried, F.inline("leaves"))
+
+    def common_leaves(self) -> DataFrame:
+        """The leaves of the one schema that the records of all files have together."""
+        nodes = self.shapes.select(F.inline("nodes"))
+        nodes = stage(nodes.groupBy("route").agg(common_type("type").alias("type")))
+        mixed = nodes.where("type = 'mixed'").selectExpr("route AS above", "true AS hides")
+        node = F.struct("route", "type")
+        ancestors = F.expr("explode(transform(route, (key, place) -> slice(route, 1, place)))")
+        leaves = nodes.where(is_leaf(node)).withColumn("above", ancestors)
+        return (
+            join_lookup(leaves, mixed, ["above"], "left")
+            .groupBy("route", "type")
+            .agg(F.count("hides").alias("hidden_by"))
+            .where("hidden_by = 0")
+            .select(as_leaf(node).alias("leaf"))
+            .groupBy("leaf.field")
+            .agg(F.max("leaf").alias("leaf"))
+            .select("leaf.*")
         )
 
-    sides = (F.map_from_arrays(leaves["field"], leaves["field_type"]) for leaves in (old, new))
-    compared = F.map_values(F.map_zip_with(*sides, describe))
-    return F.filter(compared, lambda leaf: leaf["change"].isNotNull())
-
-
-def leaf_fields(schemas: DataFrame, *carried: str) -> DataFrame:
-    """One row per leaf of the schemas: the carried columns, ``field``, ``field_type``, ``route``."""
-    return schemas.select(*carried, F.inline_outer("leaves")).where("field IS NOT NULL")
-
-
-def common_leaves(files: DataFrame) -> DataFrame:
-    """The leaves of the one schema that the records of all good files have together."""
-    nodes = stage(_typed_nodes(files.select("content"), []).where("route IS NOT NULL"))
-    mixed = nodes.where("type = 'mixed'").selectExpr("route AS above", "true AS hides")
-    ancestors = "transform(route, (key, place) -> slice(route, 1, place))"
-    leaves = nodes.where("type NOT IN ('struct', 'array')")
-    return (
-        join_lookup(leaves.withColumn("above", F.explode(F.expr(ancestors))), mixed, ["above"], "left")
-        .groupBy("route", "type")
-        .agg(F.count("hides").alias("hidden_by"))
-        .where("hidden_by = 0")
-        .selectExpr(
-            f"{_FIELD_OF_ROUTE.format('route')} AS field",
-            "if(type IN ('void', 'mixed'), 'string', type) AS field_type",
-            "route",
-        )
-        .groupBy("field")
-        .agg(F.max(F.struct("field_type", "route")).alias("leaf"))
-        .select("field", "leaf.*")
-    )
 
+def file_layouts(inspected: DataFrame) -> DataFrame:
+    """``path`` and ``layout``: the sorted fields at which a file holds a string, number or boolean.
 
-def _typed_nodes(files: DataFrame, per: list[str]) -> DataFrame:
-    """The ``route`` and ``type`` of every node. The records themselves have a null route."""
-    values = json_values(json_records(files).drop("record_no"), ROUTE, containers=True)
-    return (
-        values.selectExpr(*per, _WITH_ELEMENT)
-        .groupBy(*per, "route")
-        .agg(node_type().alias("type"))
+    Files without any are left out. A layout follows from the shape unless that ``may_hide_fields``.
+    Only those files are read value by value, so their content must have been kept.
+    """
+    plain = inspected.where(~may_hide_fields()).select("path", "shape")
+    used = F.filter("nodes", lambda node: is_leaf(node) & (node["type"] != "void"))
+    layout = F.sort_array(F.array_distinct(F.transform(used["route"], field_of)))
+    layouts = with_nodes(plain.select("shape").distinct()).select("shape", layout.alias("layout"))
+    by_shape = join_lookup(plain, stage(layouts).where("size(layout) > 0"), ["shape"])
+
+    records = json_records(inspected.where(may_hide_fields()).select("path", "content"))
+    by_value = (
+        json_values(records, FIELD)
+        .where(F.col("kind").isin(*SCALAR_KINDS))
+        .select("path", "field")
+        .distinct()
+        .groupBy("path")
+        .agg(F.sort_array(F.collect_list("field")).alias("layout"))
     )
+    return by_shape.drop("shape").unionByName(by_value)

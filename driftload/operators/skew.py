@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftload.operators.sizes import fits_broadcast, shuffle_partitions
+
 _SAMPLE_FRACTION = 0.01
 # A key must turn up so often in the sample before its share is believed.
 _LEAST_EVIDENCE = 20
@@ -13,13 +15,6 @@ _LEAST_EVIDENCE = 20
 _HOTTEST = 100
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks over which a shuffle of these rows is spread."""
-    spark = rows.sparkSession
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -29,13 +24,14 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key: inner, left, semi or anti.
 
-    Unless one side is under Spark's broadcast threshold, a sample of ``rows`` finds the keys that
-    would overload a task. Their rows are salted over as many tasks as their share needs, and only
-    their lookup rows are copied to meet them. The result is that of the plain join.
+    A lookup under Spark's broadcast threshold is broadcast. Otherwise a sample of ``rows`` finds
+    the keys that would overload a task. Their rows are salted over as many tasks as their share
+    needs, and only their lookup rows are copied to meet them. The result is that of the plain join.
     """
     keys = list(on)
-    hot = {} if _is_small(rows) or _is_small(lookup) else hot_keys(rows, keys)
-    if hot:
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    elif not fits_broadcast(rows) and (hot := hot_keys(rows, keys)):
         typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
         tasks = _tasks_for(F.xxhash64(*typed_keys), hot)
         rows = rows.withColumn("_salt", F.spark_partition_id() % tasks)
@@ -60,16 +56,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .limit(_HOTTEST + 1)
     )
     sampled = dict(counts.collect())
-    per_task = sampled.pop(None, 0) / shuffle_partitions(rows)
+    per_task = sampled.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     return {key: math.ceil(2 * n / per_task) for key, n in sampled.items() if 2 * n > per_task}
 
 
 def _tasks_for(key_hash: Column, hot: dict[int, int]) -> Column:
     entries = ", ".join(f"{key}L, {tasks}" for key, tasks in hot.items())
     return F.coalesce(F.expr(f"map({entries})")[key_hash], F.lit(1))
-
-
-def _is_small(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()

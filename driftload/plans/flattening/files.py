@@ -10,6 +10,7 @@ from driftload.ingest.batch import FileBatch
 from driftload.ingest.feed import STAFF
 from driftload.operators.documents import json_records
 from driftload.operators.json_walk import POINTER, json_values
+from driftload.operators.schemas import inspect_files
 from driftload.plans.calendar import RUN_TIME
 from driftload.sources.scratch import Workspace
 from driftload.sources.warehouse import Warehouse
@@ -43,5 +44,7 @@ def rebuild_full_table(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     with Workspace(spark) as workspace:
-        batch = FileBatch(warehouse.landed_files(FILE_SUFFIX), STAFF, workspace)
-        return warehouse.publish("employees", batch.merged(run_time))
+        files = warehouse.landed_files(FILE_SUFFIX)
+        inspected = inspect_files(files, keep_content=True, workspace=workspace)
+        batch = FileBatch(inspected, STAFF, run_time, workspace)
+        return warehouse.publish("employees", batch.merged_into(None))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.functions.paths import file_date, file_name
-from driftload.operators.documents import BAD_VERDICTS, FILE_ORDER, parse_documents
+from driftload.operators.documents import FILE_ORDER, is_good, parse_documents
 from driftload.operators.ordered import count_before, in_order, min_before
 from driftload.operators.skew import join_lookup
 from driftload.sources.scratch import stage
@@ -26,7 +26,8 @@ def discover_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("undated", F.isnull("file_date"))
     )
     archived = warehouse.read("archived_files").select(file_name("path").alias("file_name"))
-    queue = in_order(pending, ["undated", "file_date", "file_name", "path"]).add(ahead=count_before())
+    order = ["undated", "file_date", "file_name", "path"]
+    queue = in_order(pending, order).add(ahead=count_before())
     seen = archived.distinct().withColumn("seen", F.lit(True))
     return join_lookup(queue.rows, seen, ["file_name"], "left").selectExpr(
         "path",
@@ -45,10 +46,10 @@ def quarantine_bad_files(
     Files that are not named like staff files are ``ignored`` and never opened.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    is_bad = F.col("verdict").isin(*BAD_VERDICTS)
+    is_bad = ~is_good()
     checked = stage(
         parse_documents(warehouse.landed_files(FILE_SUFFIX))
-        .drop("records")
+        .drop("document")
         .withColumn("content", F.when(is_bad, F.col("content")))
     )
     warehouse.output("quarantined_files").replace(checked.where(is_bad).drop("record_count"))

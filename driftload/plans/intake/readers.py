@@ -8,7 +8,9 @@ from driftload.functions.expressions import once
 from driftload.functions.schema_forms import field_name, leaves_of_type
 from driftload.functions.variants import (
     FITTING_KINDS,
+    MEMBERS,
     SCALAR_KINDS,
+    TYPE_OF_KIND,
     array_length,
     as_declared,
     kind_of,
@@ -20,7 +22,7 @@ from driftload.functions.variants import (
 )
 from driftload.operators.documents import json_lines, json_records
 from driftload.operators.json_walk import FIELD, json_values
-from driftload.operators.schemas import node_type
+from driftload.operators.shapes import common_type
 from driftload.operators.skew import join_lookup
 from driftload.sources.scratch import stage
 from driftload.sources.store import Table
@@ -114,7 +116,7 @@ def expand_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row carries the type inferred for its key over the whole table.
     """
-    members = parse_strict(F.col("props")).try_cast("map<string,variant>")
+    members = parse_strict(F.col("props")).try_cast(MEMBERS)
     value, kind = F.col("value"), F.col("kind")
     values = stage(
         Warehouse(spark, data_dir)
@@ -130,7 +132,8 @@ def expand_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
             text_value(value, kind).alias("text_value"),
         )
     )
-    types = values.groupBy("field").agg(node_type().alias("field_type"))
+    seen = values.select("field", "kind").distinct().replace(TYPE_OF_KIND, subset=["kind"])
+    types = seen.groupBy("field").agg(common_type("kind").alias("field_type"))
     # Staged, the types have a known size, and the values need no shuffle if they are few.
     types = stage(types.replace("mixed", "string", "field_type"))
     return join_lookup(values, types, ["field"]).select(

@@ -10,11 +10,12 @@ from driftload.functions.schema_forms import field_name, leaves_of_text
 from driftload.operators.documents import FILE_ORDER
 from driftload.operators.history import last_entry, new_history_rows
 from driftload.operators.ordered import Ordered, in_order, last_before, sum_before
-from driftload.operators.schemas import file_schemas, leaf_changes, leaf_fields
+from driftload.operators.shapes import leaf_changes
+from driftload.operators.skew import join_lookup
 from driftload.plans.calendar import RUN_TIME
+from driftload.plans.schemas.inference import landed_schemas
 from driftload.sources.scratch import stage
 from driftload.sources.warehouse import Warehouse
-from driftload.staff import FILE_SUFFIX
 
 
 def record_schema_versions(
@@ -26,9 +27,7 @@ def record_schema_versions(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     history = warehouse.working_copy("schema_history")
-    schemas = file_schemas(warehouse.landed_files(FILE_SUFFIX))
-    schemas = stage(schemas.select(*FILE_ORDER, "schema", "version"))
-    history.append(new_history_rows(history.read_if_exists(), schemas, run_time))
+    history.append(new_history_rows(history.read_if_exists(), landed_schemas(warehouse), run_time))
     return history.read()
 
 
@@ -43,10 +42,11 @@ def schema_history_per_folder(
     warehouse = Warehouse(spark, data_dir, output_dir)
     starts_run = F.expr("int(NOT fingerprint <=> previous)")
     runs = (
-        _by_folder(warehouse, "fingerprint")
+        _by_folder(landed_schemas(warehouse).with_descriptions("fingerprint"))
         .add(previous=last_before("fingerprint"))
         .add(runs_before=sum_before(starts_run))
-        .rows.groupBy("folder", (F.col("runs_before") + starts_run).alias("version_no"), "fingerprint")
+        .rows.withColumn("version_no", F.col("runs_before") + starts_run)
+        .groupBy("folder", "version_no", "fingerprint")
         .agg(
             F.min(F.struct(*FILE_ORDER))["path"].alias("first_path"),
             F.count("*").alias("file_count"),
@@ -57,26 +57,31 @@ def schema_history_per_folder(
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields added, removed or retyped between each file and the one before in its folder."""
-    changes = leaf_changes(F.col("previous.leaves"), F.col("leaves"))
+    schemas = landed_schemas(Warehouse(spark, data_dir))
+    steps = (
+        _by_folder(schemas.files)
+        .add(previous_path=last_before("path"), previous_shape=last_before("shape"))
+        .rows.where("shape != previous_shape")
+    )
+    leaves = schemas.shapes.select("shape", "leaves")
+    steps = join_lookup(steps, leaves.toDF("previous_shape", "old"), ["previous_shape"])
     return (
-        _by_folder(Warehouse(spark, data_dir), "leaves")
-        .add(previous=last_before(F.struct("path", "leaves")))
-        .rows.where("previous IS NOT NULL")
-        .select("path", F.col("previous.path").alias("previous_path"), F.inline(changes))
+        join_lookup(steps, leaves.toDF("shape", "new"), ["shape"])
+        .select("path", "previous_path", F.inline(leaf_changes(F.col("old"), F.col("new"))))
         .select("path", "field", "previous_path", "change", "old_type", "new_type")
     )
 
 
 def column_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each field, the first and last file that had it and the types that files gave it."""
-    schemas = file_schemas(Warehouse(spark, data_dir).landed_files(FILE_SUFFIX))
     return (
-        leaf_fields(schemas, *FILE_ORDER)
+        landed_schemas(Warehouse(spark, data_dir))
+        .leaves("file_count", "first", "last")
         .groupBy("field")
         .agg(
-            F.count("*").alias("file_count"),
-            F.min(F.struct(*FILE_ORDER)).alias("first"),
-            F.max(F.struct(*FILE_ORDER)).alias("last"),
+            F.sum("file_count").alias("file_count"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
             F.collect_set("field_type").alias("types"),
         )
         .selectExpr(
@@ -103,37 +108,34 @@ def schema_compatibility_gate(
     baseline = _baseline(warehouse.working_copy("schema_history").read_if_exists())
     unsafe_retypes = """filter(changes, c -> c.change = 'type_changed'
         AND NOT (c.old_type IN ('bigint', 'double') AND c.new_type IN ('bigint', 'double')))"""
-    missing_key = """if(has_key, array(), array(struct(
-        'id' AS field, 'missing_key' AS change, string(NULL) AS old_type, string(NULL) AS new_type)))"""
+    missing_key = """if(array_contains(leaves.field, 'id'), array(), array(struct(
+        'id' AS field, 'missing_key' AS change,
+        string(NULL) AS old_type, string(NULL) AS new_type)))"""
+    schemas = landed_schemas(warehouse)
     judged = stage(
-        file_schemas(warehouse.landed_files(FILE_SUFFIX))
-        .select(
-            "path",
-            leaf_changes(baseline, F.col("leaves")).alias("changes"),
-            F.array_contains("leaves.field", "id").alias("has_key"),
-        )
-        .selectExpr(
-            "path",
+        schemas.shapes.withColumn("changes", leaf_changes(baseline, F.col("leaves"))).selectExpr(
+            "shape",
             "bigint(size(filter(changes, c -> c.change = 'added'))) AS added",
             "bigint(size(filter(changes, c -> c.change = 'removed'))) AS removed",
             "bigint(size(filter(changes, c -> c.change = 'type_changed'))) AS retyped",
             f"{unsafe_retypes} || {missing_key} AS offences",
         )
     )
-    warehouse.output("breaking_fields").replace(judged.select("path", F.inline("offences")))
+    offences = schemas.per_file(judged.select("shape", F.inline("offences")))
+    warehouse.output("breaking_fields").replace(offences)
     verdict = (
         F.when(F.size("offences") > 0, "breaking")
         .when(F.expr("added + removed + retyped = 0"), "same")
         .otherwise("compatible")
     )
-    return judged.withColumn("verdict", verdict).drop("offences")
+    return schemas.per_file(judged).select(
+        "path", "added", "removed", "retyped", verdict.alias("verdict")
+    )
 
 
-def _by_folder(warehouse: Warehouse, description: str) -> Ordered:
-    """Each folder's files in order of arrival, with one of the descriptions of their schema."""
-    schemas = file_schemas(warehouse.landed_files(FILE_SUFFIX))
-    files = stage(schemas.select(folder("path").alias("folder"), *FILE_ORDER, description))
-    return in_order(files, FILE_ORDER, within=["folder"])
+def _by_folder(files: DataFrame) -> Ordered:
+    """Each folder's files in order of arrival."""
+    return in_order(files.withColumn("folder", folder("path")), FILE_ORDER, within=["folder"])
 
 
 def _baseline(history: DataFrame | None) -> Column:
@@ -144,5 +146,5 @@ def _baseline(history: DataFrame | None) -> Column:
     except ValueError:
         leaves = []
     types = dict(sorted((field_name(route), type_name) for route, type_name in leaves))
-    pairs = F.array(*(F.struct(F.lit(field), F.lit(name)) for field, name in types.items()))
-    return pairs.cast("array<struct<field:string,field_type:string>>")
+    pairs = F.arrays_zip(F.lit(list(types)), F.lit(list(types.values())))
+    return pairs.cast("array<struct<field: string, field_type: string>>")

@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.variants import SCALAR_KINDS
 from driftload.operators.components import component_roots
-from driftload.operators.documents import GOOD_VERDICTS, json_records, parse_documents
+from driftload.operators.documents import is_good, json_records
 from driftload.operators.json_walk import FIELD, json_values
+from driftload.operators.schemas import file_layouts, inspect_files
+from driftload.operators.shapes import may_hide_fields
 from driftload.operators.similar_names import close_pairs
 from driftload.operators.skew import join_lookup
 from driftload.sources.scratch import stage
@@ -16,14 +17,6 @@ from driftload.sources.warehouse import Warehouse
 from driftload.staff import FILE_SUFFIX
 
 
-def used_fields(files: DataFrame) -> DataFrame:
-    """One row per ``path`` and ``field`` at which the file holds a string, number or boolean."""
-    values = json_values(json_records(files), FIELD)
-    kinds = values.select("path", "field", F.col("kind").isin(*SCALAR_KINDS).alias("used"))
-    used = kinds.groupBy("path", "field").agg(F.bool_or("used").alias("used"))
-    return used.where("used").drop("used")
-
-
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each field and kind of value, in how many values, records and files it occurs."""
     records = json_records(Warehouse(spark, data_dir).landed_files(FILE_SUFFIX))
@@ -48,26 +41,24 @@ def field_rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fields that are hardly ever used together are most likely one field, misspelt or renamed.
     """
-    usage = stage(used_fields(Warehouse(spark, data_dir).landed_files(FILE_SUFFIX)))
-    fields = usage.groupBy("field").count()
+    layouts = _distinct(_landed_layouts(Warehouse(spark, data_dir)))
+    usage = stage(layouts.select("sample_path", "files", F.explode("layout").alias("field")))
+    fields = usage.groupBy("field").agg(F.sum("files"))
     pairs = close_pairs(fields.select("field")).toDF("field_a", "field_b", "distance")
-    pairs = stage(
-        pairs.join(fields.toDF("field_a", "files_a"), "field_a").join(
-            fields.toDF("field_b", "files_b"), "field_b"
-        )
-    )
-    # Only the files of a pair's rarer field are searched for the other.
+    pairs = join_lookup(stage(pairs), fields.toDF("field_a", "files_a"), ["field_a"])
+    pairs = join_lookup(pairs, fields.toDF("field_b", "files_b"), ["field_b"])
+    # Only the layouts of a pair's rarer field are searched for the other.
     searches = pairs.selectExpr(
         "*",
         "if(files_a <= files_b, field_a, field_b) AS field",
         "if(files_a <= files_b, field_b, field_a) AS sought",
     )
-    found = usage.selectExpr("path", "field AS sought", "true AS found")
+    found = usage.selectExpr("sample_path", "field AS sought", "files AS together")
     return (
         join_lookup(usage, searches, ["field"])
-        .join(found, ["path", "sought"], "left")
+        .join(found, ["sample_path", "sought"], "left")
         .groupBy("field_a", "field_b", "distance", "files_a", "files_b")
-        .agg(F.count("found").alias("files_both"))
+        .agg(F.zeroifnull(F.sum("together")).alias("files_both"))
     )
 
 
@@ -76,9 +67,9 @@ def sampled_schema_inference(
 ) -> DataFrame:
     """Estimate the share of good files that use each field, parsing only a sample of the files.
 
-    The sample is as large as Hoeffding's inequality needs for a field's share to be off by more than
-    ``tolerance`` with probability ``risk``, however large the backlog. Files are picked by a hash
-    of their path, so the same backlog gives the same answer.
+    The sample is as large as Hoeffding's inequality needs for a field's share to be off by more
+    than ``tolerance`` with probability ``risk``, however large the backlog. Files are picked by a
+    hash of their path, so the same backlog gives the same answer.
     """
     warehouse = Warehouse(spark, data_dir)
     needed = math.log(2 / risk) / (2 * tolerance**2)
@@ -88,14 +79,14 @@ def sampled_schema_inference(
     # Bad files do not count, so the sample grows until it holds enough good ones.
     fraction = 1.25 * needed / max(landed, 1)
     while True:
-        sample = warehouse.landed_files(FILE_SUFFIX).where(lot < fraction)
-        good = parse_documents(sample).where(F.col("verdict").isin(*GOOD_VERDICTS))
-        good = stage(good.select("path", "content"))
-        size = good.count()
+        picked = warehouse.landed_files(FILE_SUFFIX).where(lot < fraction)
+        sample = inspect_files(picked, keep_content=may_hide_fields())
+        size = sample.where(is_good()).count()
         if size >= needed or fraction >= 1:
             break
         fraction *= max(2, 1.25 * needed / max(size, 1))
-    return used_fields(good).groupBy("field").agg((F.count("*") / size).alias("file_share"))
+    fields = file_layouts(sample).select(F.explode("layout").alias("field"))
+    return fields.groupBy("field").agg((F.count("*") / size).alias("file_share"))
 
 
 def schema_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,38 +94,42 @@ def schema_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A family is one exporter version with its optional fields, named after its least path.
     """
+    files = stage(_landed_layouts(Warehouse(spark, data_dir)))
     # A layout is identified by the 128-bit XOR of its fields' hashes, from which the layout
     # without any one field follows directly.
-    hashes = "struct(xxhash64(1, field) AS high, xxhash64(2, field) AS low)"
-    files = stage(
-        used_fields(Warehouse(spark, data_dir).landed_files(FILE_SUFFIX))
-        .selectExpr("path", f"{hashes} AS hash")
-        .groupBy("path")
-        .agg(
-            F.bit_xor("hash.high").alias("high"),
-            F.bit_xor("hash.low").alias("low"),
-            F.collect_list("hash").alias("hashes"),
-        )
-    )
     layouts = stage(
-        files.groupBy("high", "low").agg(
-            F.min("path").alias("node"),
-            F.count("*").alias("files"),
-            F.any_value("hashes").alias("hashes"),
+        _distinct(files).selectExpr(
+            "layout",
+            "files",
+            "sample_path AS node",
+            "aggregate(layout, 0L, (all, field) -> all ^ xxhash64(1, field)) AS high",
+            "aggregate(layout, 0L, (all, field) -> all ^ xxhash64(2, field)) AS low",
         )
     )
-    one_field_less = layouts.select("*", F.explode("hashes").alias("hash")).selectExpr(
-        "node AS larger", "high ^ hash.high AS high", "low ^ hash.low AS low"
+    one_field_less = layouts.withColumn("field", F.explode("layout")).selectExpr(
+        "node AS larger", "high ^ xxhash64(1, field) AS high", "low ^ xxhash64(2, field) AS low"
     )
     links = join_lookup(one_field_less, layouts.select("high", "low", "node"), ["high", "low"])
     roots = component_roots(links.select("larger", "node"))
     members = layouts.join(roots, "node", "left").selectExpr(
-        "high", "low", "files", "nvl(root, node) AS family"
+        "layout", "files", "nvl(root, node) AS family"
     )
     families = members.groupBy("family").agg(
         F.sum("files").alias("file_count"), F.count("*").alias("layout_count")
     )
-    described = join_lookup(members, families, ["family"])
-    return join_lookup(files.drop("hashes"), described, ["high", "low"]).select(
+    described = stage(join_lookup(members, families, ["family"]))
+    return join_lookup(files, described, ["layout"]).select(
         "path", "family", "file_count", "layout_count"
     )
+
+
+def _landed_layouts(warehouse: Warehouse) -> DataFrame:
+    files = warehouse.landed_files(FILE_SUFFIX)
+    return file_layouts(inspect_files(files, keep_content=may_hide_fields()))
+
+
+def _distinct(layouts: DataFrame) -> DataFrame:
+    """Each ``layout`` once, with its number of ``files`` and the least of their paths."""
+    return layouts.groupBy("layout").agg(
+        F.count("*").alias("files"), F.min("path").alias("sample_path")
+    )

@@ -1,6 +1,7 @@
-"""A Spark session with the settings that suit these jobs. The jobs work in any other session too."""
+"""A Spark session that suits these jobs. They work in any other classic session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,19 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. ``settings`` are applied on top of the defaults."""
     builder = SparkSession.builder.appName("driftload").config(map=SETTINGS | dict(settings or {}))
     return builder.getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings within a block, and put back what the session had before."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

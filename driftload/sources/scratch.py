@@ -29,14 +29,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as read back, for results that are used repeatedly.
-
-    Unlike a checkpoint, the copy can be read column by column and tells the optimizer its size.
-    """
-    return Workspace(rows.sparkSession).stage(rows)
-
-
 class Workspace:
     """A folder of staged results. Used in a ``with`` block, it is removed at the end."""
 
@@ -57,3 +49,12 @@ class Workspace:
 
     def __exit__(self, *error: object) -> None:
         Folder(self._spark, self._path).remove()
+
+
+def stage(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as read back, for results that are used repeatedly.
+
+    Unlike a checkpoint, the copy can be read column by column and tells the optimizer its size.
+    Without a ``workspace`` it stays until the shared location is cleaned, as a checkpoint does.
+    """
+    return (workspace or Workspace(rows.sparkSession)).stage(rows)

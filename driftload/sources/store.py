@@ -6,8 +6,8 @@ A table is its last finished replacement plus the appends since. It has one writ
 """
 
 import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,13 +17,15 @@ from driftload.sources.folders import Folder
 # Spark reads the subfolders' names as a partition column of this name.
 WRITE_COLUMN = "table_write"
 
-_WRITE_FOLDER = re.compile(rf"{WRITE_COLUMN}=(\d+)\.(replace|append)(?:\.(.+))?")
+# A "gather" takes the place of the appends since the last replacement.
+_Action = Literal["replace", "append", "gather"]
+_WRITE_FOLDER = re.compile(rf"{WRITE_COLUMN}=(\d+)\.(replace|append|gather)(?:\.(.+))?")
 
 
 class _Write(NamedTuple):
     folder: str
     number: int
-    replaces: bool
+    action: _Action
     label: str | None
 
 
@@ -52,7 +54,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
-        return self._origin is not None or bool(self._live_writes(None))
+        return self._origin is not None or any(self._live_writes())
 
     def read(self) -> DataFrame:
         """The rows as they stand."""
@@ -61,74 +63,78 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return rows
 
-    def read_if_exists(self, without: str | None = None, numbered: bool = False) -> DataFrame | None:
-        """The rows, leaving aside the write labelled ``without``; None if nothing is left.
-
-        With ``numbered``, the column ``table_write`` sorts the rows by when they were written.
-        """
-        writes = self._live_writes(without)
-        if not writes:
-            return self._origin
-        rows = self._read(writes)
-        if self._origin is not None and not writes[0].replaces:
-            rows = self._origin.unionByName(rows, allowMissingColumns=True)
-        return rows if numbered else rows.drop(WRITE_COLUMN)
+    def read_if_exists(self, without: str | None = None) -> DataFrame | None:
+        """The rows, leaving aside the write labelled ``without``; None if nothing is left."""
+        base, appended = self._parts(without)
+        if appended is None:
+            return base
+        appended = appended.drop(WRITE_COLUMN)
+        return appended if base is None else base.unionByName(appended)
 
     def read_last_write(self) -> DataFrame:
         """The rows that the last finished write brought."""
-        return self._read(self._live_writes(None)[-1:]).drop(WRITE_COLUMN)
+        return self._read([next(self._live_writes())]).drop(WRITE_COLUMN)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows of the table's schema, creating the table if need be."""
         self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Put ``rows`` in the table's place. They may be computed from the table itself.
-
-        The version before stays for readers who are still at it. Older ones are removed if this
-        object wrote them, so that a long-running job does not pile them up.
-        """
-        before = {write.folder for write in self._live_writes(None) + self._live_writes(label)}
-        outdated = self._made_here.keys() - before
-        self._write(rows, "replace", label)
-        for folder in outdated:
-            Folder(self._spark, f"{self.path}/{folder}").remove()
-            del self._made_here[folder]
-
-    def labels(self) -> list[str | None]:
-        """The labels of the writes that make up the table, oldest first."""
-        return [write.label for write in self._live_writes(None)]
+        """Put ``rows`` in the table's place. They may be computed from the table itself."""
+        self._supersede(rows, "replace", label)
 
     def superseded_folders(self) -> list[str]:
         """Old versions and unfinished writes, for a retention policy to act on."""
-        live = set(self._live_writes(None))
+        live = set(self._live_writes())
         return [f"{self.path}/{write.folder}" for write in self._writes() if write not in live]
 
+    def _parts(self, without: str | None) -> tuple[DataFrame | None, DataFrame | None]:
+        """The last replacement, and the rows appended since with their ``table_write``."""
+        writes = list(self._live_writes(without))
+        base = self._origin
+        if writes and writes[-1].action == "replace":
+            base = self._read([writes.pop()]).drop(WRITE_COLUMN)
+        return base, self._read(writes) if writes else None
+
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
-        return [_Write(m[0], int(m[1]), m[2] == "replace", m[3]) for m in matches]
+        return [_Write(m[0], int(m[1]), m[2], m[3]) for m in matches]
 
-    def _live_writes(self, without: str | None) -> list[_Write]:
-        live, spent_labels = [], {without}
+    def _live_writes(self, without: str | None = None) -> Iterator[_Write]:
+        """The writes that make up the table, newest first."""
+        spent_labels, gathered = {without}, False
         for write in reversed(self._writes()):
-            if write.label is not None and write.label in spent_labels:
+            repeated = write.label is not None and write.label in spent_labels
+            if repeated or (gathered and write.action != "replace"):
                 continue
             if write.folder in self._made_here or self._folder.holds(f"{write.folder}/_SUCCESS"):
-                live.append(write)
+                yield write
+                if write.action == "replace":
+                    return
                 spent_labels.add(write.label)
-                if write.replaces:
-                    break
-        return live[::-1]
+                gathered = write.action == "gather"
 
     def _read(self, writes: list[_Write]) -> DataFrame:
         reader = self._spark.read.option("basePath", self.path)
-        if known_schema := self._made_here.get(writes[-1].folder):
+        if known_schema := self._made_here.get(writes[0].folder):
             reader = reader.schema(known_schema)
         return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
 
-    def _write(self, rows: DataFrame, action: str, label: str | None) -> None:
+    def _write(self, rows: DataFrame, action: _Action, label: str | None) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = f"{WRITE_COLUMN}={number:010d}.{action}" + (f".{label}" if label else "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
         self._made_here[folder] = rows.schema
+
+    def _supersede(self, rows: DataFrame, action: _Action, label: str | None) -> None:
+        """Write, and remove what this object wrote before the version that is being superseded.
+
+        That version stays for readers who are still at it.
+        """
+        in_use = {w.folder for w in (*self._live_writes(), *self._live_writes(without=label))}
+        outdated = self._made_here.keys() - in_use
+        self._write(rows, action, label)
+        for folder in outdated:
+            Folder(self._spark, f"{self.path}/{folder}").remove()
+            del self._made_here[folder]

@@ -1,14 +1,20 @@
 """The folder of input tables that a job reads, and the folder that it writes to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftload.operators.sizes import estimated_bytes
 from driftload.sources.folders import Folder
+from driftload.sources.keyed_table import KeyedTable
 from driftload.sources.scratch import new_folder
 from driftload.sources.store import Table
 
 # By default a file stream ignores files that are a week older than its newest.
 ANY_AGE = "36500d"
+# With less than this for each core, a table has too few row groups to keep them all busy.
+_SPLIT_BYTES = 16 * 2**20
 
 
 class Warehouse:
@@ -22,10 +28,13 @@ class Warehouse:
         self._spark = spark
         self._data_dir = data_dir.rstrip("/")
         self._output_dir = output_dir
+        self._inputs: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         """An input table."""
-        return self._spark.read.parquet(f"{self._data_dir}/{name}.parquet")
+        if name not in self._inputs:
+            self._inputs[name] = self._spark.read.parquet(f"{self._data_dir}/{name}.parquet")
+        return self._inputs[name]
 
     def stream(self, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of its files, oldest first, however old they are."""
@@ -36,15 +45,18 @@ class Warehouse:
         return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")
 
     def landed_files(self, suffix: str) -> DataFrame:
-        """The rows of ``landing_files`` whose path ends in ``suffix``, ready to be parsed.
+        """The rows of ``landing_files`` whose path ends in ``suffix``, ready to be parsed."""
+        return self.dealt_out(self.read("landing_files").where(F.col("path").endswith(suffix)))
+
+    def dealt_out(self, files: DataFrame) -> DataFrame:
+        """Rows of ``landing_files``, spread over all cores if the table is too small to be split.
 
-        Text costs far more to parse than to read, so a table of few files is dealt out to all
-        cores first. A table of many files is not shuffled.
+        Text costs far more to parse than to move. A large table is not shuffled.
         """
-        table = self.read("landing_files")
-        files = table.where(F.col("path").endswith(suffix))
         cores = self._spark.sparkContext.defaultParallelism
-        return files.repartition(cores, "path") if len(table.inputFiles()) < cores else files
+        if estimated_bytes(self.read("landing_files")) >= cores * _SPLIT_BYTES:
+            return files
+        return files.repartition(cores, "path")
 
     def output_path(self, name: str) -> str:
         """Where the output of this name goes."""
@@ -55,6 +67,10 @@ class Warehouse:
         """An output table."""
         return Table(self._spark, self.output_path(name))
 
+    def keyed_output(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """An output table that has one row for each key."""
+        return KeyedTable(self._spark, self.output_path(name), key, unkeyed="drop")
+
     def working_copy(self, name: str) -> Table:
         """An output table that starts out as the input table of the same name, if there is one."""
         exists = Folder(self._spark, self._data_dir).holds(f"{name}.parquet")

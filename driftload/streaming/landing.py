@@ -1,36 +1,33 @@
 """Streams of landed files: the continuous load, and a catalog of the schemas that they have."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.times import from_epoch_micros
+from driftload.functions.times import current_second, from_epoch_micros
 from driftload.ingest.loader import Loader
-from driftload.operators.schemas import file_schemas
+from driftload.operators.schemas import FileSchemas
 from driftload.sources.folders import Folder
 from driftload.sources.scratch import Workspace
 from driftload.sources.warehouse import ANY_AGE, Warehouse
 from driftload.staff import FILE_SUFFIX, LANDING_FILES
-from driftload.streaming.runner import CATCH_UP, KeyedTable, Pace, read_or_empty, run_stream
+from driftload.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
 
 _CATALOG = """fingerprint string, field_count bigint, file_count bigint,
     first_seen timestamp_ntz, last_seen timestamp_ntz"""
 
 
-def current_second() -> datetime:
-    """The time now, without its fraction."""
-    return datetime.now(UTC).replace(microsecond=0)
-
-
 def watch_landing(
     loader: Loader, pace: Pace = CATCH_UP, clock: Callable[[], datetime] = current_second
 ) -> None:
     """Load files as they land. ``clock`` gives the run time of each load.
 
-    Files are streamed as bytes, so each keeps its own schema. Spark's file stream passes over empty
-    files and paths that it has seen before; those are swept up after each batch and at the end.
+    A stream has one schema and the files have many, so the stream carries only their arrivals, and
+    each batch opens and loads the files that had landed by its newest. That takes in what Spark's
+    file stream passes over or would put out of order: empty files, names that it has seen before,
+    and files of the same moment that fell into the next batch.
     """
     spark, landing = loader.spark, Folder(loader.spark, loader.locations.landing)
     landing.create()
@@ -39,58 +36,51 @@ def watch_landing(
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", f"*{loader.feed.suffix}")
         .options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
-        # A batch that is repeated after a stop names files that have been archived since.
+        # A batch may name files that an earlier batch, or its own first attempt, has archived.
         .option("ignoreMissingFiles", True)
     )
     if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     skipped = F.lit(list(loader.locations.skipped_folders(spark))).cast("array<string>")
-    files = (
-        reader.load(landing.full_name())
-        .select(
-            F.substr("path", F.lit(len(landing.full_name()) + 2)).alias("path"),
-            from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
-            F.col("content").cast("string"),
-        )
-        .where(~F.arrays_overlap(F.split("path", "/"), skipped))
-    )
+    steps = F.split(F.substr("path", F.lit(len(landing.full_name()) + 2)), "/")
+    # The stream cuts times off at the millisecond, so a file had landed by the end of that.
+    landed_by = from_epoch_micros(F.unix_micros("modificationTime") + 999)
+    arrivals = reader.load(landing.full_name()).where(~F.arrays_overlap(steps, skipped))
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        loader.load(batch, clock())
-        if pace.poll_every and (reached := batch.agg(F.max("modified_at")).first()[0]):
-            loader.load_backlog(clock(), until=reached)
+        if newest := batch.agg(F.max("landed_by")).first()[0]:
+            loader.load_backlog(clock(), until=newest, rewrite=False)
 
     loader.finish_moves()
-    run_stream(files, write_batch, f"{loader.locations.tables}/landing_progress", pace)
-    loader.load_backlog(clock())
+    progress = f"{loader.locations.tables}/landing_progress"
+    run_stream(arrivals.select(landed_by.alias("landed_by")), write_batch, progress, pace)
+    if not loader.locations.pending(spark, loader.feed).isEmpty():
+        loader.load_backlog(clock(), rewrite=False)
 
 
 def stream_schema_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep every schema ever seen in ``schema_catalog``, with its ``fields`` and how it was used."""
+    """Keep every schema ever seen in ``schema_catalog``, with its ``fields`` and when it came."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    catalog = KeyedTable(warehouse.output("schema_catalog"), ["fingerprint"])
+    catalog = warehouse.keyed_output("schema_catalog", ["fingerprint"])
     files = warehouse.stream("landing_files", LANDING_FILES, pace.files_per_batch)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        entries = _summed(
-            file_schemas(batch).selectExpr(
+        with Workspace(spark) as workspace:
+            entries = FileSchemas.infer(batch, workspace).shapes.selectExpr(
                 "fingerprint",
                 "bigint(size(leaves)) AS field_count",
-                "1L AS file_count",
-                "modified_at AS first_seen",
-                "modified_at AS last_seen",
+                "file_count",
+                "first.modified_at AS first_seen",
+                "last.modified_at AS last_seen",
                 "leaves AS fields",
             )
-        )
-        with Workspace(spark) as workspace:
             if (known := catalog.read_if_exists(without=label)) is not None:
-                entries = workspace.stage(entries)
-                entries = _summed(entries.unionByName(known.join(entries, "fingerprint", "semi")))
-            catalog.put(entries, label)
+                entries = entries.unionByName(known.join(entries, "fingerprint", "left_semi"))
+            catalog.put(_summed(entries), label)
 
-    staff_files = files.where(F.col("path").endswith(FILE_SUFFIX))
+    staff_files = warehouse.dealt_out(files.where(F.col("path").endswith(FILE_SUFFIX)))
     run_stream(staff_files, write_batch, warehouse.output_path("schema_catalog_progress"), pace)
     return read_or_empty(catalog, spark, _CATALOG).drop("fields")
 

@@ -8,7 +8,7 @@ from driftload.operators.ordered import in_order, last_before
 from driftload.sources.scratch import Workspace
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import EMPLOYEE_RECORDS, pay_line
-from driftload.streaming.runner import CATCH_UP, KeyedTable, Pace, read_or_empty, run_stream
+from driftload.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
 
 # The copies of one record are thinned out in up to so many tasks before they meet in one.
 _COPY_SALTS = 256
@@ -58,7 +58,7 @@ def stream_pay_changes(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     notices = warehouse.output("pay_changes")
-    last_pay = KeyedTable(warehouse.output("last_pay"), ["id"])
+    last_pay = warehouse.keyed_output("last_pay", ["id"])
     pays = (
         warehouse.stream("employee_records", EMPLOYEE_RECORDS, pace.files_per_batch)
         .select("id", "record_id", "file_name", once(pay_line("Base")).alias("pay"))

@@ -1,13 +1,13 @@
 """Run a stream into tables, so that a batch which is repeated after a stop counts once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from driftload.sources.store import WRITE_COLUMN, Table
+from driftload.session import configured
+from driftload.sources.store import Table
 
 # State without a watermark grows with the keys, so it belongs on disk and not in the heap.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,8 +47,11 @@ def run_stream(
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
         ),
+        # Landed files are small, and by default a task takes no more than 32 of them.
+        "spark.sql.files.openCostInBytes": "128k",
     }
-    with _unless_configured(spark, defaults):
+    left_open = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    with configured(spark, left_open):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(lambda batch, number: write_batch(batch, f"batch-{number}"))
@@ -62,49 +65,7 @@ def run_stream(
             query.stop()
 
 
-class KeyedTable:
-    """A table with one current row per key, to which a batch adds only the rows that it changes.
-
-    Readers pick the newest row of each key. Every so many batches the changes are folded together.
-    """
-
-    def __init__(self, table: Table, key: Sequence[str], fold_every: int = 50):
-        self._table = table
-        self._key = list(key)
-        self._fold_every = fold_every
-
-    def put(self, rows: DataFrame, label: str) -> None:
-        """Store the new rows of some keys."""
-        if len(self._table.labels()) > self._fold_every:
-            self._table.replace(self.read_if_exists(without=label))
-        self._table.append(rows, label)
-
-    def read_if_exists(self, without: str | None = None) -> DataFrame | None:
-        """The current rows, leaving aside the batch labelled ``without``."""
-        rows = self._table.read_if_exists(without, numbered=True)
-        if rows is None:
-            return None
-        current = rows.drop(WRITE_COLUMN)
-        if len(self._table.labels()) == 1:
-            return current
-        newest = F.max_by(F.struct(*current.columns), WRITE_COLUMN).alias("newest")
-        return rows.groupBy(*self._key).agg(newest).select("newest.*")
-
-
-def read_or_empty(table: Table | KeyedTable, spark: SparkSession, schema) -> DataFrame:
+def read_or_empty(table: Table, spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A stream's table, which does not exist until the stream has had its first batch."""
     rows = table.read_if_exists()
     return spark.createDataFrame([], schema) if rows is None else rows
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session leaves open."""
-    left_open = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)

@@ -9,7 +9,7 @@ from driftload.functions.paths import file_date
 from driftload.functions.times import micros_between
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import EMPLOYEE_RECORDS, END_STATES, TASK_EVENTS, pay_line_count
-from driftload.streaming.runner import CATCH_UP, KeyedTable, Pace, read_or_empty, run_stream
+from driftload.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
 
 
 def stream_latest_record(
@@ -93,6 +93,6 @@ def stream_task_durations(
 def _keep_current(
     aggregate: DataFrame, key: Sequence[str], warehouse: Warehouse, name: str, pace: Pace
 ) -> DataFrame:
-    table = KeyedTable(warehouse.output(name), key)
+    table = warehouse.keyed_output(name, key)
     run_stream(aggregate, table.put, warehouse.output_path(f"{name}_progress"), pace, "update")
     return read_or_empty(table, aggregate.sparkSession, aggregate.schema)
