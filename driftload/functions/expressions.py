@@ -32,4 +32,6 @@ def finite(number: Column) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    # Unlike array_compact, array_remove is compiled together with the conditions.
+    names = (F.when(holds, name).otherwise("") for name, holds in conditions.items())
+    return F.array_remove(F.array(F.lit(""), *names), "")

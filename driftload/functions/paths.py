@@ -16,8 +16,9 @@ def folder(path: Column | str) -> Column:
 
 def file_date(name: Column | str) -> Column:
     """The date in a file name's leading ``yyyyMMdd_``; null if absent or impossible."""
-    digits = F.regexp_substr(name, F.lit(r"\A(?!0000)\d{8}(?=_)"))
-    return F.regexp_replace(digits, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
+    is_dated = F.regexp_like(name, F.lit(r"\A(?!0000)\d{8}_"))
+    year, month, day = F.substring(name, 1, 4), F.substring(name, 5, 2), F.substring(name, 7, 2)
+    return F.when(is_dated, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def in_sibling_folder(path: Column | str, sibling: str) -> Column:

@@ -34,7 +34,7 @@ def learn_base_pay(
     words = _role_and_place() | {"currency": F.array(F.upper(F.trim("base.currency")))}
     rows = with_inputs(paid, words, _career() | {"satisfaction": _plausible(_score(), 0, 20)})
     earlier = F.col("arrived_at") < moment(cutoff)
-    path = warehouse.output_path("base_pay_model")
+    path = warehouse.next_edition("base_pay_model")
     return train_and_score(rows.where(earlier), rows.where(~earlier), path).selectExpr(
         "record_id", "base.value AS base_pay", "exp(estimate) AS expected_pay"
     )
@@ -52,17 +52,14 @@ def impute_satisfaction(
     estimates are. The model is stored as ``satisfaction_model``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    records = warehouse.read("employee_records").withColumns(
-        {"label": _score(), **{t: pay_line(t)["value"] for t in ("Base", "Bonus", "Benefits")}}
-    )
+    pay = {name.lower(): pay_line(name)["value"] for name in ("Base", "Bonus", "Benefits")}
+    records = warehouse.read("employee_records").withColumns({"label": _score(), **pay})
     # Shares of the base pay mean the same in every currency.
-    shares = {
-        name: _plausible(F.try_divide(name, "base"), 0, 1) for name in ("bonus", "benefits")
-    }
+    shares = {name: _plausible(F.try_divide(name, "base"), 0, 1) for name in ("bonus", "benefits")}
     rows = with_inputs(records, _role_and_place(), _career() | shares)
     earlier = F.col("arrived_at") < moment(cutoff)
     examples = rows.where(earlier & F.isnotnull("label"))
-    path = warehouse.output_path("satisfaction_model")
+    path = warehouse.next_edition("satisfaction_model")
     return train_and_score(examples, rows.where(~earlier), path).selectExpr(
         "record_id", "label AS score", "estimate AS estimated_score"
     )

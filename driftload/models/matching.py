@@ -99,13 +99,14 @@ def _nearest_columns(values: DataFrame, stored: DataFrame) -> DataFrame:
     name_score = _name_likeness(F.substring_index("field", ".", -1), F.col("nearest_column"))
     blend = _NAME_WEIGHT * F.col("name_score") + (1 - _NAME_WEIGHT) * F.col("value_score")
     # The same name speaks for a column even if its values have changed or it has none.
-    score = F.when(F.col("name_score") == 1, F.greatest(blend, F.lit(_LEAST_SCORE))).otherwise(blend)
+    score = F.greatest(blend, F.when(F.col("name_score") == 1, _LEAST_SCORE))
+    value_score = F.round(F.zeroifnull("value_score"), 6)
     return (
         fields.selectExpr("source AS field", "value_count")
         .distinct()
         .withColumn("nearest_column", F.explode(F.lit(stored.columns)))
         .join(alike, ["field", "nearest_column"], "left")
-        .withColumns({"name_score": name_score, "value_score": F.round(F.zeroifnull("value_score"), 6)})
+        .withColumns({"name_score": name_score, "value_score": value_score})
         .withColumn("score", score)
         .groupBy("field", "value_count")
         .agg(F.max(F.struct("score", "nearest_column", "name_score", "value_score")).alias("best"))
@@ -115,13 +116,13 @@ def _nearest_columns(values: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _histograms(texts: DataFrame) -> DataFrame:
     """For each ``source``: its ``value_count``, and the ``share`` of each ``cell`` of its views."""
-    cells = ", ".join(f"{n * _CELLS} + pmod(hash({view}), {_CELLS})" for n, view in enumerate(_VIEWS))
+    cells = (f"{n * _CELLS} + pmod(hash({view}), {_CELLS})" for n, view in enumerate(_VIEWS))
     counts = stage(
         texts.groupBy("source", "text")
         .count()
         # 9.0 and 9 are the same value.
         .withColumn("text", F.regexp_replace(F.lower(F.trim("text")), r"(?<=\d)\.0\z", ""))
-        .selectExpr("source", "count", f"explode(array({cells})) AS cell")
+        .selectExpr("source", "count", f"explode(array({', '.join(cells)})) AS cell")
         .groupBy("source", "cell")
         .agg(F.sum("count").alias("count"))
     )
@@ -146,7 +147,8 @@ def _overlaps(values: DataFrame, candidates: DataFrame) -> DataFrame:
         join_lookup(values.drop("text"), candidates, ["field"])
         .groupBy("path", "record_no", "main")
         .agg(F.collect_set("field").alias("fields"))
-        .selectExpr("main", "int(array_contains(fields, main)) AS beside", "explode(fields) AS field")
+        .withColumn("beside", F.expr("int(array_contains(fields, main))"))
+        .select("main", "beside", F.explode("fields").alias("field"))
         .groupBy("field", "main")
         .agg(F.avg("beside").alias("overlap"))
     )

@@ -1,4 +1,4 @@
-"""A ridge regression over words and numbers, stored whole so that any later job can score with it."""
+"""A ridge regression over words and numbers, stored whole so that later jobs can score with it."""
 
 from collections.abc import Mapping
 
@@ -48,8 +48,8 @@ def train(examples: DataFrame, path: str) -> None:
             raise ValueError("There are no examples to learn from.")
         in_range = f"least(greatest(prediction, {least!r}D), {greatest!r}D)"
         stages = [
-            CountVectorizer(inputCol="words", outputCol="present", vocabSize=_VOCABULARY, binary=True),
-            VectorAssembler(inputCols=["present", *numbers], outputCol="features"),
+            CountVectorizer(inputCol="words", outputCol="used", vocabSize=_VOCABULARY, binary=True),
+            VectorAssembler(inputCols=["used", *numbers], outputCol="features"),
             LinearRegression(solver="normal", regParam=_PENALTY),
             SQLTransformer(statement=f"SELECT *, {in_range} AS estimate FROM __THIS__"),
         ]

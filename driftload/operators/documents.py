@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.expressions import once
-from driftload.functions.variants import is_object, parse_strict
+from driftload.functions.variants import MEMBERS, is_object, parse_strict
 
 # Files take effect in the order of these columns.
 FILE_ORDER = ("modified_at", "path")
@@ -67,6 +67,13 @@ def json_records(files: DataFrame) -> DataFrame:
     )
 
 
+def record_members(good_files: DataFrame, name: str) -> DataFrame:
+    """One row per record of files that were checked before, with its members as a map ``name``."""
+    parsed = good_files.withColumn("_document", once(F.parse_json("content")))
+    members = F.explode(records_of(F.col("_document"), MEMBERS))
+    return parsed.withColumn(name, members).drop("content", "_document")
+
+
 def json_lines(files: DataFrame) -> DataFrame:
     """One row per line that is not blank: ``path``, ``line_no``, ``line`` and ``record``.
 

@@ -71,7 +71,8 @@ def split_arrays(records: DataFrame, key: Sequence[str]) -> tuple[DataFrame, dic
     parts = list(_open_structs(_top_level(records), None))
     named = dict(zip(_column_names([part.keys for part in parts], "prefix"), parts, strict=True))
     lists = {name: part for name, part in named.items() if isinstance(part.data_type, ArrayType)}
-    parent = records.select(*(p.value.alias(name) for name, p in named.items() if name not in lists))
+    plain = (part.value.alias(name) for name, part in named.items() if name not in lists)
+    parent = records.select(*plain)
 
     children = {}
     for name, part in lists.items():

@@ -12,7 +12,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from driftload.operators.sizes import shuffle_partitions
 from driftload.sources.scratch import Workspace, stage
 
 # So few rows are not worth cutting.
@@ -111,7 +110,7 @@ class Ordered:
             fold.over_rows(n).over(_frame(["_group"], ["_slice"], fold)).alias(f"_carried_{n}")
             for n, fold in folds.items()
         )
-        return summaries.select("_slice", "_group", *carried)
+        return summaries.coalesce(1).select("_slice", "_group", *carried)
 
 
 def in_order(
@@ -132,7 +131,7 @@ def in_order(
         whole = rows.withColumns({"_slice": F.lit(0), "_group": group})
         return Ordered(whole, list(by), whole.select("_slice", "_group").limit(0))
 
-    cut = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *within, *by)
+    cut = rows.repartitionByRange(*within, *by)
     sliced = stage(cut.withColumns({"_slice": F.spark_partition_id(), "_group": group}), workspace)
     if not within:
         return Ordered(sliced, list(by), None)

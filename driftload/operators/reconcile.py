@@ -35,7 +35,9 @@ def reconcile(
     return _conform(left, schema), _conform(right, schema)
 
 
-def union_widened(left: DataFrame, right: DataFrame, on_conflict: OnConflict = "widen") -> DataFrame:
+def union_widened(
+    left: DataFrame, right: DataFrame, on_conflict: OnConflict = "widen"
+) -> DataFrame:
     """All rows of both sides under their reconciled schema."""
     left, right = reconcile(left, right, on_conflict)
     return left.union(right)
@@ -63,8 +65,8 @@ def compare_columns(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .when(F.col("table_type") != F.col("file_type"), "type_changed")
         .otherwise("both")
     )
-    sides = side(stored, "table").join(side(incoming, "file"), ["column_name", "merged_type"], "full")
-    return sides.select(
+    table, file = side(stored, "table"), side(incoming, "file")
+    return table.join(file, ["column_name", "merged_type"], "full").select(
         "column_name",
         outcome.alias("outcome"),
         "table_type",
@@ -90,13 +92,13 @@ def enforce_types(rows: DataFrame, fixed: StructType) -> DataFrame:
     lost = {name: quoted(name).isNotNull() & converted[name].isNull() for name in sorted(converted)}
     return rows.select(
         *(converted.get(name, quoted(name)).alias(name) for name in rows.columns),
-        names_where(lost).cast("array<string>").alias("bad_columns"),
+        names_where(lost).alias("bad_columns"),
         F.struct("*").alias("original"),
     )
 
 
 def fold_column(rows: DataFrame, old: str, new: str) -> DataFrame:
-    """Fill the gaps of column ``new`` from ``old`` and drop ``old``. Without ``old``, do nothing."""
+    """Fill the gaps of column ``new`` from ``old`` and drop ``old``, if it is still there."""
     types = _types(rows)
     if old.lower() not in types or old.lower() == new.lower():
         return rows

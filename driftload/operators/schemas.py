@@ -30,14 +30,16 @@ from driftload.sources.scratch import Workspace, stage
 def inspect_files(
     files: DataFrame, keep_content: Column | bool = False, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Add ``verdict``, ``record_count`` and, if it has records, the ``shape`` of each file.
+    """Add ``verdict``, ``record_count`` and, if a file has records, ``shape`` and ``shape_id``.
 
-    The result is staged. It holds the ``content`` only of the files that meet ``keep_content``.
+    The id is a hash that stands in for the long text of the shape in joins and sorts. The result
+    is staged. It holds the ``content`` only of the files that meet ``keep_content``.
     """
     shape = F.when(F.col("record_count") > 0, shape_of(F.col("document")))
     inspected = (
         parse_documents(files)
         .withColumn("shape", once(shape))
+        .withColumn("shape_id", F.sha2("shape", 256))
         .withColumn("content", F.when(F.lit(keep_content), F.col("content")))
         .drop("document")
     )
@@ -49,19 +51,20 @@ class FileSchemas:
     """The schemas of the ``inspected`` files that have records.
 
     Attributes:
-        files: ``modified_at``, ``path`` and ``shape`` of each file.
-        shapes: One row per distinct ``shape`` with what ``describe`` adds, its ``file_count``, and
-            its ``first`` and ``last`` file as (``modified_at``, ``path``).
+        files: ``modified_at``, ``path`` and ``shape_id`` of each file.
+        shapes: One row per ``shape_id`` with what ``describe`` adds, its ``file_count``, and its
+            ``first`` and ``last`` file as (``modified_at``, ``path``).
     """
 
     def __init__(self, inspected: DataFrame, workspace: Workspace | None = None):
-        self.files = inspected.where("shape IS NOT NULL").select(*FILE_ORDER, "shape")
-        distinct = self.files.groupBy("shape").agg(
+        with_records = inspected.where("shape_id IS NOT NULL")
+        self.files = with_records.select(*FILE_ORDER, "shape_id")
+        distinct = with_records.groupBy("shape_id", "shape").agg(
             F.count("*").alias("file_count"),
             F.min(F.struct(*FILE_ORDER)).alias("first"),
             F.max(F.struct(*FILE_ORDER)).alias("last"),
         )
-        self.shapes = stage(describe(distinct), workspace)
+        self.shapes = stage(describe(distinct).drop("shape"), workspace)
 
     @classmethod
     def infer(cls, files: DataFrame, workspace: Workspace | None = None) -> Self:
@@ -69,12 +72,12 @@ class FileSchemas:
         return cls(inspect_files(files, workspace=workspace), workspace)
 
     def per_file(self, findings: DataFrame) -> DataFrame:
-        """The files, each with the rows of ``findings`` that are about its ``shape``."""
-        return join_lookup(self.files, findings, ["shape"]).drop("shape")
+        """The files, each with the rows of ``findings`` that have its ``shape_id``."""
+        return join_lookup(self.files, findings, ["shape_id"]).drop("shape_id")
 
     def with_descriptions(self, *descriptions: Column | str) -> DataFrame:
         """The files with some columns of ``shapes``, or expressions over them."""
-        return self.per_file(self.shapes.select("shape", *descriptions))
+        return self.per_file(self.shapes.select("shape_id", *descriptions))
 
     def leaves(self, *carried: str) -> DataFrame:
         """One row per shape and leaf: carried columns, ``field``, ``field_type`` and ``route``."""
@@ -106,11 +109,12 @@ def file_layouts(inspected: DataFrame) -> DataFrame:
     Files without any are left out. A layout follows from the shape unless that ``may_hide_fields``.
     Only those files are read value by value, so their content must have been kept.
     """
-    plain = inspected.where(~may_hide_fields()).select("path", "shape")
+    plain = inspected.where(~may_hide_fields())
     used = F.filter("nodes", lambda node: is_leaf(node) & (node["type"] != "void"))
     layout = F.sort_array(F.array_distinct(F.transform(used["route"], field_of)))
-    layouts = with_nodes(plain.select("shape").distinct()).select("shape", layout.alias("layout"))
-    by_shape = join_lookup(plain, stage(layouts).where("size(layout) > 0"), ["shape"])
+    shapes = with_nodes(plain.select("shape_id", "shape").distinct())
+    layouts = stage(shapes.select("shape_id", layout.alias("layout"))).where("size(layout) > 0")
+    by_shape = join_lookup(plain.select("path", "shape_id"), layouts, ["shape_id"])
 
     records = json_records(inspected.where(may_hide_fields()).select("path", "content"))
     by_value = (
@@ -121,4 +125,4 @@ def file_layouts(inspected: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.sort_array(F.collect_list("field")).alias("layout"))
     )
-    return by_shape.drop("shape").unionByName(by_value)
+    return by_shape.drop("shape_id").unionByName(by_value)

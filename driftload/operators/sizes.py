@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle is spread."""
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which work is spread: that of a shuffle, or of the cores if more."""
     setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+    return max(int(setting) if setting.isdigit() else 0, spark.sparkContext.defaultParallelism)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.operators.sizes import fits_broadcast, shuffle_partitions
+from driftload.operators.sizes import fits_broadcast, task_count
 
 _SAMPLE_FRACTION = 0.01
 # A key must turn up so often in the sample before its share is believed.
@@ -56,7 +56,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .limit(_HOTTEST + 1)
     )
     sampled = dict(counts.collect())
-    per_task = sampled.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    per_task = sampled.pop(None, 0) / task_count(rows.sparkSession)
     return {key: math.ceil(2 * n / per_task) for key, n in sampled.items() if 2 * n > per_task}
 
 

@@ -58,15 +58,14 @@ def patch(
     """Set each field of each key to its last value in ``updates`` that is not null.
 
     The fields are the columns of ``updates`` besides key and order. A key that is not stored gets
-    one new row. Rows without a key are left alone.
+    one new row. Rows without a key are left alone. Columns and types are reconciled.
     """
     fields = [name for name in updates.columns if name not in (*key, *order)]
-    position = F.struct(*order)
-    patches = (
-        updates.dropna(subset=list(key))
-        .groupBy(*key)
-        .agg(*(F.max_by(quoted(f), F.when(quoted(f).isNotNull(), position)).alias(f) for f in fields))
+    last_values = (
+        F.max_by(quoted(name), F.when(quoted(name).isNotNull(), F.struct(*order))).alias(name)
+        for name in fields
     )
+    patches = updates.dropna(subset=list(key)).groupBy(*key).agg(*last_values)
     stored, patches = reconcile(stored, stage(patches))
     packed = patches.select(*key, F.struct(*map(quoted, fields)).alias("_patch"))
     patched = join_lookup(stored, packed, key, "left").withColumns(

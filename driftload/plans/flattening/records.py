@@ -19,11 +19,11 @@ def flatten_with_lineage(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """One row per pay line, stamped with its file, the date in the file's name and the run time."""
+    lineage = {"file_date": file_date("file_name"), "load_timestamp": moment(run_time)}
     records = Warehouse(spark, data_dir).read("employee_records").drop("arrived_at")
-    rows = flatten(_arrange(records, first=_PERSON), positions={"salaryvalues": "element_no"})
-    return _arrange(rows, first=("record_id", "element_no"), last=("file_name",)).withColumns(
-        {"file_date": file_date("file_name"), "load_timestamp": moment(run_time)}
-    )
+    records = _arrange(records, first=_PERSON).withColumns(lineage)
+    rows = flatten(records, positions={"salaryvalues": "element_no"})
+    return _arrange(rows, first=("record_id", "element_no"), last=("file_name", *lineage))
 
 
 def flatten_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:

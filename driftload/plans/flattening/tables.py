@@ -92,7 +92,7 @@ def export_nested_json(
     )
     as_json = F.to_json(document, {"ignoreNullFields": "true"}).alias("document")
     documents = stage(records.select("file_name", "id", "name", "salary_lines", as_json))
-    documents.select("document").write.text(warehouse.output_path("nested_json"))
+    documents.select("document").write.text(warehouse.next_edition("nested_json"))
     return documents
 
 

@@ -60,13 +60,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = landed_schemas(Warehouse(spark, data_dir))
     steps = (
         _by_folder(schemas.files)
-        .add(previous_path=last_before("path"), previous_shape=last_before("shape"))
-        .rows.where("shape != previous_shape")
+        .add(previous_path=last_before("path"), previous_shape=last_before("shape_id"))
+        .rows.where("shape_id != previous_shape")
     )
-    leaves = schemas.shapes.select("shape", "leaves")
+    leaves = schemas.shapes.select("shape_id", "leaves")
     steps = join_lookup(steps, leaves.toDF("previous_shape", "old"), ["previous_shape"])
     return (
-        join_lookup(steps, leaves.toDF("shape", "new"), ["shape"])
+        join_lookup(steps, leaves.toDF("shape_id", "new"), ["shape_id"])
         .select("path", "previous_path", F.inline(leaf_changes(F.col("old"), F.col("new"))))
         .select("path", "field", "previous_path", "change", "old_type", "new_type")
     )
@@ -114,14 +114,14 @@ def schema_compatibility_gate(
     schemas = landed_schemas(warehouse)
     judged = stage(
         schemas.shapes.withColumn("changes", leaf_changes(baseline, F.col("leaves"))).selectExpr(
-            "shape",
+            "shape_id",
             "bigint(size(filter(changes, c -> c.change = 'added'))) AS added",
             "bigint(size(filter(changes, c -> c.change = 'removed'))) AS removed",
             "bigint(size(filter(changes, c -> c.change = 'type_changed'))) AS retyped",
             f"{unsafe_retypes} || {missing_key} AS offences",
         )
     )
-    offences = schemas.per_file(judged.select("shape", F.inline("offences")))
+    offences = schemas.per_file(judged.select("shape_id", F.inline("offences")))
     warehouse.output("breaking_fields").replace(offences)
     verdict = (
         F.when(F.size("offences") > 0, "breaking")

@@ -7,7 +7,7 @@ A table is its last finished replacement plus the appends since. It has one writ
 
 import re
 from collections.abc import Iterator, Sequence
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +22,19 @@ _Action = Literal["replace", "append", "gather"]
 _WRITE_FOLDER = re.compile(rf"{WRITE_COLUMN}=(\d+)\.(replace|append|gather)(?:\.(.+))?")
 
 
+class Target(Protocol):
+    """What a merge needs of the place where the table is kept, be it files or a database."""
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+
+    def read(self) -> DataFrame:
+        """Its rows."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows``, which may be computed from the table, in its place: whole or not at all."""
+
+
 class _Write(NamedTuple):
     folder: str
     number: int
@@ -83,6 +96,10 @@ class Table:
         """Put ``rows`` in the table's place. They may be computed from the table itself."""
         self._supersede(rows, "replace", label)
 
+    def live_folders(self) -> list[str]:
+        """The Parquet folders that make up the table, newest first."""
+        return [f"{self.path}/{write.folder}" for write in self._live_writes()]
+
     def superseded_folders(self) -> list[str]:
         """Old versions and unfinished writes, for a retention policy to act on."""
         live = set(self._live_writes())

@@ -63,6 +63,15 @@ class Warehouse:
         self._output_dir = self._output_dir or new_folder(self._spark, "output")
         return f"{self._output_dir}/{name}"
 
+    def next_edition(self, name: str) -> str:
+        """An unused numbered folder for an output that is no table, such as a model or an export.
+
+        Earlier runs' editions stay beside it.
+        """
+        path = self.output_path(name)
+        numbers = (int(entry) for entry in Folder(self._spark, path).names() if entry.isdigit())
+        return f"{path}/{max(numbers, default=0) + 1:06d}"
+
     def output(self, name: str) -> Table:
         """An output table."""
         return Table(self._spark, self.output_path(name))

@@ -30,7 +30,8 @@ def stream_failure_bursts(
     incidents that it can touch, so a late report can extend one or unite two.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    reports, incidents = warehouse.output("failure_reports"), warehouse.output("incidents")
+    reports = warehouse.output("failure_reports")
+    incidents = warehouse.keyed_output("incidents", ["flow"])
     failures = (
         warehouse.stream("task_events", TASK_EVENTS, pace.files_per_batch)
         .where("state IN ('failed', 'retry')")
@@ -41,9 +42,9 @@ def stream_failure_bursts(
         reports.append(batch, label)
         known = incidents.read_if_exists(without=label)
         if known is None:
-            incidents.replace(bursts(reports.read(), quiet_time), label)
+            incidents.put(bursts(reports.read(), quiet_time), label)
         elif not (new := reports.read_last_write()).isEmpty():
-            incidents.replace(_updated(known, reports.read(), new, quiet_time), label)
+            incidents.put(_updated(known, reports.read(), new, quiet_time), label)
 
     run_stream(failures, write_batch, warehouse.output_path("incidents_progress"), pace)
     return read_or_empty(incidents, spark, _INCIDENT)
@@ -81,16 +82,16 @@ def bursts(reports: DataFrame, quiet_time: timedelta) -> DataFrame:
 def _updated(
     incidents: DataFrame, reports: DataFrame, new: DataFrame, quiet_time: timedelta
 ) -> DataFrame:
-    """The incidents with the ``new`` reports, which are already among ``reports``, worked in."""
+    """All incidents of the flows that have ``new`` reports, which are already among ``reports``."""
     earliest = new.groupBy("flow").agg(F.min("logged_at").alias("since"))
     in_reach = F.col("since") < F.col("last_at") + _interval(quiet_time)
-    marked = incidents.join(earliest, "flow", "left").withColumn("reopened", in_reach)
+    marked = join_lookup(incidents, earliest, ["flow"]).withColumn("reopened", in_reach)
     reopened = marked.where("reopened").selectExpr("flow", "first_at AS since")
     redo = earliest.union(reopened).groupBy("flow").agg(F.min("since").alias("since"))
     # As a literal, the earliest time of all lets the scan skip the files of older reports.
     recent = reports.where(F.col("logged_at") >= moment(redo.agg(F.min("since")).first()[0]))
     affected = join_lookup(recent, redo, ["flow"]).where("logged_at >= since").drop("since")
-    untouched = marked.where("reopened IS NOT TRUE").select(*incidents.columns)
+    untouched = marked.where("NOT reopened").select(*incidents.columns)
     return untouched.unionByName(bursts(affected, quiet_time))
 
 

@@ -52,9 +52,9 @@ def stream_pay_changes(
 ) -> DataFrame:
     """Append a notice to ``pay_changes`` whenever a record's base pay differs from the one before.
 
-    Batches must come in ``record_id`` order; within a batch the order does not matter. Each person's
-    last pay is kept in the table ``last_pay``, not in per-key state, because that would send all
-    records of a placeholder id through one task.
+    Batches must come in ``record_id`` order; within a batch the order does not matter. Each
+    person's last pay is kept in the table ``last_pay``, not in per-key state, because that would
+    send all records of a placeholder id through one task.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     notices = warehouse.output("pay_changes")

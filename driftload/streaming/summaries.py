@@ -17,7 +17,9 @@ def stream_latest_record(
 ) -> DataFrame:
     """Keep each person's record of the newest file date in ``latest_records``; late files lose."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    shown = F.struct("record_id", "name", "attributes.position", "isdeleted", "file_name", "file_date")
+    shown = F.struct(
+        "record_id", "name", "attributes.position", "isdeleted", "file_name", "file_date"
+    )
     latest = (
         warehouse.stream("employee_records", EMPLOYEE_RECORDS, pace.files_per_batch)
         .where("id IS NOT NULL")
