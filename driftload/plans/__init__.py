@@ -1,5 +1,5 @@
 """Ready-made batch jobs over a folder of tables.
 
-Every job takes ``(spark, data_dir)`` and returns its result as a DataFrame. A job that stores tables
-also takes ``output_dir``; see ``Warehouse``.
+Every job takes ``(spark, data_dir)`` and returns its result as a DataFrame. A job that stores
+tables also takes ``output_dir``; see ``Warehouse``.
 """

@@ -1 +1 @@
-"""Ways to take in a flat batch whose columns and types differ from the stored table."""
+"""Ways to judge and take in data whose columns, types or values differ from the stored table."""

@@ -11,7 +11,7 @@ from driftload.staff import EMPLOYEES, KEY
 
 
 def reconcile_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before a merge: how each column differs between table and batch, and the values it touches."""
+    """How each column differs between table and batch, and how many values a merge would touch."""
     warehouse = Warehouse(spark, data_dir)
     return compare_columns(warehouse.read("employees"), warehouse.read("staged_employees"))
 

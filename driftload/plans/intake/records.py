@@ -1,6 +1,6 @@
 """Checks on delivered records before they are merged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.functions.expressions import names_where, once
@@ -14,24 +14,20 @@ from driftload.staff import DELIVERY, has_pay_lines
 
 def with_broken_rules(records: DataFrame) -> DataFrame:
     """Add ``rules``: the names of the rules that each record breaks, judged independently."""
-    repeated = stage(
-        records.where("id IS NOT NULL")
-        .groupBy("id", *DELIVERY)
-        .agg(F.min("record_id").alias("first_record"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
+
+    def lacks(field: str) -> Column:
+        """Nulls sort first. Unlike ``exists``, this is compiled together with the other rules."""
+        return F.get(F.sort_array(f"salaryvalues.{field}"), 0).isNull()
+
     rules = {
         "missing_id": F.expr("nvl(trim(id), '') = ''"),
         "padded_id": F.expr("trim(id) NOT IN ('', id)"),
         "repeated_id": F.expr("record_id > first_record"),
         "no_salary": ~has_pay_lines(),
-        "incomplete_salary": F.exists(
-            "salaryvalues",
-            lambda line: line["type"].isNull() | line["currency"].isNull() | line["value"].isNull(),
-        ),
+        "incomplete_salary": has_pay_lines() & (lacks("type") | lacks("currency") | lacks("value")),
         "bad_file_date": file_date("file_name").isNull(),
     }
-    return join_lookup(records, repeated, ["id", *DELIVERY], "left").select(
+    return join_lookup(records, _repeated_ids(records), ["id", *DELIVERY], "left").select(
         *records.columns, once(names_where(rules)).alias("rules")
     )
 
@@ -51,6 +47,28 @@ def validate_records(
     return rejected.select("record_id", F.explode("rules").alias("rule"), "file_name", "id")
 
 
+def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that one delivery holds in several versions, and the fields in which those differ.
+
+    A merge keeps all of them, so the table would contradict itself. Exact repeats are no conflict.
+    """
+    records = Warehouse(spark, data_dir).read("employee_records")
+    fields = sorted(records.drop("record_id", "id", *DELIVERY).columns)
+    # As JSON, a null differs from an empty value at any depth, which a plain hash would miss.
+    as_json = (F.to_json(F.struct(name), {"ignoreNullFields": "false"}) for name in fields)
+    differs = {name: F.min(name) != F.max(name) for name in fields}
+    return (
+        join_lookup(records, _repeated_ids(records), ["id", *DELIVERY], "left_semi")
+        .withColumns(dict(zip(fields, map(F.xxhash64, as_json), strict=True)))
+        .groupBy("file_name", "arrived_at", "id")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.array_join(names_where(differs), ",").alias("differing_fields"),
+        )
+        .where("differing_fields != ''")
+    )
+
+
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after its date each delivery came, and how many ids it would set back.
 
@@ -74,3 +92,13 @@ def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(id) FILTER (WHERE newest_before > file_date)").alias("outdated_ids"),
         )
     )
+
+
+def _repeated_ids(records: DataFrame) -> DataFrame:
+    """The ids that a delivery holds more than once, with their ``first_record`` there."""
+    return stage(
+        records.where("id IS NOT NULL")
+        .groupBy("id", *DELIVERY)
+        .agg(F.min("record_id").alias("first_record"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftload.functions.expressions import quoted
 from driftload.functions.paths import file_date
 from driftload.operators.flatten import flatten
 from driftload.operators.ordered import in_order, last_before, sum_before
+from driftload.operators.reconcile import union_widened
 from driftload.operators.upsert import Winners, net_changes
 from driftload.sources.warehouse import Warehouse
-from driftload.staff import DELIVERY, KEY, has_pay_lines, pay_line_count
+from driftload.staff import DELIVERY, KEY, LINEAGE_COLUMNS, has_pay_lines, pay_line_count
 
 _PUBLISHED_COLUMNS = ("id", "name", "position", "type", "currency", "value")
 
@@ -28,6 +30,41 @@ def merge_change_feed(
     return warehouse.publish("employee_changes", net_changes(old, new))
 
 
+def erased_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored column, how many people would lose or gain a value by the merge.
+
+    A merge replaces records whole, so a file that lacks a field erases it. This shows the cost, and
+    whether ``upsert_patch_fields`` is called for. Only stored ids that are delivered again count.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    stored = warehouse.read("employees").drop(*LINEAGE_COLUMNS)
+    records = warehouse.read("employee_records").where(has_pay_lines())
+    delivered = flatten(Winners(records, KEY, DELIVERY, unkeyed="drop").winning(records))
+    names = dict(enumerate(stored.drop(*KEY).columns))
+    sides = {"had": F.isnull("record_id"), "has": F.isnotnull("record_id")}
+    is_filled = (
+        F.bool_or(is_side & quoted(name).isNotNull()).alias(f"{side}_{n}")
+        for side, is_side in sides.items()
+        for n, name in names.items()
+    )
+    replaced_ids = (
+        union_widened(stored, delivered)
+        .groupBy(*KEY)
+        .agg(*is_filled, *(F.bool_or(is_side).alias(side) for side, is_side in sides.items()))
+        .where("had AND has")
+    )
+    per_column = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr("count(*) AS ids_replaced"),
+            F.expr(f"count_if(had_{n} AND NOT has_{n}) AS ids_erased"),
+            F.expr(f"count_if(has_{n} AND NOT had_{n}) AS ids_gained"),
+        )
+        for n, name in names.items()
+    )
+    return replaced_ids.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+
+
 def delivery_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, the rows and ids that its merge adds and replaces, and the table's size.
 

@@ -21,7 +21,7 @@ from driftload.staff import DELIVERY, KEY, has_pay_lines, pay_line, pay_line_cou
 def append_only_latest_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the deliveries to the append-only ``delivered_rows`` and return each id's current rows."""
+    """Add the deliveries to the append-only ``delivered_rows``; returns each id's current rows."""
     return (
         _filled_store(spark, data_dir, output_dir)
         .current()
@@ -60,7 +60,9 @@ def compact_superseded_rows(
     )
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: datetime = QUARTER_CLOSE) -> DataFrame:
+def snapshot_as_of(
+    spark: SparkSession, data_dir: str, as_of: datetime = QUARTER_CLOSE
+) -> DataFrame:
     """The stored table as it stood at a past moment, with ``since`` when each row was there."""
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse.read("employees").withColumn("since", F.col("load_timestamp"))

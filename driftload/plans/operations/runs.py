@@ -45,7 +45,7 @@ def run_status_messages(
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per run: when it ran, how it ended, where it first failed and how often it retried."""
+    """Per run: when it ran, how it ended, where it first failed and how often it retried."""
     order, failed = _event_order(), F.col("state") == "failed"
     outcome = (
         F.when(F.bool_or(_succeeded("archive_file")), "Success")

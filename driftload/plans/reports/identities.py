@@ -13,8 +13,8 @@ _LEAST_PHONE_DIGITS = 7
 def link_duplicate_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids that are connected by shared email addresses or phone numbers, at any remove.
 
-    Returns every id with its group's least id and size. The ids that share a contact are each linked
-    to the least of them, not to one another, so a shared mailbox costs one link per user.
+    Returns every id with its group's least id and size. The ids that share a contact are each
+    linked to the least of them, not to one another, so a shared mailbox costs one link per user.
     """
     records = Warehouse(spark, data_dir).read("employee_records").where("id IS NOT NULL")
     digits = F.regexp_replace("phone", "[^0-9]+", "")
@@ -33,7 +33,8 @@ def link_duplicate_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     roots = component_roots(join_lookup(contacts, shared, ["contact"]).select("id", "least_id"))
 
     groups = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    members = join_lookup(roots, groups, ["root"]).unionByName(groups.selectExpr("*", "root AS node"))
+    heads = groups.selectExpr("*", "root AS node")
+    members = join_lookup(roots, groups, ["root"]).unionByName(heads)
     return (
         records.select("id")
         .distinct()

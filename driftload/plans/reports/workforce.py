@@ -80,14 +80,15 @@ def month_end_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hiring_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, leavers and mean satisfaction per month of joining; ``unknown`` if that is unreadable."""
+    """Size, leavers and mean satisfaction per month of joining, ``unknown`` where unreadable."""
     month = F.date_format(utc_time(F.col("joinedon")).cast("date"), "yyyy-MM")
     score = finite(F.col("score"))
     return (
         Warehouse(spark, data_dir)
         .read("employees")
         .where("id IS NOT NULL")
-        .selectExpr("id", "joinedon", "isdeleted", "nvl(satisfactionscore, satisfactionscoe) AS score")
+        .withColumn("score", F.coalesce("satisfactionscore", "satisfactionscoe"))
+        .select("id", "joinedon", "isdeleted", "score")
         .distinct()
         .groupBy(F.coalesce(month, F.lit("unknown")).alias("cohort"), "id")
         .agg(
