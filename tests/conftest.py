@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from driftload.session import get_session
+from driftload.session import configured, get_session
 from tests.support.awkward import write_awkward_tables
 
 
@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -51,13 +50,18 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
-    """Each of the folders above in turn."""
+    """Each of the folders above in turn. The awkward tables get the plans of large ones."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("large_plans")
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Plan joins as if all tables were large."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def large_plans(spark):
+    """Plan as if all tables were large: nothing is broadcast, and no partitions are merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, settings):
+        yield

@@ -108,7 +108,7 @@ BROKEN_TEXTS = [
     '{"id": NaN}',
     '{"id": 01}',
     '{"id": "a"} // note',
-    '﻿{"id": "a"}',
+    '\ufeff{"id": "a"}',
     '{"id": "tab\there"}',
     "\x0c",
     "<html>timeout</html>",
@@ -132,7 +132,10 @@ def awkward_files(draw: random.Random, count: int = 60) -> list[dict]:
     lines = "\r\n".join([*BROKEN_TEXTS, *(json.dumps(_record(draw, [])) for _ in range(9))]) + "\n"
     draw.shuffle(texts)
     folders = ["", "hr/a/new/", "hr/renew (x) 5%/new/", "hr/é/", "hr/a/new/deeper/"]
-    files = [(f"{draw.choice(folders)}{n}{draw.choice(FILE_NAMES)}", t) for n, t in enumerate(texts)]
+    files = [
+        (f"{draw.choice(folders)}{number}{draw.choice(FILE_NAMES)}", text)
+        for number, text in enumerate(texts)
+    ]
     files += [(folder + name, _document(draw)) for folder in folders[:2] for name in FILE_NAMES]
     files += [(f"hr/a/new/x{SUFFIX}{ending}", lines) for ending in ("l", ".bak")]
     return [{"path": p, "modified_at": draw.choice(TIMES), "content": text} for p, text in files]
@@ -147,19 +150,18 @@ def _tables(draw: random.Random) -> dict[str, list[dict]]:
         return [row | {numbered_by: 3 * number} for number, row in enumerate(made)]
 
     states = ["running", "success", "retry", "failed", "Failed"]
+    delays = [timedelta(hours=hours) for hours in (*range(9), 150, 170)]
     reports = [
         row
         | {
             "run_id": draw.randrange(40),
             "state": draw.choice(states),
-            "logged_at": draw.choice(TIMES[:3]) + timedelta(hours=draw.choice([*range(9), 150, 170])),
+            "logged_at": draw.choice(TIMES[:3]) + draw.choice(delays),
         }
         for row in rows("task_events", 250, "event_id")
     ]
-    history = [
-        row | {"schema": "struct<id:string,name:string,x y.z:array<struct<a:bigint>>>", "version": "v"}
-        for row in rows("schema_history", 5, "id")
-    ]
+    schema = "struct<id:string,name:string,x y.z:array<struct<a:bigint>>>"
+    history = [row | {"schema": schema, "version": "v"} for row in rows("schema_history", 5, "id")]
     archived = [
         {"path": folder + name, "size_bytes": draw.choice([0, 0, 9]), "modified_at": TIMES[0]}
         for name in [*FILE_NAMES[2:], "other.json"]
@@ -207,9 +209,10 @@ def _record(draw: random.Random, extras: list[str]) -> dict:
         return draw.choice([line] * 9 + [None])
 
     pay_lines = [pay_line() for _ in range(draw.randrange(4))]
+    score_keys = ["satisfactionScore", "satisfactionScoe"]
     attributes = {
         "position": draw.choice(["Clerk", "Clerk", None, 3]),
-        draw.choice(["satisfactionScore", "satisfactionScoe"]): draw.choice([9, 9.0, 9.5, "8", None]),
+        draw.choice(score_keys): draw.choice([9, 9.0, 9.5, "8", None]),
         "teamSize": draw.choice([4, 4, 4.0, "4", 2**63, -(2**63)]),
         "name": "inner",
     }

@@ -1,6 +1,7 @@
 """Write small input tables, and compare results as bags of rows."""
 
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -8,9 +9,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-TEXT, WHOLE, REAL, FLAG, TIME = pa.string(), pa.int64(), pa.float64(), pa.bool_(), pa.timestamp("us")
+import driftload
+
+TEXT, WHOLE, REAL, FLAG = pa.string(), pa.int64(), pa.float64(), pa.bool_()
+TIME = pa.timestamp("us")
 
 _PAY = {"currency": TEXT, "type": TEXT, "value": WHOLE}
 _ADDRESS = {"city": TEXT, "state": TEXT, "street": TEXT, "zip": TEXT}
@@ -75,13 +81,29 @@ SCHEMAS = {
     "events": {"event_id": WHOLE, "props": TEXT},
 }
 
+# The SQL that lies beside the code of a job, by the job's name.
+JOB_SQL = {
+    file.stem: file.read_text() for file in sorted(Path(driftload.__file__).parent.rglob("*.sql"))
+}
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame. Handed over as Arrow, it is read without starting Python workers."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
+
 
 def add_rows(data_dir: Path | str, name: str, rows: list[dict]) -> None:
     """Add one more file to a table, which is created if need be."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    number = len(list(folder.iterdir()))
+    file = folder / f"part-{number:03d}.parquet"
+    pq.write_table(table, file)
+    # A stream takes files in the order of their times, so no two may share one.
+    os.utime(file, (1_700_000_000 + number,) * 2)
 
 
 def read_rows(data_dir: str, name: str) -> list[dict]:

@@ -1,19 +1,14 @@
 """Every job that has a .sql file beside its code returns what DuckDB makes of that SQL."""
 
-from pathlib import Path
-
 import pytest
 
-import driftload
 from driftload.jobs import all_jobs
-from tests.support.tables import assert_same_rows, run_sql
-
-SQL_FILES = sorted(Path(driftload.__file__).parent.rglob("*.sql"))
+from tests.support.tables import JOB_SQL, assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
-def test_job_agrees_with_its_sql(spark, data_dir, sql_file):
-    columns, rows = run_sql(data_dir, sql_file.read_text())
-    result = all_jobs()[sql_file.stem](spark, data_dir)
+@pytest.mark.parametrize("name", JOB_SQL)
+def test_job_agrees_with_its_sql(spark, data_dir, name):
+    columns, rows = run_sql(data_dir, JOB_SQL[name])
+    result = all_jobs()[name](spark, data_dir)
     assert result.columns == columns
     assert_same_rows(result, rows)

@@ -53,7 +53,8 @@ def test_fingerprints(spark, data_dir, files):
 
 def test_fingerprints_ignore_order_but_not_swapped_types(spark, tmp_path):
     data_dir = land(tmp_path, '{"a": "x", "b": 1}', '[{"b": 2,\n"a": "y"}]', '{"a": 1, "b": "x"}')
-    first, reordered, swapped = sorted(inference.fingerprint_file_schemas(spark, data_dir).collect())
+    fingerprints = inference.fingerprint_file_schemas(spark, data_dir)
+    first, reordered, swapped = sorted(fingerprints.collect())
     assert first.fingerprint == reordered.fingerprint != swapped.fingerprint
     assert inference.fingerprint_collisions(spark, data_dir).count() == 2
 
@@ -75,7 +76,10 @@ def test_unified_schema(spark, data_dir, files):
 
 
 def test_the_stored_unified_schema_reads_all_files(spark, tmp_path):
-    texts = ['{"n": 1, "m": "x", "l": [{"a b": null}]}', '{"n": 1.5, "m": {"k":1}, "l": [{"a b": 2}]}']
+    texts = [
+        '{"n": 1, "m": "x", "l": [{"a b": null}]}',
+        '{"n": 1.5, "m": {"k":1}, "l": [{"a b": 2}]}',
+    ]
     inference.unified_schema(spark, land(tmp_path / "in", *texts), str(tmp_path))
     schema = inference.as_read_schema(Table(spark, f"{tmp_path}/unified_schema").read())
     read = spark.range(1).select(F.explode(F.lit(texts)).alias("text"))
@@ -95,7 +99,8 @@ def test_files_are_compared_with_the_table(spark, data_dir, files):
             unnamed.discard(column)
             if (table_type := stored.get(column)) != file_type:
                 outcome = "type_changed" if table_type else "only_in_file"
-                expected.append((file.path, column, plain.field(steps), outcome, file_type, table_type))
+                field = plain.field(steps)
+                expected.append((file.path, column, field, outcome, file_type, table_type))
         expected += [(file.path, c, "", "only_in_table", None, stored[c]) for c in unnamed]
     assert_same_rows(inference.diff_files_against_table(spark, data_dir), expected)
 
@@ -142,8 +147,9 @@ def test_drift_report(spark, data_dir, files):
         for before, file in pairwise(group):
             old, new = plain.leaves(before.records), plain.leaves(file.records)
             for name in {name for name, _ in old.items() ^ new.items()}:
-                change = "added" if name not in old else "type_changed" if name in new else "removed"
-                expected.append((file.path, name, before.path, change, old.get(name), new.get(name)))
+                was, now = old.get(name), new.get(name)
+                change = "added" if was is None else "removed" if now is None else "type_changed"
+                expected.append((file.path, name, before.path, change, was, now))
     assert_same_rows(changes.schema_drift_report(spark, data_dir), expected)
 
 
@@ -177,7 +183,7 @@ def test_compatibility_gate(spark, awkward_dir, tmp_path, recorded, baseline):
     for file in (file for file in plain.good_files(awkward_dir) if file.records):
         own = plain.leaves(file.records)
         retyped = [name for name in own if baseline.get(name, own[name]) != own[name]]
-        offending = [name for name in retyped if {own[name], baseline[name]} != {"bigint", "double"}]
+        offending = [n for n in retyped if {own[n], baseline[n]} != {"bigint", "double"}]
         offending += {"id"} - own.keys()
         counts = (len(own.keys() - baseline), len(baseline.keys() - own), len(retyped))
         verdict = "breaking" if offending else "compatible" if any(counts) else "same"
