@@ -19,6 +19,7 @@ from driftload.jobs import all_jobs
 from driftload.session import get_session
 from driftload.sources.catalog import CatalogTable
 from driftload.sources.database import DatabaseTable
+from driftload.sources.keyed_table import KeyedTable
 from driftload.streaming.landing import watch_landing
 from driftload.streaming.runner import Pace
 
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    """The commands ``load`` and ``watch``, and ``run`` with one subcommand per job."""
+    """The commands ``load``, ``watch`` and ``show``, and ``run`` with one subcommand per job."""
     parser = ArgumentParser(prog="driftload", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -56,6 +57,12 @@ def build_parser() -> ArgumentParser:
     _add_pace_options(watch)
     watch.set_defaults(command=_watch)
 
+    show = commands.add_parser("show", help="show or copy a table that a load or a job has stored")
+    show.add_argument("path", help="the table's folder")
+    show.add_argument("--key", nargs="+", default=[STAFF.key], help="its key, if it is merged")
+    _add_result_option(show)
+    show.set_defaults(command=_show)
+
     run = commands.add_parser("run", help="run a job over a folder of tables; --help lists them")
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -77,12 +84,19 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     watch_landing(_loader(spark, options), _gathered(Pace, options))
 
 
+def _show(spark: SparkSession, options: Namespace) -> None:
+    _hand_over(KeyedTable(spark, options.path, options.key).read(), options)
+
+
 def _run(job: Callable[..., DataFrame], spark: SparkSession, options: Namespace) -> None:
     given = {
         p.name: _gathered(Pace, options) if p.annotation is Pace else getattr(options, p.name)
         for p in _job_parameters(job)
     }
-    result = job(spark, options.data_dir, **given)
+    _hand_over(job(spark, options.data_dir, **given), options)
+
+
+def _hand_over(result: DataFrame, options: Namespace) -> None:
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -93,7 +107,8 @@ def _loader(spark: SparkSession, options: Namespace) -> Loader:
     locations, feed = _gathered(Locations, options), _gathered(Feed, options)
     target = mirror = None
     if options.view:
-        target = CatalogTable(spark, f"{locations.tables}/{feed.table}", options.view)
+        table = KeyedTable(spark, f"{locations.tables}/{feed.table}", [feed.key])
+        target = CatalogTable(table, options.view)
     elif options.url:
         in_database = partial(DatabaseTable, spark, options.url, options=options.options)
         target = in_database(feed.table, connections=options.connections)
@@ -130,9 +145,13 @@ def _add_pace_options(parser: ArgumentParser) -> None:
     parser.add_argument("--poll-every", help="such as '10 seconds'; default: stop when caught up")
 
 
+def _add_result_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--result", help="a new Parquet folder; without it, a few rows are shown")
+
+
 def _add_job_options(parser: ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parser.add_argument("--data-dir", required=True, help="the folder of the input tables")
-    parser.add_argument("--result", help="a new Parquet folder; without it, a few rows are shown")
+    _add_result_option(parser)
     for parameter in _job_parameters(job):
         if parameter.annotation is Pace:
             _add_pace_options(parser)

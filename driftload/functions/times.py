@@ -26,11 +26,6 @@ def moment(time: datetime) -> Column:
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def from_epoch_micros(micros: Column) -> Column:
-    """The timestamp that lies so many microseconds after the start of 1970."""
-    return F.timestamp_add("MICROSECOND", micros, moment(_EPOCH))
-
-
 def micros_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in microseconds."""
     return ((end - start).cast("decimal(24,6)") * 1_000_000).cast("bigint")

@@ -62,15 +62,13 @@ def match_fields(files: DataFrame, stored: DataFrame) -> DataFrame:
     claim = F.struct(F.col("name_score") == 1, "value_count", "field")
     established = plausible.groupBy("nearest_column").agg(F.max_by("field", claim).alias("main"))
     # There is at most one row for each stored column.
-    candidates = plausible.select("field", "nearest_column").join(
-        F.broadcast(established), "nearest_column"
-    )
+    candidates = plausible.join(F.broadcast(established), "nearest_column").select("field", "main")
     verdict = (
         F.when(F.col("field") == F.col("main"), "established")
         .when(F.col("overlap") <= _MOST_OVERLAP, "renamed")
         .otherwise("new")
     )
-    return nearest.join(_overlaps(values, candidates), "field", "left").select(
+    return nearest.join(_overlaps(values, stage(candidates)), "field", "left").select(
         "field",
         F.when(verdict != "new", F.col("nearest_column")).alias("column_name"),
         verdict.alias("verdict"),
@@ -143,12 +141,15 @@ def _name_likeness(one: Column, other: Column) -> Column:
 
 def _overlaps(values: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each candidate field, the share of its records that also hold its column's main field."""
+    # Each record is one bit, so 64 of them make one row.
+    holders = values.groupBy("field", "path", F.expr("record_no div 64 AS block")).agg(
+        F.expr("bit_or(shiftleft(1L, int(record_no % 64))) AS records")
+    )
+    main_holders = holders.toDF("main", "path", "block", "main_records")
+    shared = "sum(bit_count(records & nvl(main_records, 0))) / sum(bit_count(records))"
     return (
-        join_lookup(values.drop("text"), candidates, ["field"])
-        .groupBy("path", "record_no", "main")
-        .agg(F.collect_set("field").alias("fields"))
-        .withColumn("beside", F.expr("int(array_contains(fields, main))"))
-        .select("main", "beside", F.explode("fields").alias("field"))
+        join_lookup(holders, candidates, ["field"])
+        .join(main_holders, ["main", "path", "block"], "left")
         .groupBy("field", "main")
-        .agg(F.avg("beside").alias("overlap"))
+        .agg(F.expr(shared).alias("overlap"))
     )

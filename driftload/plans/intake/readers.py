@@ -35,9 +35,11 @@ def land_typed_records(files: DataFrame, table: Table) -> DataFrame:
 
     Later jobs then read columns instead of parsing text. Returns the main fields as read back.
     """
-    declared = as_declared(F.col("record"), StructType.fromDDL(DECLARED_RECORD))
-    typed = json_records(files).select("path", "record_no", once(declared).alias("typed"))
-    table.replace(typed.select("path", "record_no", "typed.*"))
+    fields = (
+        as_declared(F.col("record"), field.dataType, [field.name]).alias(field.name)
+        for field in StructType.fromDDL(DECLARED_RECORD)
+    )
+    table.replace(json_records(files).select("path", "record_no", *fields))
     return table.read().selectExpr(
         "path",
         "record_no",

@@ -1,32 +1,32 @@
 """A table that SQL users find by name in Spark's catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from driftload.sources.folders import Folder
 from driftload.sources.store import Table
 
 
-class CatalogTable(Table):
-    """A Parquet ``Table`` with a view ``name`` that follows it, columns and types included.
+class CatalogTable:
+    """A Parquet ``table`` with a view ``name`` that follows it, columns and types included.
 
-    The view is pointed at a write only when that is finished, so its readers never see half of one.
+    The view is pointed at a version only when that is finished, so it never shows half of one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str):
-        super().__init__(spark, Folder(spark, path).full_name())
+    def __init__(self, table: Table, name: str):
+        self._table = table
         self._name = name
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows and show them in the view."""
-        super().append(rows, label)
-        self._point_view()
+    def exists(self) -> bool:
+        """Whether the table has been written. A lost view is made again by the next write."""
+        return self._table.exists()
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Put ``rows`` in the table's place and show them in the view."""
-        super().replace(rows, label)
-        self._point_view()
+    def read(self) -> DataFrame:
+        """The rows as they stand."""
+        return self._table.read()
 
-    def _point_view(self) -> None:
-        folders = (folder.replace("`", "``") for folder in self.live_folders())
-        scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self._name} AS {scans}")
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the table's place and show them in the view."""
+        self._table.replace(rows)
+        (version,) = self._table.snapshot().folders
+        path = Folder(self._table.spark, version).full_name().replace("`", "``")
+        self._table.spark.sql(f"CREATE OR REPLACE VIEW {self._name} AS TABLE parquet.`{path}`")

@@ -12,7 +12,7 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def full_name(self) -> str:
-        """The absolute path with its scheme, as Spark's file sources report it."""
+        """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
     def names(self) -> list[str]:
@@ -25,10 +25,6 @@ class Folder:
         """Whether an entry exists at this path below the folder."""
         return self._files.exists(self._new_path(self._path, name))
 
-    def create(self) -> None:
-        """Make the folder and its parents, unless they exist."""
-        self._files.mkdirs(self._path)
-
     def remove(self) -> None:
         """Delete the folder. Callers use this only on folders that they have just made."""
         self._files.delete(self._path, True)

@@ -3,24 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftload.functions.expressions import quoted
 from driftload.operators.reconcile import reconcile
 from driftload.operators.sizes import estimated_bytes
 from driftload.operators.upsert import Unkeyed, latest_rows, upsert
-from driftload.sources.store import WRITE_COLUMN, Table
+from driftload.sources.store import Snapshot, Table
 
 # The table is rewritten once the rows put since its last rewrite weigh this share of it.
 _REWRITE_SHARE = 0.25
 # Until then, so many puts are gathered into one, so that readers have few folders to open.
 _MOST_PUTS = 30
+_PUT_NO = "_put_no"
 
 
 class KeyedTable(Table):
-    """``put`` only appends, and readers see each key's rows from the last write that had any.
+    """A ``Table`` with a second, small table of changes that is merged in on reading.
 
-    A key may have any number of rows. Columns and types may differ from write to write; readers see
-    them reconciled. ``unkeyed`` says what becomes of rows without a key, as in ``upsert``.
+    The changes lie in a hidden folder of the version that they apply to, so a new version starts
+    without any. A key may have any number of rows, and columns and types may differ from put to
+    put. ``unkeyed`` says what becomes of rows without a key, as in ``upsert``.
     """
 
     def __init__(
@@ -34,36 +37,42 @@ class KeyedTable(Table):
         super().__init__(spark, path, origin)
         self._key = list(key)
         self._unkeyed = unkeyed
+        self._changes: Table | None = None
 
     def read_if_exists(self, without: str | None = None) -> DataFrame | None:
-        """The current rows, leaving aside the write labelled ``without``."""
-        return self._merged(*self._parts(without))
+        """Each key's rows from the last put that had any, leaving aside the put ``without``."""
+        base = self.snapshot(without)
+        changed = self._changes_to(base).read_if_exists(without)
+        return base.rows if changed is None else self._merged(base.rows, changed)
 
     def put(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the rows of some keys, all at once or not at all. ``rows`` is evaluated once."""
-        base, changes = self._parts(without=label)
-        if base is None and changes is None:
+        base = self.snapshot(without=label)
+        if base.rows is None:
             self.replace(rows, label)
             return
-        if changes is not None:
-            if base is None or estimated_bytes(changes) > _REWRITE_SHARE * estimated_bytes(base):
-                self.replace(self._merged(base, changes))
-            else:
-                rows = self._fit_in(changes, rows)
-        self.append(rows, label)
+        changes = self._changes_to(base)
+        changed, puts = changes.snapshot(without=label)
+        if puts and estimated_bytes(changed) > _REWRITE_SHARE * estimated_bytes(base.rows):
+            self.replace(self._merged(base.rows, changed))
+            changes, puts = self._changes_to(self.snapshot()), []
 
-    def _fit_in(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        """The rows in the one schema of all changes, which are gathered first if that widens."""
-        newest = latest_rows(changes, self._key, [WRITE_COLUMN], self._unkeyed).drop(WRITE_COLUMN)
-        widened, rows = reconcile(newest, rows)
-        if set(widened.dtypes) != set(newest.dtypes) or len(list(self._live_writes())) > _MOST_PUTS:
-            self._supersede(widened, "gather", None)
-        return rows
+        rows = rows.withColumn(_PUT_NO, F.lit(changes.next_number()))
+        if puts:
+            # All changes share one schema, so the earlier ones are rewritten if these widen it.
+            widened, rows = reconcile(changed, rows)
+            if set(widened.dtypes) != set(changed.dtypes) or len(puts) >= _MOST_PUTS:
+                changes.replace(latest_rows(widened, self._key, [_PUT_NO], self._unkeyed))
+        changes.append(rows, label)
 
-    def _merged(self, base: DataFrame | None, changes: DataFrame | None) -> DataFrame | None:
-        if changes is None:
-            return base
-        merged = upsert(base, changes, self._key, [WRITE_COLUMN], self._unkeyed).drop(WRITE_COLUMN)
+    def _changes_to(self, base: Snapshot) -> Table:
+        path = f"{base.folders[-1] if base.folders else self.path}/_changes"
+        if self._changes is None or self._changes.path != path:
+            self._changes = Table(self.spark, path)
+        return self._changes
+
+    def _merged(self, base: DataFrame | None, changed: DataFrame) -> DataFrame:
+        merged = upsert(base, changed, self._key, [_PUT_NO], self._unkeyed).drop(_PUT_NO)
         if base is not None and len(merged.columns) == len(base.columns):
             return merged.select(*map(quoted, base.columns))
         return merged

@@ -14,12 +14,11 @@ from pyspark.sql.types import StructType
 
 from driftload.sources.folders import Folder
 
-# Spark reads the subfolders' names as a partition column of this name.
+# The subfolders are named like partitions of this column, so that Spark reads many in one scan.
 WRITE_COLUMN = "table_write"
 
-# A "gather" takes the place of the appends since the last replacement.
-_Action = Literal["replace", "append", "gather"]
-_WRITE_FOLDER = re.compile(rf"{WRITE_COLUMN}=(\d+)\.(replace|append|gather)(?:\.(.+))?")
+_Action = Literal["replace", "append"]
+_WRITE_FOLDER = re.compile(rf"{WRITE_COLUMN}=(\d+)\.(replace|append)(?:\.(.+))?")
 
 
 class Target(Protocol):
@@ -35,6 +34,13 @@ class Target(Protocol):
         """Put ``rows``, which may be computed from the table, in its place: whole or not at all."""
 
 
+class Snapshot(NamedTuple):
+    """A table at one moment: its rows, or None before its creation, and folders, newest first."""
+
+    rows: DataFrame | None
+    folders: list[str]
+
+
 class _Write(NamedTuple):
     folder: str
     number: int
@@ -58,8 +64,8 @@ class Table:
         origin: DataFrame | None = None,
         partition_by: Sequence[str] = (),
     ):
+        self.spark = spark
         self.path = path.rstrip("/")
-        self._spark = spark
         self._folder = Folder(spark, self.path)
         self._origin = origin
         self._partition_by = list(partition_by)
@@ -78,80 +84,72 @@ class Table:
 
     def read_if_exists(self, without: str | None = None) -> DataFrame | None:
         """The rows, leaving aside the write labelled ``without``; None if nothing is left."""
-        base, appended = self._parts(without)
-        if appended is None:
-            return base
-        appended = appended.drop(WRITE_COLUMN)
-        return appended if base is None else base.unionByName(appended)
+        return self.snapshot(without).rows
 
     def read_last_write(self) -> DataFrame:
         """The rows that the last finished write brought."""
-        return self._read([next(self._live_writes())]).drop(WRITE_COLUMN)
+        return self._read([next(self._live_writes())])
+
+    def snapshot(self, without: str | None = None) -> Snapshot:
+        """What the finished writes hold, leaving aside the one labelled ``without``."""
+        writes = list(self._live_writes(without))
+        rows = self._read(writes) if writes else self._origin
+        if writes and writes[-1].action == "append" and self._origin is not None:
+            rows = self._origin.unionByName(rows)
+        return Snapshot(rows, [f"{self.path}/{write.folder}" for write in writes])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows of the table's schema, creating the table if need be."""
         self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Put ``rows`` in the table's place. They may be computed from the table itself."""
-        self._supersede(rows, "replace", label)
+        """Put ``rows`` in the table's place. They may be computed from the table itself.
+
+        The replaced version stays for readers who are still at it. Older ones are removed if this
+        object wrote them.
+        """
+        in_use = {w.folder for w in (*self._live_writes(), *self._live_writes(without=label))}
+        outdated = self._made_here.keys() - in_use
+        self._write(rows, "replace", label)
+        for folder in outdated:
+            Folder(self.spark, f"{self.path}/{folder}").remove()
+            del self._made_here[folder]
 
-    def live_folders(self) -> list[str]:
-        """The Parquet folders that make up the table, newest first."""
-        return [f"{self.path}/{write.folder}" for write in self._live_writes()]
+    def next_number(self) -> int:
+        """The number that the next write will get."""
+        return max((write.number for write in self._writes()), default=0) + 1
 
     def superseded_folders(self) -> list[str]:
         """Old versions and unfinished writes, for a retention policy to act on."""
         live = set(self._live_writes())
         return [f"{self.path}/{write.folder}" for write in self._writes() if write not in live]
 
-    def _parts(self, without: str | None) -> tuple[DataFrame | None, DataFrame | None]:
-        """The last replacement, and the rows appended since with their ``table_write``."""
-        writes = list(self._live_writes(without))
-        base = self._origin
-        if writes and writes[-1].action == "replace":
-            base = self._read([writes.pop()]).drop(WRITE_COLUMN)
-        return base, self._read(writes) if writes else None
-
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
         return [_Write(m[0], int(m[1]), m[2], m[3]) for m in matches]
 
     def _live_writes(self, without: str | None = None) -> Iterator[_Write]:
         """The writes that make up the table, newest first."""
-        spent_labels, gathered = {without}, False
+        spent_labels = {without}
         for write in reversed(self._writes()):
-            repeated = write.label is not None and write.label in spent_labels
-            if repeated or (gathered and write.action != "replace"):
+            if write.label is not None and write.label in spent_labels:
                 continue
             if write.folder in self._made_here or self._folder.holds(f"{write.folder}/_SUCCESS"):
                 yield write
                 if write.action == "replace":
                     return
                 spent_labels.add(write.label)
-                gathered = write.action == "gather"
 
     def _read(self, writes: list[_Write]) -> DataFrame:
-        reader = self._spark.read.option("basePath", self.path)
+        reader = self.spark.read.option("basePath", self.path)
         if known_schema := self._made_here.get(writes[0].folder):
             reader = reader.schema(known_schema)
-        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        return reader.parquet(*(f"{self.path}/{w.folder}" for w in writes)).drop(WRITE_COLUMN)
 
     def _write(self, rows: DataFrame, action: _Action, label: str | None) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"{WRITE_COLUMN}={number:010d}.{action}" + (f".{label}" if label else "")
+        folder = f"{WRITE_COLUMN}={self.next_number():010d}.{action}"
+        if label is not None:
+            folder += f".{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
         self._made_here[folder] = rows.schema
-
-    def _supersede(self, rows: DataFrame, action: _Action, label: str | None) -> None:
-        """Write, and remove what this object wrote before the version that is being superseded.
-
-        That version stays for readers who are still at it.
-        """
-        in_use = {w.folder for w in (*self._live_writes(), *self._live_writes(without=label))}
-        outdated = self._made_here.keys() - in_use
-        self._write(rows, action, label)
-        for folder in outdated:
-            Folder(self._spark, f"{self.path}/{folder}").remove()
-            del self._made_here[folder]

@@ -10,9 +10,10 @@ from driftload.sources.folders import Folder
 from driftload.sources.keyed_table import KeyedTable
 from driftload.sources.scratch import new_folder
 from driftload.sources.store import Table
+from driftload.staff import FIXED_SCHEMAS
 
 # By default a file stream ignores files that are a week older than its newest.
-ANY_AGE = "36500d"
+_ANY_AGE = "36500d"
 # With less than this for each core, a table has too few row groups to keep them all busy.
 _SPLIT_BYTES = 16 * 2**20
 
@@ -31,14 +32,15 @@ class Warehouse:
         self._inputs: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        """An input table."""
+        """An input table, with the schema that its files have unless that is fixed."""
         if name not in self._inputs:
-            self._inputs[name] = self._spark.read.parquet(f"{self._data_dir}/{name}.parquet")
+            path = f"{self._data_dir}/{name}.parquet"
+            self._inputs[name] = self._spark.read.load(path, "parquet", FIXED_SCHEMAS.get(name))
         return self._inputs[name]
 
     def stream(self, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream of its files, oldest first, however old they are."""
-        reader = self._spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+        reader = self._spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream accepts a single file only if it is named by a pattern.
@@ -77,7 +79,7 @@ class Warehouse:
         return Table(self._spark, self.output_path(name))
 
     def keyed_output(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """An output table that has one row for each key."""
+        """An output table whose rows are replaced by key."""
         return KeyedTable(self._spark, self.output_path(name), key, unkeyed="drop")
 
     def working_copy(self, name: str) -> Table:

@@ -58,6 +58,15 @@ END_STATES = ("success", "retry", "failed")
 
 LANDING_FILES = "path string, modified_at timestamp_ntz, content string"
 
+# The load's own bookkeeping. Unlike the tables of people, these never drift.
+FIXED_SCHEMAS = {
+    "landing_files": LANDING_FILES,
+    "archived_files": "path string, size_bytes bigint, modified_at timestamp_ntz",
+    "schema_history": """
+        id bigint, schema string, version string, file_name string, load_timestamp timestamp_ntz""",
+    "task_events": TASK_EVENTS,
+}
+
 
 def pay_line_count() -> Column:
     """The number of flat rows that a record gives. Only one field of the lines is read for it."""

@@ -47,7 +47,7 @@ def stream_failure_bursts(
             incidents.put(_updated(known, reports.read(), new, quiet_time), label)
 
     run_stream(failures, write_batch, warehouse.output_path("incidents_progress"), pace)
-    return read_or_empty(incidents, spark, _INCIDENT)
+    return read_or_empty(incidents, _INCIDENT)
 
 
 def bursts(reports: DataFrame, quiet_time: timedelta) -> DataFrame:

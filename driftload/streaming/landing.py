@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.times import current_second, from_epoch_micros
+from driftload.functions.times import current_second
 from driftload.ingest.loader import Loader
+from driftload.operators.documents import FILE_ORDER
 from driftload.operators.schemas import FileSchemas
-from driftload.sources.folders import Folder
 from driftload.sources.scratch import Workspace
-from driftload.sources.warehouse import ANY_AGE, Warehouse
+from driftload.sources.warehouse import Warehouse
 from driftload.staff import FILE_SUFFIX, LANDING_FILES
 from driftload.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
 
@@ -24,38 +24,19 @@ def watch_landing(
 ) -> None:
     """Load files as they land. ``clock`` gives the run time of each load.
 
-    A stream has one schema and the files have many, so the stream carries only their arrivals, and
-    each batch opens and loads the files that had landed by its newest. That takes in what Spark's
-    file stream passes over or would put out of order: empty files, names that it has seen before,
-    and files of the same moment that fell into the next batch.
+    A stream has one schema and the files have many, so the stream carries only their names, and
+    each batch opens its files and infers their schemas. A batch that is repeated after a stop finds
+    just the files that are still waiting, and the loader makes each of them count once.
     """
-    spark, landing = loader.spark, Folder(loader.spark, loader.locations.landing)
-    landing.create()
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("pathGlobFilter", f"*{loader.feed.suffix}")
-        .options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
-        # A batch may name files that an earlier batch, or its own first attempt, has archived.
-        .option("ignoreMissingFiles", True)
-    )
-    if pace.files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    skipped = F.lit(list(loader.locations.skipped_folders(spark))).cast("array<string>")
-    steps = F.split(F.substr("path", F.lit(len(landing.full_name()) + 2)), "/")
-    # The stream cuts times off at the millisecond, so a file had landed by the end of that.
-    landed_by = from_epoch_micros(F.unix_micros("modificationTime") + 999)
-    arrivals = reader.load(landing.full_name()).where(~F.arrays_overlap(steps, skipped))
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        if newest := batch.agg(F.max("landed_by")).first()[0]:
-            loader.load_backlog(clock(), until=newest, rewrite=False)
+    def write_batch(waiting: DataFrame, label: str) -> None:
+        if pace.files_per_batch is not None:
+            waiting = waiting.orderBy(*FILE_ORDER).limit(pace.files_per_batch)
+        loader.load_listed(waiting, clock())
 
-    loader.finish_moves()
+    files = loader.locations.pending_stream(loader.spark, loader.feed)
     progress = f"{loader.locations.tables}/landing_progress"
-    run_stream(arrivals.select(landed_by.alias("landed_by")), write_batch, progress, pace)
-    if not loader.locations.pending(spark, loader.feed).isEmpty():
-        loader.load_backlog(clock(), rewrite=False)
+    run_stream(files, write_batch, progress, pace, until_drained=True)
 
 
 def stream_schema_catalog(
@@ -82,7 +63,7 @@ def stream_schema_catalog(
 
     staff_files = warehouse.dealt_out(files.where(F.col("path").endswith(FILE_SUFFIX)))
     run_stream(staff_files, write_batch, warehouse.output_path("schema_catalog_progress"), pace)
-    return read_or_empty(catalog, spark, _CATALOG).drop("fields")
+    return read_or_empty(catalog, _CATALOG).drop("fields")
 
 
 def _summed(entries: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def stream_drop_repeated_records(
     )
     table = warehouse.output("distinct_records")
     run_stream(distinct, table.append, warehouse.output_path("distinct_records_progress"), pace)
-    return read_or_empty(table, spark, EMPLOYEE_RECORDS).selectExpr(
+    return read_or_empty(table, EMPLOYEE_RECORDS).selectExpr(
         "record_id",
         "file_name",
         "id",
@@ -89,4 +89,4 @@ def stream_pay_changes(
             last_pay.put(newest, label)
 
     run_stream(pays, write_batch, warehouse.output_path("pay_changes_progress"), pace)
-    return read_or_empty(notices, spark, _PAY_NOTICE)
+    return read_or_empty(notices, _PAY_NOTICE)

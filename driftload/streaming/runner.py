@@ -3,14 +3,19 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from driftload.session import configured
 from driftload.sources.store import Table
 
 # State without a watermark grows with the keys, so it belongs on disk and not in the heap.
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -36,36 +41,37 @@ def run_stream(
     checkpoint: str,
     pace: Pace = CATCH_UP,
     output_mode: str = "append",
+    until_drained: bool = False,
 ) -> None:
-    """Call ``write_batch`` with each batch and its label, which is the same if it is repeated."""
+    """Call ``write_batch`` with each batch and its label, which is the same if it is repeated.
+
+    A stream has caught up when it has taken what was there at its start, or, ``until_drained``,
+    when its source has nothing left.
+    """
     spark = stream.sparkSession
-    trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Spark would otherwise look up every file of a batch in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-        # Landed files are small, and by default a task takes no more than 32 of them.
-        "spark.sql.files.openCostInBytes": "128k",
-    }
-    left_open = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with configured(spark, left_open):
-        query = (
-            stream.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda batch, number: write_batch(batch, f"batch-{number}"))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
-        try:
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(lambda batch, number: write_batch(batch, f"batch-{number}"))
+        .option("checkpointLocation", checkpoint)
+    )
+    if pace.poll_every:
+        writer = writer.trigger(processingTime=pace.poll_every)
+    elif not until_drained:
+        writer = writer.trigger(availableNow=True)
+    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    # A query keeps the settings with which it started.
+    with configured(spark, unset):
+        query = writer.start()
+    try:
+        if until_drained and not pace.poll_every:
+            query.processAllAvailable()
+        else:
             query.awaitTermination()
-        finally:
-            query.stop()
+    finally:
+        query.stop()
 
 
-def read_or_empty(table: Table, spark: SparkSession, schema: StructType | str) -> DataFrame:
+def read_or_empty(table: Table, schema: StructType | str) -> DataFrame:
     """A stream's table, which does not exist until the stream has had its first batch."""
     rows = table.read_if_exists()
-    return spark.createDataFrame([], schema) if rows is None else rows
+    return table.spark.createDataFrame([], schema) if rows is None else rows

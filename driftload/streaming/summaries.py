@@ -97,4 +97,4 @@ def _keep_current(
 ) -> DataFrame:
     table = warehouse.keyed_output(name, key)
     run_stream(aggregate, table.put, warehouse.output_path(f"{name}_progress"), pace, "update")
-    return read_or_empty(table, aggregate.sparkSession, aggregate.schema)
+    return read_or_empty(table, aggregate.schema)

@@ -39,6 +39,13 @@ def test_one_load_and_then_a_watch_feed_a_view(spark, site):
     assert not contents(site.landing)
 
 
+def test_a_table_with_small_loads_is_shown_merged(spark, site, capsys):
+    main(["watch", *where(site), "--files-per-batch", "1"])
+    main(["show", f"{site.tables}/employees"])
+    shown = capsys.readouterr().out
+    assert "second" in shown and "first" not in shown
+
+
 def test_table_and_history_are_kept_in_a_database(spark, site, tmp_path):
     url, options = in_process_url(spark), tmp_path / "jdbc.json"
     options.write_text(json.dumps({"batchsize": "10"}))

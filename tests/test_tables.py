@@ -35,7 +35,7 @@ def target(request, spark, tmp_path):
         case "keyed":
             return KeyedTable(spark, f"{tmp_path}/t", ["n"])
         case "catalog":
-            return CatalogTable(spark, f"{tmp_path}/t", "any_target")
+            return CatalogTable(Table(spark, f"{tmp_path}/t"), "any_target")
         case "database":
             return DatabaseTable(spark, in_process_url(spark), "t", connections=3)
 
@@ -68,7 +68,7 @@ def test_an_unfinished_write_is_not_seen(spark, tmp_path):
     writer = Table(spark, str(tmp_path))
     for value in (1, 2):
         writer.replace(numbers(spark, value))
-    (unfinished,) = writer.live_folders()
+    (unfinished,) = writer.snapshot().folders
     Path(unfinished, "_SUCCESS").unlink()
     reader = Table(spark, str(tmp_path))
     assert_same_rows(reader.read(), [(1,)])
@@ -119,10 +119,22 @@ def test_small_puts_do_not_rewrite_a_keyed_table(spark, tmp_path):
     assert table.read().count() == 50_002
 
 
+@pytest.mark.parametrize("rewrite_share", [0.25, 100])
+def test_puts_count_once_across_rewrites_and_repeats(spark, tmp_path, monkeypatch, rewrite_share):
+    monkeypatch.setattr("driftload.sources.keyed_table._REWRITE_SHARE", rewrite_share)
+    monkeypatch.setattr("driftload.sources.keyed_table._MOST_PUTS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.put(frame(spark, "id int, puts int", [(0, 0), (1, 0), (2, 0)]))
+    for batch in (0, 1, 1, 2, 2, 3, 4):
+        label = f"batch-{batch}"
+        before = table.read_if_exists(without=label).where(F.col("id") == batch % 2)
+        table.put(before.withColumn("puts", F.col("puts") + 1), label)
+    assert_same_rows(table.read(), [(0, 3), (1, 2), (2, 0)])
+
+
 def test_the_view_of_a_catalog_table_follows_its_schema(spark, tmp_path):
-    table = CatalogTable(spark, f"{tmp_path}/a b", "followed")
-    table.replace(numbers(spark, 1))
-    table.append(numbers(spark, 2))
+    table = CatalogTable(Table(spark, f"{tmp_path}/a b"), "followed")
+    table.replace(numbers(spark, 1, 2))
     assert_same_rows(spark.table("followed"), [(1,), (2,)])
     table.replace(table.read().selectExpr("string(n) AS n", "true AS more"))
     assert_same_rows(spark.table("followed"), [("1", True), ("2", True)])
