@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
@@ -20,6 +21,7 @@ from driftload.session import get_session
 from driftload.sources.catalog import CatalogTable
 from driftload.sources.database import DatabaseTable
 from driftload.sources.keyed_table import KeyedTable
+from driftload.sources.scratch import workspace
 from driftload.streaming.landing import watch_landing
 from driftload.streaming.runner import Pace
 
@@ -38,7 +40,11 @@ _ARGUMENTS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = build_parser().parse_args(arguments)
-    options.command(get_session(), options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = get_session()
+    with workspace(spark):
+        options.command(spark, options)
 
 
 def build_parser() -> ArgumentParser:
@@ -77,7 +83,8 @@ def build_parser() -> ArgumentParser:
 def _load(spark: SparkSession, options: Namespace) -> None:
     loader = _loader(spark, options)
     load = loader.load_next if options.next else loader.load_backlog
-    print(f"Files loaded or quarantined: {load(options.run_time or current_second())}")
+    if not load(options.run_time or current_second()):
+        print("No files are waiting.")
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:

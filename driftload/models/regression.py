@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.expressions import names_where
-from driftload.sources.scratch import Workspace
+from driftload.sources.scratch import stage, workspace
 
 # The most frequent words get a weight. With so few, Spark solves the regression in a single pass.
 _VOCABULARY = 2_000
@@ -41,8 +41,8 @@ def train(examples: DataFrame, path: str) -> None:
     The model adds the column ``estimate``, which never leaves the range of the labels.
     """
     numbers = [name for name in examples.columns if name.startswith(_NUMBER_PREFIX)]
-    with Workspace(examples.sparkSession) as workspace:
-        examples = workspace.stage(examples.select("label", "words", *numbers))
+    with workspace(examples.sparkSession):
+        examples = stage(examples.select("label", "words", *numbers))
         least, greatest = examples.agg(F.min("label"), F.max("label")).first()
         if least is None:
             raise ValueError("There are no examples to learn from.")

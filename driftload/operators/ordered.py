@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from driftload.sources.scratch import Workspace, stage
+from driftload.sources.scratch import stage
 
 # So few rows are not worth cutting.
 _ONE_SLICE = 10_000
@@ -117,7 +117,6 @@ def in_order(
     rows: DataFrame,
     by: Sequence[str],
     within: Sequence[str] = (),
-    workspace: Workspace | None = None,
     row_count: int | None = None,
 ) -> Ordered:
     """Order rows ``by`` some columns, ``within`` groups or all together.
@@ -132,7 +131,7 @@ def in_order(
         return Ordered(whole, list(by), whole.select("_slice", "_group").limit(0))
 
     cut = rows.repartitionByRange(*within, *by)
-    sliced = stage(cut.withColumns({"_slice": F.spark_partition_id(), "_group": group}), workspace)
+    sliced = stage(cut.withColumns({"_slice": F.spark_partition_id(), "_group": group}))
     if not within:
         return Ordered(sliced, list(by), None)
     ends = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))

@@ -24,12 +24,10 @@ from driftload.operators.shapes import (
 )
 from driftload.operators.skew import join_lookup
 from driftload.session import configured
-from driftload.sources.scratch import Workspace, stage
+from driftload.sources.scratch import stage
 
 
-def inspect_files(
-    files: DataFrame, keep_content: Column | bool = False, workspace: Workspace | None = None
-) -> DataFrame:
+def inspect_files(files: DataFrame, keep_content: Column | bool = False) -> DataFrame:
     """Add ``verdict``, ``record_count`` and, if a file has records, ``shape`` and ``shape_id``.
 
     The id is a hash that stands in for the long text of the shape in joins and sorts. The result
@@ -44,7 +42,7 @@ def inspect_files(
         .drop("document")
     )
     with configured(files.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        return stage(inspected, workspace)
+        return stage(inspected)
 
 
 class FileSchemas:
@@ -56,7 +54,7 @@ class FileSchemas:
             ``first`` and ``last`` file as (``modified_at``, ``path``).
     """
 
-    def __init__(self, inspected: DataFrame, workspace: Workspace | None = None):
+    def __init__(self, inspected: DataFrame):
         with_records = inspected.where("shape_id IS NOT NULL")
         self.files = with_records.select(*FILE_ORDER, "shape_id")
         distinct = with_records.groupBy("shape_id", "shape").agg(
@@ -64,12 +62,12 @@ class FileSchemas:
             F.min(F.struct(*FILE_ORDER)).alias("first"),
             F.max(F.struct(*FILE_ORDER)).alias("last"),
         )
-        self.shapes = stage(describe(distinct).drop("shape"), workspace)
+        self.shapes = stage(describe(distinct).drop("shape"))
 
     @classmethod
-    def infer(cls, files: DataFrame, workspace: Workspace | None = None) -> Self:
+    def infer(cls, files: DataFrame) -> Self:
         """The schemas of files given as ``path``, ``modified_at`` and ``content``."""
-        return cls(inspect_files(files, workspace=workspace), workspace)
+        return cls(inspect_files(files))
 
     def per_file(self, findings: DataFrame) -> DataFrame:
         """The files, each with the rows of ``findings`` that have its ``shape_id``."""

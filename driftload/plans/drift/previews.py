@@ -11,7 +11,7 @@ from driftload.ingest.fields import fields_of
 from driftload.operators.schemas import FileSchemas, inspect_files
 from driftload.operators.shapes import may_hide_fields
 from driftload.operators.skew import join_lookup
-from driftload.sources.scratch import Workspace, stage
+from driftload.sources.scratch import stage, workspace
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import FILE_SUFFIX, LINEAGE_COLUMNS
 
@@ -30,9 +30,9 @@ def preview_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse.read("employees")
-    with Workspace(spark) as workspace:
-        inspected = inspect_files(warehouse.landed_files(FILE_SUFFIX), may_hide_fields(), workspace)
-        fields, _ = fields_of(inspected, FileSchemas(inspected, workspace))
+    with workspace(spark):
+        inspected = inspect_files(warehouse.landed_files(FILE_SUFFIX), may_hide_fields())
+        fields, _ = fields_of(inspected, FileSchemas(inspected))
 
     stored_types = {name.lower(): type_name for name, type_name in stored.dtypes}
     changes = []

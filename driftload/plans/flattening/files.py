@@ -12,7 +12,7 @@ from driftload.operators.documents import json_records
 from driftload.operators.json_walk import POINTER, json_values
 from driftload.operators.schemas import inspect_files
 from driftload.plans.calendar import RUN_TIME
-from driftload.sources.scratch import Workspace
+from driftload.sources.scratch import workspace
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import FILE_SUFFIX
 
@@ -43,8 +43,8 @@ def rebuild_full_table(
     replaced since. No file is moved, so this is the way back after losing the table.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    with Workspace(spark) as workspace:
+    with workspace(spark):
         files = warehouse.landed_files(FILE_SUFFIX)
-        inspected = inspect_files(files, keep_content=True, workspace=workspace)
-        batch = FileBatch(inspected, STAFF, run_time, workspace)
+        inspected = inspect_files(files, keep_content=True)
+        batch = FileBatch(inspected, STAFF, run_time)
         return warehouse.publish("employees", batch.merged_into(None))

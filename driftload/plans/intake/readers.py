@@ -24,7 +24,7 @@ from driftload.operators.documents import json_lines, json_records
 from driftload.operators.json_walk import FIELD, json_values
 from driftload.operators.shapes import common_type
 from driftload.operators.skew import join_lookup
-from driftload.sources.scratch import stage
+from driftload.sources.scratch import stage, workspace
 from driftload.sources.store import Table
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import DECLARED_RECORD, FILE_SUFFIX, LINES_SUFFIX
@@ -64,24 +64,22 @@ def read_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     record = F.col("record")
-    lines = stage(
-        json_lines(warehouse.landed_files(LINES_SUFFIX)).select(
-            "path",
-            "line_no",
-            F.when(record.isNull(), "bad").otherwise("ok").alias("status"),
-            typed_member(record, ["id"], "string").alias("id"),
-            typed_member(record, ["name"], "string").alias("name"),
-            array_length(record, ["salaryValues"]).alias("salary_lines"),
-            "line",
-        )
-    )
-    good = lines.where("status = 'ok'").withColumnRenamed("line", "record")
-    bad = lines.where("status = 'bad'").selectExpr("path", "line_no", "status", "line AS bad_text")
-    return (
-        warehouse.publish("line_records", good)
-        .drop("record")
-        .unionByName(warehouse.publish("quarantined_lines", bad), allowMissingColumns=True)
+    lines = json_lines(warehouse.landed_files(LINES_SUFFIX)).select(
+        "path",
+        "line_no",
+        F.when(record.isNull(), "bad").otherwise("ok").alias("status"),
+        typed_member(record, ["id"], "string").alias("id"),
+        typed_member(record, ["name"], "string").alias("name"),
+        array_length(record, ["salaryValues"]).alias("salary_lines"),
+        "line",
     )
+    with workspace(spark):
+        lines = stage(lines)
+        good = lines.where("status = 'ok'").withColumnRenamed("line", "record")
+        bad = lines.selectExpr("path", "line_no", "status", "line AS bad_text")
+        good = warehouse.publish("line_records", good)
+        bad = warehouse.publish("quarantined_lines", bad.where("status = 'bad'"))
+    return good.drop("record").unionByName(bad, allowMissingColumns=True)
 
 
 def rescue_undeclared_values(

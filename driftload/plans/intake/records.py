@@ -7,7 +7,7 @@ from driftload.functions.expressions import names_where, once
 from driftload.functions.paths import file_date
 from driftload.operators.ordered import in_order, max_before
 from driftload.operators.skew import join_lookup
-from driftload.sources.scratch import stage
+from driftload.sources.scratch import stage, workspace
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import DELIVERY, has_pay_lines
 
@@ -41,9 +41,10 @@ def validate_records(
     rejected record and rule.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    judged = with_broken_rules(warehouse.read("employee_records"))
-    warehouse.output("accepted_records").replace(judged.where("size(rules) = 0").drop("rules"))
-    rejected = warehouse.publish("rejected_records", judged.where("size(rules) > 0"))
+    with workspace(spark):
+        judged = with_broken_rules(warehouse.read("employee_records"))
+        warehouse.output("accepted_records").replace(judged.where("size(rules) = 0").drop("rules"))
+        rejected = warehouse.publish("rejected_records", judged.where("size(rules) > 0"))
     return rejected.select("record_id", F.explode("rules").alias("rule"), "file_name", "id")
 
 

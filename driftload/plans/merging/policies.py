@@ -14,6 +14,7 @@ from driftload.operators.reconcile import union_widened
 from driftload.operators.upsert import Winners, patch, upsert
 from driftload.plans.calendar import RUN_TIME
 from driftload.plans.merging.persist import apply_deliveries
+from driftload.sources.scratch import workspace
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import DELIVERY, KEY, RECORD_ORDER, as_stored, has_pay_lines
 
@@ -93,7 +94,8 @@ def upsert_patch_fields(
     warehouse = Warehouse(spark, data_dir, output_dir)
     table = warehouse.working_copy("employees")
     updates = warehouse.read("employee_records").select(*KEY, *_PATCHED_FIELDS, *RECORD_ORDER)
-    table.replace(patch(table.read(), updates, KEY, RECORD_ORDER))
+    with workspace(spark):
+        table.replace(patch(table.read(), updates, KEY, RECORD_ORDER))
     return table.read().select(*updates.drop(*RECORD_ORDER).columns, "type", "currency", "value")
 
 

@@ -13,7 +13,7 @@ from driftload.plans.calendar import QUARTER_CLOSE, RETENTION_HORIZON, RUN_TIME
 from driftload.plans.merging.persist import apply_deliveries
 from driftload.plans.merging.policies import MAIN_COLUMNS
 from driftload.sources.delivery_store import DeliveryStore
-from driftload.sources.scratch import stage
+from driftload.sources.scratch import stage, workspace
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import DELIVERY, KEY, has_pay_lines, pay_line, pay_line_count
 
@@ -129,16 +129,22 @@ def employee_version_history(
     arrive at the same moment, the last one read counts.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    with workspace(spark):
+        versions = person_versions(warehouse.read("employee_records"))
+        return warehouse.publish("employee_versions", versions)
+
+
+def person_versions(records: DataFrame) -> DataFrame:
+    """Each id's numbered versions, each valid from its first record to the next version's."""
     facts = F.struct(
         "name", "attributes.position", "isdeleted", pay_line("Base")["value"].alias("base_pay")
     )
     sightings = (
-        warehouse.read("employee_records")
-        .where("id IS NOT NULL")
+        records.where("id IS NOT NULL")
         .groupBy("id", "arrived_at")
         .agg(F.max_by(facts, F.struct("file_name", "record_id")).alias("facts"))
     )
-    versions = (
+    return (
         in_order(sightings, ["arrived_at"], within=["id"])
         .add(previous=last_before("facts"))
         .where(F.expr("NOT facts <=> previous"))
@@ -147,7 +153,6 @@ def employee_version_history(
             "id", "earlier + 1 AS version_no", "facts.*", "arrived_at AS valid_from", "valid_to"
         )
     )
-    return warehouse.publish("employee_versions", versions)
 
 
 def _filled_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> DeliveryStore:

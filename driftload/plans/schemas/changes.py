@@ -10,11 +10,12 @@ from driftload.functions.schema_forms import field_name, leaves_of_text
 from driftload.operators.documents import FILE_ORDER
 from driftload.operators.history import last_entry, new_history_rows
 from driftload.operators.ordered import Ordered, in_order, last_before, sum_before
+from driftload.operators.schemas import FileSchemas
 from driftload.operators.shapes import leaf_changes
 from driftload.operators.skew import join_lookup
 from driftload.plans.calendar import RUN_TIME
 from driftload.plans.schemas.inference import landed_schemas
-from driftload.sources.scratch import stage
+from driftload.sources.scratch import stage, workspace
 from driftload.sources.warehouse import Warehouse
 
 
@@ -27,7 +28,9 @@ def record_schema_versions(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     history = warehouse.working_copy("schema_history")
-    history.append(new_history_rows(history.read_if_exists(), landed_schemas(warehouse), run_time))
+    with workspace(spark):
+        schemas = landed_schemas(warehouse)
+        history.append(new_history_rows(history.read_if_exists(), schemas, run_time))
     return history.read()
 
 
@@ -40,9 +43,15 @@ def schema_history_per_folder(
     changes. It is stored as ``folder_schema_history``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    with workspace(spark):
+        return warehouse.publish("folder_schema_history", schema_runs(landed_schemas(warehouse)))
+
+
+def schema_runs(schemas: FileSchemas) -> DataFrame:
+    """Each folder's numbered runs of one fingerprint, with their first file and their length."""
     starts_run = F.expr("int(NOT fingerprint <=> previous)")
-    runs = (
-        _by_folder(landed_schemas(warehouse).with_descriptions("fingerprint"))
+    return (
+        _by_folder(schemas.with_descriptions("fingerprint"))
         .add(previous=last_before("fingerprint"))
         .add(runs_before=sum_before(starts_run))
         .rows.withColumn("version_no", F.col("runs_before") + starts_run)
@@ -52,7 +61,6 @@ def schema_history_per_folder(
             F.count("*").alias("file_count"),
         )
     )
-    return warehouse.publish("folder_schema_history", runs)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -5,12 +5,16 @@ Intermediate results are written there as Parquet, so a job survives the loss of
 
 import tempfile
 import uuid
-from typing import Self
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload.sources.folders import Folder
 
+_current_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -29,32 +33,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-class Workspace:
-    """A folder of staged results. Used in a ``with`` block, it is removed at the end."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._path = new_folder(spark, "staged")
-        self._count = 0
-
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` into the folder and return them as read back."""
-        self._count += 1
-        path = f"{self._path}/{self._count}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        Folder(self._spark, self._path).remove()
-
-
-def stage(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back, for results that are used repeatedly.
 
     Unlike a checkpoint, the copy can be read column by column and tells the optimizer its size.
-    Without a ``workspace`` it stays until the shared location is cleaned, as a checkpoint does.
+    Outside a ``workspace`` it stays until the shared location is cleaned, as a checkpoint does.
     """
-    return (workspace or Workspace(rows.sparkSession)).stage(rows)
+    spark = rows.sparkSession
+    path = f"{_current_workspace.get() or shared_root(spark)}/staged-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """What is staged within the block goes to a new folder, which is removed at the block's end."""
+    folder = new_folder(spark, "workspace")
+    token = _current_workspace.set(folder)
+    try:
+        yield
+    finally:
+        _current_workspace.reset(token)
+        Folder(spark, folder).remove()

@@ -10,7 +10,7 @@ from driftload.functions.times import current_second
 from driftload.ingest.loader import Loader
 from driftload.operators.documents import FILE_ORDER
 from driftload.operators.schemas import FileSchemas
-from driftload.sources.scratch import Workspace
+from driftload.sources.scratch import workspace
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import FILE_SUFFIX, LANDING_FILES
 from driftload.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
@@ -48,8 +48,8 @@ def stream_schema_catalog(
     files = warehouse.stream("landing_files", LANDING_FILES, pace.files_per_batch)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with Workspace(spark) as workspace:
-            entries = FileSchemas.infer(batch, workspace).shapes.selectExpr(
+        with workspace(spark):
+            entries = FileSchemas.infer(batch).shapes.selectExpr(
                 "fingerprint",
                 "bigint(size(leaves)) AS field_count",
                 "file_count",

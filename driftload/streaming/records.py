@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.expressions import once
 from driftload.operators.ordered import in_order, last_before
-from driftload.sources.scratch import Workspace
+from driftload.sources.scratch import workspace
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import EMPLOYEE_RECORDS, pay_line
 from driftload.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
@@ -70,8 +70,8 @@ def stream_pay_changes(
         if known is not None:
             # Known pay has no record_id, and so comes first.
             timeline = batch.unionByName(known.join(batch.select("id").distinct(), "id"), True)
-        with Workspace(spark) as workspace:
-            ordered = in_order(timeline, ["record_id"], ["id"], workspace)
+        with workspace(spark):
+            ordered = in_order(timeline, ["record_id"], ["id"])
             changes = ordered.add(old=last_before("pay")).rows.where("old != pay")
             notices.append(
                 changes.selectExpr(

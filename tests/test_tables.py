@@ -12,7 +12,7 @@ from driftload.sources.catalog import CatalogTable
 from driftload.sources.database import DatabaseTable, in_process_url
 from driftload.sources.delivery_store import DeliveryStore
 from driftload.sources.keyed_table import KeyedTable
-from driftload.sources.scratch import Workspace
+from driftload.sources.scratch import stage, workspace
 from driftload.sources.store import Table
 from tests.support.landing import contents
 from tests.support.tables import JOB_SQL, assert_same_rows, frame, run_sql
@@ -93,8 +93,8 @@ def test_versions_written_by_an_earlier_run_are_never_removed(spark, tmp_path):
 
 
 def test_a_workspace_is_removed_at_its_end(spark):
-    with Workspace(spark) as workspace:
-        (file,) = workspace.stage(numbers(spark, 1)).inputFiles()
+    with workspace(spark):
+        (file,) = stage(numbers(spark, 1)).inputFiles()
         folder = Path(file.removeprefix("file://")).parent
         assert folder.exists()
     assert not folder.exists()
