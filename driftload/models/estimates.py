@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.expressions import finite, once
+from driftload.functions.expressions import finite
 from driftload.functions.times import moment
 from driftload.models.regression import train_and_score, with_inputs
 from driftload.plans.calendar import TRAINING_CUTOFF
@@ -27,7 +27,7 @@ def learn_base_pay(
     warehouse = Warehouse(spark, data_dir, output_dir)
     paid = (
         warehouse.read("employee_records")
-        .withColumn("base", once(pay_line("Base")))
+        .withColumn("base", pay_line("Base"))
         .where("base.value > 0")
         .withColumn("label", F.log("base.value"))
     )

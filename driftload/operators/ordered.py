@@ -72,7 +72,8 @@ class Ordered:
 
     _sliced: DataFrame
     _by: list[str]
-    _groups_at_cuts: DataFrame | None
+    _is_cut: bool
+    _groups_at_cuts: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -85,8 +86,12 @@ class Ordered:
 
     def add(self, **folds: Fold) -> Self:
         """Add one column for each fold."""
-        # At most two groups of each slice touch a cut, which bounds the size of the broadcast.
-        carried = F.broadcast(self._from_other_slices(folds))
+        if self._is_cut:
+            # At most two groups of each slice touch a cut, which bounds the size of the broadcast.
+            carried = F.broadcast(self._from_other_slices(folds))
+            rows = self._sliced.join(carried, ["_slice", "_group"], "left")
+        else:
+            rows = self._sliced.withColumns({f"_carried_{name}": F.lit(None) for name in folds})
         results = {
             name: fold.combine(
                 fold.over_rows(fold.value).over(_frame(["_slice", "_group"], self._by, fold)),
@@ -94,8 +99,8 @@ class Ordered:
             )
             for name, fold in folds.items()
         }
-        joined = self._sliced.join(carried, ["_slice", "_group"], "left").withColumns(results)
-        return replace(self, _sliced=joined.select(*self._sliced.columns, *folds))
+        rows = rows.withColumns(results).select(*self._sliced.columns, *folds)
+        return replace(self, _sliced=rows)
 
     def _from_other_slices(self, folds: dict[str, Fold]) -> DataFrame:
         straddling = self._sliced
@@ -127,15 +132,15 @@ def in_order(
     """
     group = F.struct(*within) if within else F.lit(0)
     if row_count is not None and row_count <= _ONE_SLICE:
-        whole = rows.withColumns({"_slice": F.lit(0), "_group": group})
-        return Ordered(whole, list(by), whole.select("_slice", "_group").limit(0))
+        return Ordered(rows.withColumns({"_slice": F.lit(0), "_group": group}), list(by), False)
 
     cut = rows.repartitionByRange(*within, *by)
     sliced = stage(cut.withColumns({"_slice": F.spark_partition_id(), "_group": group}))
-    if not within:
-        return Ordered(sliced, list(by), None)
+    is_cut = len(sliced.inputFiles()) > 1
+    if not (is_cut and within):
+        return Ordered(sliced, list(by), is_cut)
     ends = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("ends"))
-    return Ordered(sliced, list(by), ends.select("_slice", F.explode("ends").alias("_group")))
+    return Ordered(sliced, list(by), True, ends.select("_slice", F.explode("ends").alias("_group")))
 
 
 def _last(value: Column | str) -> Column:

@@ -45,6 +45,5 @@ def rebuild_full_table(
     warehouse = Warehouse(spark, data_dir, output_dir)
     with workspace(spark):
         files = warehouse.landed_files(FILE_SUFFIX)
-        inspected = inspect_files(files, keep_content=True)
-        batch = FileBatch(inspected, STAFF, run_time)
-        return warehouse.publish("employees", batch.merged_into(None))
+        batch = FileBatch(inspect_files(files, keep_content=True), STAFF)
+        return warehouse.publish("employees", batch.merged(run_time))

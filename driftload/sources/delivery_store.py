@@ -46,7 +46,7 @@ class DeliveryStore:
 
         Rows without a key are not shown. With ``as_of``, later arrivals are left aside.
         """
-        rows = self.rows() if as_of is None else self.rows().where(self._arrival <= moment(as_of))
+        rows = self.rows() if as_of is None else self._up_to(self.rows(), as_of)
         last = (
             rows.select(*self._key, F.struct(*self._delivery).alias("delivery"))
             .distinct()
@@ -63,8 +63,15 @@ class DeliveryStore:
         rewritten rows only when all are written.
         """
         rows, settled = self.rows(), self._arrival < moment(horizon)
-        kept = latest_rows(rows.where(settled), self._key, self._delivery, unkeyed="keep")
-        self._table.replace(_in_daily_files(rows.where(~settled).unionByName(kept)))
+        recent = rows.where((F.col("arrival_date") >= moment(horizon).cast("date")) & ~settled)
+        older = self._up_to(rows, horizon).where(settled)
+        kept = latest_rows(older, self._key, self._delivery, unkeyed="keep")
+        self._table.replace(_in_daily_files(recent.unionByName(kept)))
+
+    def _up_to(self, rows: DataFrame, time: datetime) -> DataFrame:
+        """The rows that had arrived by then. The folders of later days are not opened."""
+        last = moment(time)
+        return rows.where((F.col("arrival_date") <= last.cast("date")) & (self._arrival <= last))
 
 
 def _in_daily_files(rows: DataFrame) -> DataFrame:

@@ -80,7 +80,8 @@ def has_pay_lines() -> Column:
 
 def pay_line(pay_type: str) -> Column:
     """A record's first pay line of exactly this type, or null."""
-    return F.get(F.filter("salaryvalues", lambda line: line["type"] == pay_type), 0)
+    place = F.array_position("salaryvalues.type", pay_type)
+    return F.get("salaryvalues", (place - 1).cast("int"))
 
 
 def task_flow() -> Column:

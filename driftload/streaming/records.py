@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.expressions import once
 from driftload.operators.ordered import in_order, last_before
 from driftload.sources.scratch import workspace
 from driftload.sources.warehouse import Warehouse
@@ -61,7 +60,7 @@ def stream_pay_changes(
     last_pay = warehouse.keyed_output("last_pay", ["id"])
     pays = (
         warehouse.stream("employee_records", EMPLOYEE_RECORDS, pace.files_per_batch)
-        .select("id", "record_id", "file_name", once(pay_line("Base")).alias("pay"))
+        .select("id", "record_id", "file_name", pay_line("Base").alias("pay"))
         .where("id IS NOT NULL AND pay.value IS NOT NULL")
     )
 
