@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks over which work is spread: that of a shuffle, or of the cores if more."""
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    """Over how many tasks to spread work: one per core, or the shuffle partitions if set higher."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
     return max(int(setting) if setting.isdigit() else 0, spark.sparkContext.defaultParallelism)
 
 

@@ -41,7 +41,7 @@ def preview_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         if old != new:
             change = "add" if old is None else "widen"
             changes.append((name, change, old, new, ".".join(cause.keys), cause.first_path))
-    return spark.createDataFrame(changes, _CHANGE)
+    return spark.createDataFrame(changes, _CHANGE).coalesce(1)
 
 
 def value_drift_report(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:

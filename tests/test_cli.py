@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -72,6 +73,11 @@ def test_a_rerun_adds_no_notice_twice(spark, awkward_dir, tmp_path):
     assert notices.count() == notices.select("event_id").distinct().count() > 0
 
 
+def test_the_readme_lists_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_every_job_explains_itself(capsys):
     parser = build_parser()
     for name in all_jobs():
