@@ -2,6 +2,9 @@
 
 A *node* is a value on its way down: its ``_address``, the ``_value`` itself and ``_entered``, the
 containers of which it is the first value. Every container thus travels with exactly one leaf.
+
+The record ``{"a": [1, {"b": 2}]}`` ends as two nodes: the 1 at ``a[]``, which entered the record
+and ``a``, and the 2 at ``a[].b``, which entered the object at ``a[]``.
 """
 
 from dataclasses import dataclass

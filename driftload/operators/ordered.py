@@ -3,6 +3,10 @@
 A plain window sorts each group in one task. Here the sorted rows are cut into slices of about equal
 size, whatever the groups. Each slice is windowed on its own, and the few groups that straddle a cut
 get what they miss from a summary of their other slices.
+
+This is ``lag(pay)`` and ``row_number() - 1`` over ``PARTITION BY id ORDER BY day``::
+
+    in_order(rows, ["day"], within=["id"]).add(old=last_before("pay"), ahead=count_before()).rows
 """
 
 from collections.abc import Callable, Sequence

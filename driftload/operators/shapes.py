@@ -8,6 +8,7 @@ A shape consists of *nodes*. A node has a ``route`` (its keys, with null for the
 array) and a ``type``: ``struct``, ``array``, ``boolean``, ``bigint``, ``double``, ``string``,
 ``void`` if it only ever holds null, or ``mixed`` if it holds different kinds of JSON value, in
 which case the shape says nothing of what lies beneath. Outwardly the last two are strings.
+The shape above has the nodes ``[id]`` string, ``[tags]`` array and ``[tags, null]`` void.
 """
 
 from pyspark.sql import Column, DataFrame

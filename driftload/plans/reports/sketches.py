@@ -43,15 +43,15 @@ def approx_distinct_ids(
     return warehouse.publish("weekly_id_sketches", sketches).select(
         "week_start",
         "record_count",
-        F.hll_sketch_estimate("ids").alias("week_ids"),
-        F.hll_sketch_estimate(so_far).alias("ids_so_far"),
+        _estimate(F.col("ids")).alias("week_ids"),
+        _estimate(so_far).alias("ids_so_far"),
     )
 
 
 def distinct_ids_between(sketches: DataFrame, first_week: date, last_week: date) -> int:
     """About how many different people were delivered in a range of weeks, from their sketches."""
     weeks = sketches.where(F.col("week_start").between(first_week, last_week))
-    return weeks.agg(F.hll_sketch_estimate(F.hll_union_agg("ids"))).first()[0]
+    return weeks.agg(_estimate(F.hll_union_agg("ids"))).first()[0]
 
 
 def approx_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +119,18 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.expr("nvl(sum(rows), 0) AS row_count"),
             F.expr(f"nvl(sum(rows - filled_{n}), 0) AS null_count"),
-            F.expr(f"hll_sketch_estimate(hll_union_agg(sketch_{n})) AS distinct_values"),
+            _estimate(F.hll_union_agg(f"sketch_{n}")).alias("distinct_values"),
         )
         for n, name in names.items()
     )
     return summaries.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged gives an estimate that depends on the order of its values."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 

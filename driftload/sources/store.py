@@ -115,6 +115,12 @@ class Table:
             Folder(self.spark, f"{self.path}/{folder}").remove()
             del self._made_here[folder]
 
+    def withdraw(self, label: str) -> None:
+        """Undo the last write if it is an append of this label."""
+        last = next(self._live_writes(), None)
+        if last is not None and (last.action, last.label) == ("append", label):
+            self.append(self._read([last]).limit(0), label)
+
     def next_number(self) -> int:
         """The number that the next write will get."""
         return max((write.number for write in self._writes()), default=0) + 1

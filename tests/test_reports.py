@@ -15,7 +15,8 @@ from driftload.plans.reports import sketches
 from driftload.plans.reports.identities import link_duplicate_identities
 from driftload.sources.store import Table
 from tests.support import plain
-from tests.support.tables import SCHEMAS, assert_same_rows, read_rows
+from tests.support.awkward import TIMES
+from tests.support.tables import SCHEMAS, add_rows, assert_same_rows, read_rows
 
 
 @pytest.fixture
@@ -49,6 +50,15 @@ def test_weekly_distinct_ids(spark, data_dir, records, tmp_path):
         assert sketches.distinct_ids_between(stored, *span) == about(ids_between(*span))
 
 
+def test_repeating_and_reordering_records_changes_no_estimate(spark, tmp_path):
+    records = [{"id": str(number), "arrived_at": TIMES[number % 2]} for number in range(30_000)]
+    add_rows(tmp_path / "once", "employee_records", records)
+    for part in (records[::-1], records[::3], records[:100]):
+        add_rows(tmp_path / "often", "employee_records", part)
+    once, often = (sketches.approx_distinct_ids(spark, str(path)) for path in tmp_path.iterdir())
+    assert_same_rows(once.drop("record_count"), often.drop("record_count"))
+
+
 def test_pay_quantiles(spark, data_dir, records):
     groups = defaultdict(list)
     for line in (line for record in records for line in record["salaryvalues"] or []):
