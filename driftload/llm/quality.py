@@ -2,7 +2,8 @@
 
 One reads the text, and the other only the page's metadata and outline. Round by round, each picks
 the unlabelled documents that it is surest of, in the whole corpus, and hands them to the other as
-labels (Blum and Mitchell, "Combining labeled and unlabeled data with co-training", 1998).
+labels (Blum and Mitchell, "Combining labeled and unlabeled data with co-training", 1998). Held-out
+labels keep the weaker view from passing its mistakes on to the stronger.
 """
 
 from collections.abc import Sequence
@@ -142,21 +143,21 @@ def co_train(
     if min(targets.sum(), (1 - targets).sum()) < 2:
         return QualityModel(tuple(metadata), {}, None)
     held_out = np.where(targets, np.cumsum(targets), np.cumsum(1 - targets)) % _HELD_OUT == 1
-    lessons = dict.fromkeys(VIEWS, labelled.filter(~held_out))
+    lessons, exam = dict.fromkeys(VIEWS, labelled.filter(~held_out)), labelled.filter(held_out)
     good = round(picks_per_round * targets.mean())
     quotas = {1.0: max(good, 1), 0.0: max(picks_per_round - good, 1)}
     unlabelled = ids.where("label IS NULL").select("doc_id")
     for _ in range(rounds):
-        picks = _surest(described, unlabelled, _fitted(lessons, penalty), quotas, confidence)
+        views = _fitted(lessons, penalty)
+        picks = _surest(described, unlabelled, views, quotas, confidence)
         taught = _examples(described, picks)
         if not taught.num_rows:
             break
-        for view in VIEWS:
-            by_other = taught.filter(pc.field("teacher") != view).select(labelled.column_names)
-            lessons[view] = pa.concat_tables([lessons[view], by_other], promote_options="default")
+        for pupil in VIEWS:
+            lesson = _lesson(taught, pupil, views, exam).select(labelled.column_names)
+            lessons[pupil] = pa.concat_tables([lessons[pupil], lesson], promote_options="default")
         unlabelled = unlabelled.join(F.broadcast(picks), "doc_id", "left_anti")
-    calibrated, combiner = _calibrated(_fitted(lessons, penalty), labelled.filter(held_out))
-    return QualityModel(tuple(metadata), calibrated, combiner)
+    return QualityModel(tuple(metadata), *_calibrated(_fitted(lessons, penalty), exam))
 
 
 def _described(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
@@ -204,6 +205,17 @@ def _surest(
     return settle(reduce(DataFrame.union, (top(view, label) for view in VIEWS for label in quotas)))
 
 
+def _lesson(taught: pa.Table, pupil: str, views: dict[str, Logistic], exam: pa.Table) -> pa.Table:
+    """The other view's picks. It may contradict its pupil only if it does as well in the exam."""
+
+    def agrees(view: str, rows: pa.Table) -> np.ndarray:
+        return (views[view].log_odds(_matrix(rows[view])) > 0) == rows["label"].to_numpy()
+
+    (teacher,) = set(VIEWS) - {pupil}
+    may_contradict = agrees(teacher, exam).sum() >= agrees(pupil, exam).sum()
+    return taught.filter(agrees(pupil, taught) | may_contradict).filter(pc.field("teacher") != pupil)
+
+
 def _fitted(lessons: dict[str, pa.Table], penalty: float) -> dict[str, Logistic]:
     return {
         view: Logistic.fit(_matrix(rows[view]), rows["label"].to_numpy(), penalty)
