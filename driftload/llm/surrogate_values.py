@@ -35,7 +35,7 @@ _ENDINGS = {
 _FEMININE_FAMILY = "(?:ова|ева|ёва|ина|ая|ου|ού|η|ή|α|ά)$"
 
 # After so many attempts, a list of names or a narrow format is taken to be used up.
-FAITHFUL_ATTEMPTS = 4
+_FAITHFUL_ATTEMPTS = 12
 
 
 def keyed_digest(key: str, message: Column) -> Column:
@@ -88,12 +88,12 @@ def _name(value: Column, given_names: GivenNames) -> Column:
     role = F.when((role == "family") & value.rlike(_FEMININE_FAMILY), "her family").otherwise(role)
     listed = [
         F.when(
-            (attempt < FAITHFUL_ATTEMPTS) & _is_in(script, value) & (role == gender),
+            (attempt < _FAITHFUL_ATTEMPTS) & _is_in(script, value) & (role == gender),
             _pick([name.lower() for name in names], F.lit(0)),
         )
         for (script, gender), names in given_names.items()
     ]
-    syllables = F.sequence(F.lit(1), 2 + F.floor(attempt / FAITHFUL_ATTEMPTS).cast("int"))
+    syllables = F.sequence(F.lit(1), 2 + F.floor(attempt / _FAITHFUL_ATTEMPTS).cast("int"))
 
     def coined(script: str) -> Column:
         consonants, vowels = _LETTERS[script]
@@ -117,7 +117,7 @@ def _card(value: Column) -> Column:
 
 
 def _octet(octet: Column, place: Column) -> Column:
-    width = F.when(F.col("attempt") < FAITHFUL_ATTEMPTS, F.length(octet))
+    width = F.when(F.col("attempt") < _FAITHFUL_ATTEMPTS, F.length(octet))
     low = F.when(width == 3, 100).when(width == 2, 10).otherwise(1)
     high = F.when(width == 1, 10).when(width == 2, 100).otherwise(255)
     return (low + _draw(high - low, place)).cast("string")

@@ -7,10 +7,11 @@ from driftload.functions.expressions import once
 from driftload.llm import personal_data
 from driftload.llm.frames import ROW_KEY, keyed_texts, settle, text_columns, with_findings
 from driftload.llm.personal_data import GIVEN_NAMES, GivenNames
-from driftload.llm.surrogate_values import FAITHFUL_ATTEMPTS, candidate, keyed_digest, written_like
+from driftload.llm.surrogate_values import candidate, keyed_digest, written_like
 from driftload.operators.skew import join_lookup
 
 _ENTITY = ["kind", "value"]
+_ATTEMPTS_AT_ONCE = 4
 _MOST_ATTEMPTS = 256
 
 
@@ -77,10 +78,10 @@ def assign_surrogates(
     taken = entities.select("kind", F.col("value").alias("surrogate"))
     assigned = entities.select(*_ENTITY, F.col("value").alias("surrogate")).limit(0)
     seed = keyed_digest(key, F.concat_ws("\n", *_ENTITY, "attempt"))
-    for first in range(0, _MOST_ATTEMPTS, FAITHFUL_ATTEMPTS):
+    for first in range(0, _MOST_ATTEMPTS, _ATTEMPTS_AT_ONCE):
         if pending.isEmpty():
             return assigned
-        attempts = F.explode(F.lit(list(range(first, first + FAITHFUL_ATTEMPTS))))
+        attempts = F.explode(F.lit(list(range(first, first + _ATTEMPTS_AT_ONCE))))
         offers = settle(
             pending.withColumn("attempt", attempts)
             .withColumn("seed", seed)
