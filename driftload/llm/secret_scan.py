@@ -71,7 +71,7 @@ HARMLESS = (
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     r"[0-9/_+-]+",
     r"[A-Z_/-]+",
-    r"(?:[A-Z]?[a-z]{2,}+|[_/-][0-9]{0,4}+)++[0-9]{0,4}",
+    r"(?:[A-Z]?[a-z]{2,}+|[0-9]{0,4}+[_/-])++[0-9]{0,4}",
     r"(?i:.*(?:abcdefgh|01234567|example|placeholder|dummy).*)",
 )
 
