@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceNormalizer
+from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from driftload.llm.arrays import code_points, cut_bytes, flat_bytes, offsets_of, slices
@@ -110,16 +110,20 @@ class PieceCodec:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.piece_ids[-1])
         data, bounds = flat_bytes(self.surfaces.take(ids))
-        joined = cut_bytes(data, bounds[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-        lead = b" " if self.leading_space else b""
-        texts = [text.removeprefix(lead).decode(errors="replace") for text in joined.to_pylist()]
+        cuts = bounds[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        first_ids = np.append(ids, -1)[bounds.searchsorted(cuts[:-1], "right") - 1]
+        padded = np.isin(first_ids, self.piece_ids[:-1]) & self.leading_space
+        texts = [
+            (text.removeprefix(b" ") if has_lead else text).decode(errors="replace")
+            for text, has_lead in zip(cut_bytes(data, cuts).to_pylist(), padded)
+        ]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         if self.normalizer:
-            mapping = SentencePieceNormalizer(model_proto=self.normalizer)
-            texts = pa.array(mapping.normalize(texts.to_pylist()), pa.string())
+            mapped = SentencePieceProcessor(model_proto=self.normalizer).normalize(texts.to_pylist())
+            return pc.replace_substring(pa.array(mapped, pa.string()), _SPACE_MARK, " ")
         if self.single_spaces:
             texts = pc.ascii_trim(pc.replace_substring_regex(texts, "  +", " "), " ")
         if self.leading_space:
