@@ -26,11 +26,11 @@ _SPANS = "doc_id long, text_hash long, high long, low long, start int, end int,
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which run of sentences starts at each sentence.
+    """Which runs of sentences are spans: the shortest that starts, or ends, at each sentence.
 
-    It has ``sentences`` sentences, more if these hold less than ``min_bytes``, so that a few short
-    phrases do not match by chance, and fewer once it holds ``ample_bytes``, so that a passage of
-    one or two long sentences is found too. The defaults come to about 20 and 30 words.
+    A span has ``sentences`` sentences, more if these hold less than ``min_bytes``, so that a few
+    short phrases do not match by chance, and fewer once it holds ``ample_bytes``, so that a passage
+    of one or two long sentences is found too. The defaults come to about 20 and 30 words.
     """
 
     sentences: int = 3
@@ -54,18 +54,22 @@ class SpanRule:
             cuts.append(len(text))
         sentences = [text[start:end].rstrip() + b"\n" for start, end in zip(cuts, cuts[1:])]
         before = offsets_of(list(map(len, sentences)))
-        stops = np.minimum(
-            np.arange(len(sentences)) + self.sentences,
-            before.searchsorted(before[:-1] + self.ample_bytes),
-        )
-        stops = np.maximum(stops, before.searchsorted(before[:-1] + self.min_bytes))
-        stops = stops[stops <= len(sentences)]
+        starts, stops = self._runs(before)
         plain = b"".join(sentences)
-        spans = [plain[start:end] for start, end in zip(before.tolist(), before[stops].tolist())]
+        spans = [plain[a:b] for a, b in zip(before[starts].tolist(), before[stops].tolist())]
         first_places = {}
         again = [first_places.setdefault(span, place) < place for place, span in enumerate(spans)]
         cuts = np.array(cuts, np.int32)
-        return wide_hashes(spans), cuts[: len(stops)], cuts[stops], np.array(again, bool)
+        return wide_hashes(spans), cuts[starts], cuts[stops], np.array(again, bool)
+
+    def _runs(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first sentence of each span and the one after it, given the bytes before each."""
+        here, size = np.arange(len(before)), len(before)
+        stops = np.minimum(here + self.sentences, before.searchsorted(before + self.ample_bytes))
+        stops = np.maximum(stops, before.searchsorted(before + self.min_bytes))
+        starts = stops.searchsorted(here, "right") - 1
+        opening, closing = (here * size + stops)[stops < size], (starts * size + here)[starts >= 0]
+        return np.divmod(np.union1d(opening, closing), size)
 
 
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
