@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftload.operators.skew import join_lookup
-from driftload.sources.scratch import stage
+from driftload.sources.scratch import Relay
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     algorithms", 2022). Chains halve with each step, the table of links never grows, and no task
     gathers the neighbours of a node, so giant components and hubs do no harm.
     """
-    edges = stage(_pointing_down(links, *links.columns).distinct())
+    steps = Relay()
+    edges = steps.stage(_pointing_down(links, *links.columns).distinct())
     while True:
         parents = edges.groupBy("node").agg(F.min("target").alias("parent"))
         joined = join_lookup(edges, parents.toDF("target", "above"), ["target"], "left")
@@ -28,7 +29,7 @@ def component_roots(links: DataFrame) -> DataFrame:
             "target != parent OR above IS NOT NULL AS moved",
         )
         progress = Observation()
-        edges = stage(
+        edges = steps.stage(
             _pointing_down(moved, "one", "other", "moved")
             .groupBy("node", "target")
             .agg(F.bool_or("moved").alias("moved"))

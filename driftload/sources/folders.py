@@ -7,6 +7,7 @@ class Folder:
     """A folder with few entries, such as the versions of a table."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,7 +20,11 @@ class Folder:
         """The names of the entries in order; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # One text crosses from the JVM, as every call for a single entry would cost more than that.
+        entries = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def holds(self, name: str) -> bool:
         """Whether an entry exists at this path below the folder."""

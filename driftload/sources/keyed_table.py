@@ -14,7 +14,7 @@ from driftload.sources.store import Snapshot, Table
 # The table is rewritten once the rows put since its last rewrite weigh this share of it.
 _REWRITE_SHARE = 0.25
 # Until then, so many puts are gathered into one, so that readers have few folders to open.
-_MOST_PUTS = 30
+_MOST_PUTS = 16
 _PUT_NO = "_put_no"
 
 
@@ -33,8 +33,9 @@ class KeyedTable(Table):
         key: Sequence[str],
         origin: DataFrame | None = None,
         unkeyed: Unkeyed = "replace",
+        keep_versions: int = 1,
     ):
-        super().__init__(spark, path, origin)
+        super().__init__(spark, path, origin, keep_versions=keep_versions)
         self._key = list(key)
         self._unkeyed = unkeyed
         self._changes: Table | None = None

@@ -39,10 +39,23 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy can be read column by column and tells the optimizer its size.
     Outside a ``workspace`` it stays until the shared location is cleaned, as a checkpoint does.
     """
-    spark = rows.sparkSession
-    path = f"{_current_workspace.get() or shared_root(spark)}/staged-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _new_stage(rows.sparkSession))
+
+
+class Relay:
+    """Stages the results of a loop, each of which is needed only until the next is written."""
+
+    def __init__(self):
+        self._last: Folder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like ``stage``, but removes the result before. ``rows`` may be computed from that."""
+        path = _new_stage(rows.sparkSession)
+        staged = _written(rows, path)
+        if self._last is not None:
+            self._last.remove()
+        self._last = Folder(rows.sparkSession, path)
+        return staged
 
 
 @contextmanager
@@ -55,3 +68,13 @@ def workspace(spark: SparkSession) -> Iterator[None]:
     finally:
         _current_workspace.reset(token)
         Folder(spark, folder).remove()
+
+
+def _new_stage(spark: SparkSession) -> str:
+    return f"{_current_workspace.get() or shared_root(spark)}/staged-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    # By default Parquet gathers a hundred rows before it looks at their size, and a row may be MBs.
+    rows.write.option("parquet.page.size.row.check.min", 4).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

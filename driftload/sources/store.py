@@ -3,10 +3,15 @@
 Spark cannot overwrite a folder that it is reading, and a failed overwrite leaves half a table. So
 every write goes to a new numbered subfolder, and counts once Spark has put ``_SUCCESS`` into it.
 A table is its last finished replacement plus the appends since. It has one writer at a time.
+
+Appends are folded together as they pile up: sixteen single ones, then sixteen such folds, and so
+on. So a table has few folders to open however long it lives, and a row is rewritten only rarely.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
+from itertools import count, takewhile
 from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +23,8 @@ from driftload.sources.folders import Folder
 WRITE_COLUMN = "table_write"
 
 _Action = Literal["replace", "append"]
-_WRITE_FOLDER = re.compile(rf"{WRITE_COLUMN}=(\d+)\.(replace|append)(?:\.(.+))?")
+_WRITE_FOLDER = re.compile(rf"{WRITE_COLUMN}=(\d+)\.(replace|append)(?:-(\d+))?(?:\.(.+))?")
+_FOLD = 16
 
 
 class Target(Protocol):
@@ -45,8 +51,15 @@ class _Write(NamedTuple):
     folder: str
     number: int
     action: _Action
+    # The number of the oldest append that this write stands for, which is its own unless it folds.
+    since: int
     label: str | None
 
+    @property
+    def tier(self) -> int:
+        """How often its rows have been folded."""
+        return next(tier for tier in count() if _FOLD ** (tier + 1) > self.number - self.since + 1)
+
 
 class Table:
     """A table under ``path``.
@@ -55,6 +68,9 @@ class Table:
 
     A write may carry a *label*, such as a stream's batch number. Writing under the same label again
     takes the place of the first attempt, which makes it safe to repeat a step after a stop.
+
+    Folders that the last ``keep_versions`` replacements or folds superseded stay for readers who are
+    still at them. Older ones are removed if this object wrote them, and otherwise never.
     """
 
     def __init__(
@@ -63,13 +79,17 @@ class Table:
         path: str,
         origin: DataFrame | None = None,
         partition_by: Sequence[str] = (),
+        keep_versions: int = 1,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
         self._origin = origin
         self._partition_by = list(partition_by)
+        self._keep_versions = keep_versions
         self._made_here: dict[str, StructType] = {}
+        self._finished: set[str] = set()
+        self._superseded: list[set[str]] = []
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -100,20 +120,13 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows of the table's schema, creating the table if need be."""
+        while len(alike := self._newest_of_one_tier(without=label)) >= _FOLD:
+            self._supersede(self._read(alike), f"append-{alike[-1].since}", None)
         self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Put ``rows`` in the table's place. They may be computed from the table itself.
-
-        The replaced version stays for readers who are still at it. Older ones are removed if this
-        object wrote them.
-        """
-        in_use = {w.folder for w in (*self._live_writes(), *self._live_writes(without=label))}
-        outdated = self._made_here.keys() - in_use
-        self._write(rows, "replace", label)
-        for folder in outdated:
-            Folder(self.spark, f"{self.path}/{folder}").remove()
-            del self._made_here[folder]
+        """Put ``rows`` in the table's place. They may be computed from the table itself."""
+        self._supersede(rows, "replace", label)
 
     def withdraw(self, label: str) -> None:
         """Undo the last write if it is an append of this label."""
@@ -130,21 +143,45 @@ class Table:
         live = set(self._live_writes())
         return [f"{self.path}/{write.folder}" for write in self._writes() if write not in live]
 
+    def remove_superseded(self, keep_versions: int = 0) -> None:
+        """Remove the old versions that this object wrote, but for the last ``keep_versions``."""
+        while len(self._superseded) > keep_versions:
+            for folder in self._superseded.pop(0):
+                Folder(self.spark, f"{self.path}/{folder}").remove()
+                del self._made_here[folder]
+                self._finished.discard(folder)
+
+    def _supersede(self, rows: DataFrame, action: str, label: str | None) -> None:
+        # What a labelled write was computed from is needed again if that write is repeated.
+        is_repeat = label is not None and any(write.label == label for write in self._live_writes())
+        self._write(rows, action, label)
+        if not is_repeat:
+            live = {write.folder for write in self._live_writes()}
+            self._superseded.append(self._made_here.keys() - live.union(*self._superseded))
+            self.remove_superseded(max(self._keep_versions, label is not None))
+
+    def _newest_of_one_tier(self, without: str | None) -> list[_Write]:
+        appends = [write for write in self._live_writes(without) if write.action == "append"]
+        return list(takewhile(lambda write: write.tier <= appends[0].tier, appends))
+
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
-        return [_Write(m[0], int(m[1]), m[2], m[3]) for m in matches]
+        return [_Write(m[0], int(m[1]), m[2], int(m[3] or m[1]), m[4]) for m in matches]
 
     def _live_writes(self, without: str | None = None) -> Iterator[_Write]:
         """The writes that make up the table, newest first."""
-        spent_labels = {without}
+        spent_labels, folded_from = {without}, math.inf
         for write in reversed(self._writes()):
-            if write.label is not None and write.label in spent_labels:
+            is_spent = write.label is not None and write.label in spent_labels
+            if is_spent or write.number >= folded_from:
                 continue
-            if write.folder in self._made_here or self._folder.holds(f"{write.folder}/_SUCCESS"):
+            if write.folder in self._finished or self._folder.holds(f"{write.folder}/_SUCCESS"):
+                self._finished.add(write.folder)
                 yield write
                 if write.action == "replace":
                     return
                 spent_labels.add(write.label)
+                folded_from = write.since
 
     def _read(self, writes: list[_Write]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
@@ -152,10 +189,11 @@ class Table:
             reader = reader.schema(known_schema)
         return reader.parquet(*(f"{self.path}/{w.folder}" for w in writes)).drop(WRITE_COLUMN)
 
-    def _write(self, rows: DataFrame, action: _Action, label: str | None) -> None:
+    def _write(self, rows: DataFrame, action: str, label: str | None) -> None:
         folder = f"{WRITE_COLUMN}={self.next_number():010d}.{action}"
         if label is not None:
             folder += f".{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
         self._made_here[folder] = rows.schema
+        self._finished.add(folder)
