@@ -24,14 +24,12 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key: inner, left, semi or anti.
 
-    A lookup under Spark's broadcast threshold is broadcast. Otherwise a sample of ``rows`` finds
+    If either side looks small, Spark is left to choose the join. Otherwise a sample of ``rows`` finds
     the keys that would overload a task. Their rows are salted over as many tasks as their share
     needs, and only their lookup rows are copied to meet them. The result is that of the plain join.
     """
     keys = list(on)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    elif not fits_broadcast(rows) and (hot := hot_keys(rows, keys)):
+    if not (fits_broadcast(lookup) or fits_broadcast(rows)) and (hot := hot_keys(rows, keys)):
         typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
         tasks = _tasks_for(F.xxhash64(*typed_keys), hot)
         rows = rows.withColumn("_salt", F.spark_partition_id() % tasks)

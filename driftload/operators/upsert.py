@@ -93,7 +93,8 @@ class Winners:
     """The last delivery of every key among the ``delivered`` rows.
 
     It is the one fact that both halves of a merge need. Having it apart from the rows lets a job
-    decide on records while they are still nested, and flatten only those that win.
+    decide on records while they are still nested, and flatten only those that win. ``staged``, it
+    is computed once and at once, which suits a merge that is written within a workspace.
     """
 
     def __init__(
@@ -102,18 +103,24 @@ class Winners:
         key: Sequence[str],
         order: Sequence[str] = (),
         unkeyed: Unkeyed = "replace",
+        staged: bool = False,
     ):
         if unkeyed not in ("replace", "keep", "drop"):
             raise ValueError(f"Rows without a key cannot be handled by {unkeyed!r}.")
         self._key, self._order, self._unkeyed = list(key), list(order), unkeyed
-        marked = self._with_delivery(self._with_key(delivered))
         last = F.max("_delivery").alias("_delivery")
+        per_key = self._with_delivery(self._with_key(delivered)).groupBy("_key").agg(last)
         if unkeyed == "replace":
-            # The grand total's row has a null key and the very last delivery.
-            totals = marked.rollup("_key").agg(last, F.grouping_id().alias("_is_total"))
-            self._last = totals.where("_key IS NOT NULL OR _is_total = 1").drop("_is_total")
+            # The null key gets the very last delivery, of whichever key.
+            also_null = F.explode(F.array("_key", F.lit(None)))
+            winners = per_key.withColumn("_key", also_null).groupBy("_key").agg(last)
         else:
-            self._last = marked.where("_key IS NOT NULL").groupBy("_key").agg(last)
+            winners = per_key.where("_key IS NOT NULL")
+        self._last = stage(winners) if staged else winners
+
+    def exist(self) -> bool:
+        """Whether the deliveries replace anything at all."""
+        return not self._last.isEmpty()
 
     def winning(self, delivered: DataFrame) -> DataFrame:
         """The delivered rows that belong to the last delivery of their key."""

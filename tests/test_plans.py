@@ -38,7 +38,7 @@ def test_the_last_deliveries_are_found_from_four_fields(plan_of):
 
 @pytest.mark.usefixtures("large_plans")
 def test_a_large_merge_has_no_broadcast_and_no_window(plan_of):
-    assert not re.search("Broadcast|Window|SinglePartition", plan_of("snapshot_as_of"))
+    assert not re.search("Broadcast|Window|SinglePartition|Expand", plan_of("snapshot_as_of"))
 
 
 @pytest.mark.parametrize("job", ["create_or_merge_employees", "employee_version_history"])

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from driftload.plans.merging.persist import merge_into_database
+from driftload.plans.merging.persist import merge_into_database, persist_deliveries
 from driftload.sources.catalog import CatalogTable
 from driftload.sources.database import DatabaseTable, in_process_url
 from driftload.sources.delivery_store import DeliveryStore
 from driftload.sources.keyed_table import KeyedTable
 from driftload.sources.scratch import stage, workspace
 from driftload.sources.store import Table
+from driftload.sources.warehouse import Warehouse
 from tests.support.landing import contents
 from tests.support.tables import JOB_SQL, assert_same_rows, frame, run_sql
 
@@ -189,3 +190,33 @@ def test_rows_that_a_repeated_task_inserted_twice_are_written_anew(spark, monkey
     table.replace(numbers(spark, 1, 2))
     assert not repeats
     assert_same_rows(table.read(), [(1,), (2,)])
+
+
+def test_many_appends_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("driftload.sources.store._FOLD", 3)
+    table = Table(spark, str(tmp_path))
+    for batch in range(30):
+        if batch % 7 == 0:
+            table.append(numbers(spark, -1), f"batch-{batch}")
+        table.append(numbers(spark, batch), f"batch-{batch}")
+        assert len(table.snapshot().folders) <= 8
+    assert len(list(tmp_path.iterdir())) <= 12
+    reader = Table(spark, str(tmp_path))
+    assert_same_rows(reader.read(), zip(range(30)))
+    assert_same_rows(reader.read_if_exists(without="batch-29"), zip(range(29)))
+
+
+@pytest.mark.parametrize("keep_versions", [0, 2])
+def test_only_the_versions_asked_for_are_kept(spark, tmp_path, keep_versions):
+    table = Table(spark, str(tmp_path), keep_versions=keep_versions)
+    for value in range(5):
+        table.replace(numbers(spark, value))
+    assert len(table.superseded_folders()) == keep_versions
+    assert_same_rows(table.read(), [(4,)])
+
+
+def test_deliveries_without_rows_leave_the_table_unwritten(spark, awkward_dir, tmp_path):
+    table, records = Table(spark, str(tmp_path)), Warehouse(spark, awkward_dir).read("employee_records")
+    for delivered in (records, records.where("salaryvalues IS NULL")):
+        persist_deliveries(table, delivered, datetime(2025, 1, 1))
+    assert table.next_number() == 2
