@@ -3,6 +3,9 @@
 A name is cut into equal pieces. Two edits touch at most two of them, so a close name has the same
 text before, between and after some two pieces. Those three runs are the join key. The method is
 exact, and the number of keys per name is the same however long the name is.
+
+Names that crowd one key, as those with a long common prefix do, differ only in its two pieces. They
+are keyed again on just those, and once that rest is short, on what deleting two characters leaves.
 """
 
 from itertools import combinations
@@ -10,9 +13,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftload.operators.skew import join_lookup
+from driftload.sources.scratch import stage
+
 _PIECES = 16
 # How two edits can lengthen a name: by the end of the first piece they touch, and in all.
 _GROWTHS = ((-1, 0), (0, 0), (1, 0), (0, 1), (1, 1), (1, 2))
+# A key is crowded if it would pair each of its names with more others than this.
+_CROWD = 16
 
 
 def close_pairs(names: DataFrame) -> DataFrame:
@@ -20,37 +28,80 @@ def close_pairs(names: DataFrame) -> DataFrame:
 
     The distance is Levenshtein's, between the lower-cased names.
     """
-    texts = names.toDF("name").withColumn("text", F.lower("name"))
-    shorter = _with_keys(texts, ((0, 0),)).toDF("one", "key")
-    longer = _with_keys(texts, _GROWTHS).toDF("other", "key")
     distance = F.levenshtein(F.lower("name_a"), F.lower("name_b"), 2)
-    # Each name has hundreds of keys, which the optimizer's size estimate misses: never broadcast.
+    pairs = candidate_pairs(names).withColumn("distance", distance.cast("bigint"))
+    return pairs.where("distance >= 0").distinct()
+
+
+def candidate_pairs(names: DataFrame) -> DataFrame:
+    """Pairs of ``name_a`` < ``name_b``, some repeated, among which are all the close ones."""
+    texts = names.toDF("name").select("name", F.lower("name").alias("text"), F.lit(0).alias("scope"))
+    pairs = None
+    while True:
+        keyed = stage(_keyed_by_pieces(texts))
+        crowded = stage(
+            keyed.where("is_base").groupBy("key").count().where(F.col("count") > _CROWD).select("key")
+        )
+        sparse = join_lookup(keyed.where("is_base"), crowded, ["key"], "left_anti")
+        found = _meeting(sparse, keyed)
+        pairs = found if pairs is None else pairs.union(found)
+        if crowded.isEmpty():
+            return pairs
+        rests = join_lookup(keyed, crowded, ["key"], "left_semi").selectExpr(
+            "name", "rest AS text", "key AS scope", f"base_rest <= {_PIECES} AS is_short"
+        )
+        shortened = stage(_keyed_by_deletions(rests.where("is_short")))
+        pairs, texts = pairs.union(_meeting(shortened, shortened, "<")), rests.where("NOT is_short")
+
+
+def _meeting(ones: DataFrame, others: DataFrame, relation: str = "!=") -> DataFrame:
     return (
-        shorter.hint("merge")
-        .join(longer, "key")
-        .where("one != other")
+        ones.selectExpr("name AS one", "key")
+        .join(others.selectExpr("name AS other", "key"), "key")
+        .where(f"one {relation} other")
         .selectExpr("least(one, other) AS name_a", "greatest(one, other) AS name_b")
-        .distinct()
-        .withColumn("distance", distance.cast("bigint"))
-        .where("distance >= 0")
     )
 
 
-def _with_keys(texts: DataFrame, growths: tuple[tuple[int, int], ...]) -> DataFrame:
-    """The keys that each text shares with the texts from which it may have grown."""
+def _keyed_by_pieces(texts: DataFrame) -> DataFrame:
+    """The keys that each text shares with the texts of its scope from which it may have grown.
+
+    ``rest`` is what the key leaves out, and ``base_rest`` how long that was before growing.
+    ``is_base`` marks the keys under which the text is itself the one from which others grow.
+    """
 
     def cut(piece: str) -> str:
         return f"int(base * ({piece}) div {_PIECES})"
 
-    before = f"left(text, {cut('first')})"
-    between = f"substr(text, {cut('first + 1')} + shift + 1, {cut('second')} - {cut('first + 1')})"
-    after = f"right(text, base - {cut('second + 1')})"
+    bounds = ["0", cut("first"), f"{cut('first + 1')} + shift", f"{cut('second')} + shift"]
+    bounds += [f"{cut('second + 1')} + growth", "base + growth"]
+    spans = list(zip(bounds, bounds[1:]))
+    runs = [f"substr(text, {start} + 1, {end} - ({start}))" for start, end in spans]
     return (
-        texts.select("*", _rows_of(growths).alias("shift", "growth"))
+        texts.select("name", "text", "scope", _rows_of(_GROWTHS).alias("shift", "growth"))
         .withColumn("base", F.length("text") - F.col("growth"))
         .where("base >= 0")
         .select("*", _rows_of(tuple(combinations(range(_PIECES), 2))).alias("first", "second"))
-        .selectExpr("name", f"xxhash64(base, {before}, {between}, {after})")
+        .where(" AND ".join(f"{start} <= {end}" for start, end in spans[1::2]))
+        .selectExpr(
+            "name",
+            f"xxhash64(scope, base, {', '.join(runs[::2])}) AS key",
+            f"concat({', '.join(runs[1::2])}) AS rest",
+            "shift = 0 AND growth = 0 AS is_base",
+            "growth",
+        )
+        .groupBy("name", "key", "rest", F.expr("length(rest) - growth AS base_rest"))
+        .agg(F.bool_or("is_base").alias("is_base"))
+    )
+
+
+def _keyed_by_deletions(texts: DataFrame) -> DataFrame:
+    """A key for each text with up to two characters deleted. A place past its end deletes none."""
+    shortened = "overlay(overlay(text, '', second, 1), '', first, 1)"
+    return (
+        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
+        .selectExpr("*", "explode(sequence(first + 1, length(text) + 2)) AS second")
+        .selectExpr("name", f"xxhash64(scope, {shortened}) AS key")
         .distinct()
     )
 

@@ -1,7 +1,9 @@
 """The operators that keep a hot key out of any single task, against their plain counterparts."""
 
 import random
+import string
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 
 from driftload.operators import ordered
 from driftload.operators.components import component_roots
-from driftload.operators.similar_names import close_pairs
+from driftload.operators.similar_names import candidate_pairs, close_pairs
 from driftload.operators.skew import join_lookup
+from driftload.sources.scratch import workspace
 from tests.support import plain
 from tests.support.tables import assert_same_rows, frame
 
@@ -101,3 +104,25 @@ def test_close_names_are_those_that_comparing_all_pairs_finds(spark):
         and (distance := plain.edit_distance(one.lower(), other.lower())) <= 2
     ]
     assert_same_rows(close_pairs(frame(spark, "name string", zip(names))), expected)
+
+
+@pytest.mark.parametrize("prefix_length", [90, 400])
+def test_a_long_common_prefix_gives_few_candidates(spark, prefix_length):
+    draw, prefix = random.Random(1), ("attributes.site_made_" * 20)[:prefix_length]
+    endings = {"".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(400)}
+    endings |= {ending[2:] for ending in sorted(endings)[:5]} | {"abcdef", "xabcdez", "aBcdeg"}
+    expected = [
+        (prefix + one, prefix + other, distance)
+        for one, other in combinations(sorted(endings), 2)
+        if (distance := plain.edit_distance(one.lower(), other.lower())) <= 2
+    ]
+    names = frame(spark, "name string", [(prefix + ending,) for ending in endings])
+    assert_same_rows(close_pairs(names), expected)
+    assert candidate_pairs(names).distinct().count() < 2 * len(endings)
+
+
+def test_components_leave_only_their_result_staged(spark):
+    with workspace(spark):
+        roots = component_roots(frame(spark, "a int, b int", pairwise(range(20))))
+        staged = Path(roots.inputFiles()[0].removeprefix("file://")).parent
+        assert list(staged.parent.iterdir()) == [staged]
