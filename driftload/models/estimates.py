@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.expressions import finite
 from driftload.functions.times import moment
-from driftload.models.regression import train_and_score, with_inputs
+from driftload.models.regression import hashed, train_and_score, with_inputs
 from driftload.plans.calendar import TRAINING_CUTOFF
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import pay_line
@@ -72,7 +72,7 @@ def _score() -> Column:
 def _role_and_place() -> dict[str, Column]:
     """A position is taken word by word, so that an unseen pairing of level and role is known."""
     return {
-        "position": F.split(F.lower(F.trim("attributes.position")), r"\s+"),
+        "position": hashed(F.split(F.lower(F.trim("attributes.position")), r"\s+")),
         "state": F.array(F.lower(F.trim("address.state"))),
     }
 

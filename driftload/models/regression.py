@@ -11,18 +11,29 @@ from pyspark.sql import functions as F
 from driftload.functions.expressions import names_where
 from driftload.sources.scratch import stage, workspace
 
-# The most frequent words get a weight. With so few, Spark solves the regression in a single pass.
-_VOCABULARY = 2_000
+# The words of free text share so many weights. With so few, Spark solves the regression in one pass.
+_BUCKETS = 2_048
+_ALL_WORDS = 2**31 - 1
 _PENALTY = 0.001
 _NUMBER_PREFIX = "number_"
 
 
+def hashed(words: Column) -> Column:
+    """Words of free text as buckets: two for each, so that words which share one stay apart."""
+
+    def buckets(word: Column) -> Column:
+        return F.array(*(F.pmod(F.xxhash64(F.lit(n), word), F.lit(_BUCKETS)) for n in range(2)))
+
+    return F.flatten(F.transform(words, buckets)).cast("array<string>")
+
+
 def with_inputs(
     rows: DataFrame, words: Mapping[str, Column], numbers: Mapping[str, Column]
 ) -> DataFrame:
     """Add the model's inputs: named arrays of words, and named numbers. Any may be null.
 
-    A missing input becomes a word of its own, so the model learns what its absence stands for.
+    Every word gets a weight, however rare it is, so free text should be ``hashed``. A missing input
+    becomes a word of its own, so the model learns what its absence stands for.
     """
 
     def tagged(name: str, values: Column) -> Column:
@@ -48,9 +59,9 @@ def train(examples: DataFrame, path: str) -> None:
             raise ValueError("There are no examples to learn from.")
         in_range = f"least(greatest(prediction, {least!r}D), {greatest!r}D)"
         stages = [
-            CountVectorizer(inputCol="words", outputCol="used", vocabSize=_VOCABULARY, binary=True),
+            CountVectorizer(inputCol="words", outputCol="used", vocabSize=_ALL_WORDS, binary=True),
             VectorAssembler(inputCols=["used", *numbers], outputCol="features"),
-            LinearRegression(solver="normal", regParam=_PENALTY),
+            LinearRegression(regParam=_PENALTY),
             SQLTransformer(statement=f"SELECT *, {in_range} AS estimate FROM __THIS__"),
         ]
         Pipeline(stages=stages).fit(examples).save(path)
