@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.operators.ordered import in_order, last_before
-from driftload.sources.scratch import workspace
+from driftload.operators.skew import join_lookup
+from driftload.operators.upsert import net_changes
+from driftload.sources.scratch import stage, workspace
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import EMPLOYEE_RECORDS, pay_line
 from driftload.streaming.runner import CATCH_UP, Pace, read_or_empty, run_stream
@@ -51,12 +53,16 @@ def stream_pay_changes(
 ) -> DataFrame:
     """Append a notice to ``pay_changes`` whenever a record's base pay differs from the one before.
 
-    Batches must come in ``record_id`` order; within a batch the order does not matter. Each
-    person's last pay is kept in the table ``last_pay``, not in per-key state, because that would
-    send all records of a placeholder id through one task.
+    Records count in the order of ``record_id``, however they come. One that comes after a later
+    record of its person can make a notice wrong; that is then appended again with the ``change``
+    ``delete``, and the right ones with ``insert``. Returns the notices that stand.
+
+    Each person's last pay is kept in the table ``last_pay``, not in per-key state, because that
+    would send all records of a placeholder id through one task. All pay is kept in ``seen_pay``,
+    which is read only for the people with such a late record.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    notices = warehouse.output("pay_changes")
+    notices, seen_pay = warehouse.output("pay_changes"), warehouse.output("seen_pay")
     last_pay = warehouse.keyed_output("last_pay", ["id"])
     pays = (
         warehouse.stream("employee_records", EMPLOYEE_RECORDS, pace.files_per_batch)
@@ -65,27 +71,44 @@ def stream_pay_changes(
     )
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        timeline, known = batch, last_pay.read_if_exists(without=label)
-        if known is not None:
-            # Known pay has no record_id, and so comes first.
-            timeline = batch.unionByName(known.join(batch.select("id").distinct(), "id"), True)
+        seen_pay.append(batch, label)
+        timeline, known = seen_pay.read_last_write(), last_pay.read_if_exists(without=label)
         with workspace(spark):
-            ordered = in_order(timeline, ["record_id"], ["id"])
-            changes = ordered.add(old=last_before("pay")).rows.where("old != pay")
-            notices.append(
-                changes.selectExpr(
-                    "record_id",
-                    "id",
-                    "old.value AS old_pay",
-                    "old.currency AS old_currency",
-                    "pay.value AS new_pay",
-                    "pay.currency AS new_currency",
-                    "file_name",
-                ),
-                label,
-            )
-            newest = ordered.rows.groupBy("id").agg(F.max_by("pay", "record_id").alias("pay"))
-            last_pay.put(newest, label)
+            if known is None:
+                changes = _pay_notices(timeline).withColumn("change", F.lit("insert"))
+            else:
+                earlier = _earlier_pay(timeline, known, seen_pay.read_if_exists(without=label))
+                timeline = timeline.unionByName(earlier)
+                changes = net_changes(_pay_notices(earlier), _pay_notices(timeline)).drop("copies")
+            notices.append(changes, label)
+            newest = F.max_by(F.struct("record_id", "file_name", "pay"), "record_id").alias("last")
+            last_pay.put(timeline.groupBy("id").agg(newest).select("id", "last.*"), label)
 
     run_stream(pays, write_batch, warehouse.output_path("pay_changes_progress"), pace)
-    return read_or_empty(notices, _PAY_NOTICE)
+    ledger = read_or_empty(notices, f"{_PAY_NOTICE}, change string")
+    issued, withdrawn = (ledger.where(F.col("change") == change) for change in ("insert", "delete"))
+    return issued.drop("change").exceptAll(withdrawn.drop("change"))
+
+
+def _earlier_pay(batch: DataFrame, last_pay: DataFrame, seen_pay: DataFrame) -> DataFrame:
+    """For each person in the batch their last pay, or all of it if the batch has an older record."""
+    oldest = batch.groupBy("id").agg(F.min("record_id").alias("oldest"))
+    known = stage(last_pay.join(oldest, "id"))
+    in_time, overtaken = known.where("record_id < oldest"), known.where("record_id > oldest")
+    if overtaken.isEmpty():
+        return in_time.drop("oldest")
+    histories = join_lookup(seen_pay, overtaken.select("id"), ["id"], "left_semi")
+    return in_time.drop("oldest").unionByName(stage(histories))
+
+
+def _pay_notices(timeline: DataFrame) -> DataFrame:
+    ordered = in_order(timeline, ["record_id"], ["id"]).add(old=last_before("pay"))
+    return ordered.rows.where("old != pay").selectExpr(
+        "record_id",
+        "id",
+        "old.value AS old_pay",
+        "old.currency AS old_currency",
+        "pay.value AS new_pay",
+        "pay.currency AS new_currency",
+        "file_name",
+    )

@@ -1,5 +1,6 @@
 """Streams that get their input in several batches and are stopped between write and commit."""
 
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from driftload.jobs import all_jobs
 from driftload.sources.store import Table
 from driftload.streaming.incidents import stream_failure_bursts
 from driftload.streaming.landing import stream_schema_catalog
-from driftload.streaming.records import stream_drop_repeated_records
+from driftload.streaming.records import stream_drop_repeated_records, stream_pay_changes
 from driftload.streaming.runner import Pace
 from tests.support.tables import JOB_SQL, add_rows, assert_same_rows, read_rows, run_sql
 
@@ -40,8 +41,7 @@ def run_with_a_stop(spark, job, table: str, rows: list[dict], root: Path):
 )
 def test_a_stopped_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, name, table):
     rows = read_rows(awkward_dir, table)
-    if name == "stream_pay_changes":
-        rows.sort(key=lambda row: row["record_id"])
+    random.Random(0).shuffle(rows)
     result = run_with_a_stop(spark, all_jobs()[name], table, rows, tmp_path)
     assert_same_rows(result, run_sql(awkward_dir, JOB_SQL[name])[1])
 
@@ -74,3 +74,14 @@ def test_a_late_report_unites_two_incidents(spark, tmp_path):
 
     assert incidents_after(0, 2, 5, 7) == [(0, 1), (2, 1), (5, 1), (7, 1)]
     assert incidents_after(3.5, 5) == [(0, 1), (2, 3), (7, 1)]
+
+
+def test_a_late_record_withdraws_the_notice_that_it_makes_wrong(spark, tmp_path):
+    for record_ids in ([1, 3], [2]):
+        pays = {n: [{"type": "Base", "value": 10 * n}] for n in record_ids}
+        records = [{"record_id": n, "id": "a", "salaryvalues": pay} for n, pay in pays.items()]
+        add_rows(tmp_path, "employee_records", records)
+    standing = stream_pay_changes(spark, str(tmp_path), f"{tmp_path}/out", Pace(files_per_batch=1))
+    assert_same_rows(standing.select("old_pay", "new_pay"), [(10, 20), (20, 30)])
+    ledger = Table(spark, f"{tmp_path}/out/pay_changes").read().where("new_pay - old_pay = 20")
+    assert_same_rows(ledger.select("change"), [("insert",), ("delete",)])
