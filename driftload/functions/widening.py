@@ -18,6 +18,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+# A double holds every integer up to this size, and rounds some beyond it.
+EXACT_IN_DOUBLE = 2**53
+
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _NUMBER_TEXT = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 

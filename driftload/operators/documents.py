@@ -1,46 +1,54 @@
 """Turn the text of landed files into JSON records, and say why a file has none."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.expressions import once
+from driftload.functions.expressions import let, once
+from driftload.functions.json_text import PARSED_WHOLE, is_too_deep, outer_values, outline
 from driftload.functions.variants import MEMBERS, is_object, parse_strict
 
 # Files take effect in the order of these columns.
 FILE_ORDER = ("modified_at", "path")
 
 GOOD_VERDICTS = ("ok", "no_records")
+TOO_LARGE = "too_large"
 
 _NOT_BLANK = r"[^ \t\r\n]"
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """Add ``verdict``, ``record_count`` and the parsed ``document`` to files with a ``content``.
+def parse_documents(files: DataFrame, report_too_large: bool = False) -> DataFrame:
+    """Add ``verdict``, ``record_count`` and the parsed ``documents`` to files with a ``content``.
 
     A good file is one strict JSON value: an object, or an array of nothing but objects. Its verdict
     is ``ok``, or ``no_records`` for an empty array. Every other file is ``blank``, ``malformed`` or
-    ``not_records`` as a whole, and has neither a count nor a document.
+    ``not_records`` as a whole, and has neither a count nor documents.
+
+    Each document is a record or an array of records. A large file is parsed record by record, so
+    its size does not matter. A single record that is too large for the parser raises an error with
+    the file's ``path``, or, with ``report_too_large``, gives the verdict ``too_large``.
     """
-    content, document, count = F.col("content"), F.col("document"), F.col("record_count")
-    # Anything but an object turns into null here, and no value is copied.
-    objects = F.col("_objects")
-    all_objects = F.forall(objects, lambda record: record.isNotNull())
-    verdict = (
-        F.when(count > 0, "ok")
-        .when(count == 0, "no_records")
-        .when(document.isNotNull(), "not_records")
-        .when(content.rlike(_NOT_BLANK), "malformed")
-        .otherwise("blank")
-    )
-    return (
-        files.withColumn("document", once(parse_strict(content)))
-        .withColumn("_objects", records_of(document, "struct<>"))
-        .withColumn("record_count", once(F.when(all_objects, F.size(objects).cast("bigint"))))
-        .withColumns({"verdict": verdict, "document": F.when(count.isNotNull(), document)})
-        .drop("_objects")
+    content = F.col("content")
+    too_large = F.lit(TOO_LARGE) if report_too_large else too_large_error(F.col("path"))
+    whole = let(parse_strict(content), lambda parsed: _judged(parsed, F.array(parsed)))
+    parsed = F.when(F.octet_length(content) > PARSED_WHOLE, _by_record(content, too_large))
+    found = F.col("_parsed")
+    is_usable = found.verdict.isin(*GOOD_VERDICTS)
+    return files.withColumn("_parsed", once(parsed.otherwise(whole))).select(
+        *files.columns,
+        found.verdict.alias("verdict"),
+        F.when(is_usable, found.records).alias("record_count"),
+        F.when(is_usable, found.documents).alias("documents"),
     )
 
 
+def parse_value(text: Column, source: Column) -> Column:
+    """``parse_strict``, but a value too large for the parser raises an error that names ``source``."""
+    is_whole = (F.octet_length(text) > PARSED_WHOLE) & parse_strict(outline(text)).isNotNull()
+    return F.coalesce(parse_strict(text), F.when(is_whole, too_large_error(source)))
+
+
 def is_good() -> Column:
     """Whether a file with a ``verdict`` can be loaded."""
     return F.col("verdict").isin(*GOOD_VERDICTS)
@@ -58,20 +66,25 @@ def json_records(files: DataFrame) -> DataFrame:
     The file's columns are carried along, except for its ``content``.
     """
     carried = [name for name in files.columns if name != "content"]
-    records = F.posexplode_outer(records_of(F.col("document"))).alias("_place", "record")
+    return parsed_records(parse_documents(files).select(*carried, "documents"))
+
+
+def parsed_records(files: DataFrame) -> DataFrame:
+    """The same for files that have their ``documents`` already."""
+    records = F.posexplode_outer(F.flatten(F.transform("documents", lambda one: records_of(one))))
+    carried = [name for name in files.columns if name != "documents"]
     return (
-        parse_documents(files)
-        .select(*carried, records)
+        files.select(*carried, records.alias("_place", "record"))
         .where("_place IS NOT NULL")
         .selectExpr(*carried, "bigint(_place + 1) AS record_no", "record")
     )
 
 
-def record_members(good_files: DataFrame, name: str) -> DataFrame:
-    """One row per record of files that were checked before, with its members as a map ``name``."""
-    parsed = good_files.withColumn("_document", once(F.parse_json("content")))
+def record_members(files: DataFrame, name: str) -> DataFrame:
+    """One row per record in the files' ``documents``, with its members as a map ``name``."""
+    documents = files.withColumn("_document", F.explode("documents")).drop("documents")
     members = F.explode(records_of(F.col("_document"), MEMBERS))
-    return parsed.withColumn(name, members).drop("content", "_document")
+    return documents.withColumn(name, members).drop("_document")
 
 
 def json_lines(files: DataFrame) -> DataFrame:
@@ -83,7 +96,7 @@ def json_lines(files: DataFrame) -> DataFrame:
     return (
         files.select("path", F.posexplode(F.split("content", "\n")).alias("_place", "line"))
         .where(F.col("line").rlike(_NOT_BLANK))
-        .withColumn("_parsed", once(parse_strict(F.col("line"))))
+        .withColumn("_parsed", once(parse_value(F.col("line"), F.col("path"))))
         .select(
             "path",
             (F.col("_place") + 1).cast("bigint").alias("line_no"),
@@ -91,3 +104,49 @@ def json_lines(files: DataFrame) -> DataFrame:
             F.when(is_object(parsed), parsed).alias("record"),
         )
     )
+
+
+def _by_record(content: Column, too_large: Column) -> Column:
+    def parsed(text: Column) -> Column:
+        is_small = F.octet_length(text) <= PARSED_WHOLE
+        return F.struct(F.try_parse_json(text).alias("value"), is_small.alias("is_small"))
+
+    def judged(values: Column, outlined: Column) -> Column:
+        is_broken = F.exists(values, lambda one: one.value.isNull() & one.is_small)
+        fault = (
+            F.when(is_broken | ~F.is_valid_utf8(content), "malformed")
+            .when(F.exists(values, lambda one: one.value.isNull()), too_large)
+            .when(F.exists(values, lambda one: ~is_object(one.value)), "not_records")
+        )
+        excuse = F.when(is_too_deep(outlined), too_large)
+        return let(parse_strict(outlined), lambda rest: _judged(rest, values.value, fault, excuse))
+
+    values = F.transform(outer_values(content), parsed)
+    return let(values, lambda bound: let(outline(content), partial(judged, bound)))
+
+
+def _judged(
+    document: Column, documents: Column, fault: Column | None = None, excuse: Column | None = None
+) -> Column:
+    """The verdict on a parsed file or outline.
+
+    It gives way to a ``fault`` within the records, or to an ``excuse`` for not having been parsed.
+    """
+
+    def with_count(count: Column) -> Column:
+        unparsed = F.when(F.col("content").rlike(_NOT_BLANK), "malformed").otherwise("blank")
+        counted = F.when(count > 0, "ok").when(count == 0, "no_records").otherwise("not_records")
+        unparsed, counted = F.coalesce(F.lit(excuse), unparsed), F.coalesce(F.lit(fault), counted)
+        verdict = F.when(document.isNull(), unparsed).otherwise(counted)
+        parts = {"verdict": verdict, "records": count, "documents": documents}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    # Anything but an object turns into null here, and no value is copied.
+    objects = records_of(document, "struct<>")
+    return let(F.when(F.forall(objects, F.isnotnull), F.size(objects).cast("bigint")), with_count)
+
+
+def too_large_error(source: Column) -> Column:
+    """Raises an error that says which file or row holds a value beyond the parser's limits."""
+    problem = F.lit(" holds a single JSON value that is too large to be parsed.")
+    return F.raise_error(F.concat(source, problem))

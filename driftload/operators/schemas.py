@@ -10,39 +10,85 @@ from pyspark.sql import functions as F
 
 from driftload.functions.expressions import once
 from driftload.functions.variants import SCALAR_KINDS
-from driftload.operators.documents import FILE_ORDER, json_records, parse_documents
+from driftload.operators.documents import (
+    FILE_ORDER,
+    TOO_LARGE,
+    is_good,
+    parse_documents,
+    parsed_records,
+)
 from driftload.operators.json_walk import FIELD, json_values
 from driftload.operators.shapes import (
     as_leaf,
+    common_shape,
     common_type,
     describe,
     field_of,
     is_leaf,
     may_hide_fields,
-    shape_of,
+    shape_of_all,
     with_nodes,
 )
 from driftload.operators.skew import join_lookup
-from driftload.session import configured
+from driftload.session import with_settings
 from driftload.sources.scratch import stage
 
+# Otherwise keys that differ only in case may be taken for one when types are merged.
+_EXACT_KEYS = {"spark.sql.caseSensitive": "true"}
+
 
-def inspect_files(files: DataFrame, keep_content: Column | bool = False) -> DataFrame:
+def inspect_files(
+    files: DataFrame, keep_records: Column | bool = False, keep_bad: bool = False
+) -> DataFrame:
     """Add ``verdict``, ``record_count`` and, if a file has records, ``shape`` and ``shape_id``.
 
     The id is a hash that stands in for the long text of the shape in joins and sorts. The result
-    is staged. It holds the ``content`` only of the files that meet ``keep_content``.
+    is staged. It holds the parsed ``documents`` of the files that meet ``keep_records``, which may
+    refer to the shape and to ``has_long_digits``: whether a number may be too long for a double.
+    With ``keep_bad``, bad files keep their ``content``, and ``too_large`` is a verdict like others.
     """
-    shape = F.when(F.col("record_count") > 0, shape_of(F.col("document")))
+    shape = F.when(F.col("record_count") > 0, shape_of_all(F.col("documents")))
     inspected = (
-        parse_documents(files)
+        parse_documents(files, report_too_large=keep_bad)
+        .withColumn("has_long_digits", F.col("content").rlike(r"[0-9](?<![.0-9].)[0-9]{15}"))
+        .withColumn("content", F.when(~is_good() & keep_bad, F.col("content")))
         .withColumn("shape", once(shape))
-        .withColumn("shape_id", F.sha2("shape", 256))
-        .withColumn("content", F.when(F.lit(keep_content), F.col("content")))
-        .drop("document")
+        .withColumns({"shape_id": F.sha2("shape", 256), "opens_file": F.lit(True)})
+        .withColumn("documents", F.when(F.lit(keep_records), F.col("documents")))
+    )
+    return stage(with_settings(inspected, _EXACT_KEYS))
+
+
+def inspect_parts(parts: DataFrame) -> DataFrame:
+    """The same for files that ``read_parts`` has cut, with all records kept and no content.
+
+    Each part keeps its row and its own documents, and describes its whole file in all else.
+    """
+    marked = parts.withColumn("is_held", F.isnotnull("content"))
+    inspected = inspect_files(marked, keep_records=True, keep_bad=True)
+    verdicts = F.collect_set(F.when(F.col("is_held"), F.col("verdict")).otherwise(TOO_LARGE))
+    has_gap = F.array_contains(verdicts, "no_records") & (F.count("*") > 1)
+    gravest_first = F.lit(["blank", "malformed", TOO_LARGE, "not_records", "no_records", "ok"])
+    verdict = F.when(has_gap, "malformed").otherwise(F.array_intersect(gravest_first, verdicts)[0])
+    totals = inspected.groupBy("path").agg(
+        verdict.alias("verdict"), F.sum("record_count").alias("record_count")
+    )
+    records = parsed_records(inspected.select("path", "documents"))
+    shapes = records.groupBy("path").agg(common_shape(F.col("record")).alias("shape"))
+    files = stage(with_settings(totals.join(shapes, "path", "left"), _EXACT_KEYS))
+    own = inspected.drop("verdict", "record_count", "shape", "content", "is_held")
+    good_only = ("record_count", "shape", "documents")
+    return (
+        join_lookup(own, files, ["path"])
+        .withColumns({name: F.when(is_good(), F.col(name)) for name in good_only})
+        .withColumns({"shape_id": F.sha2("shape", 256), "opens_file": F.col("start") == 0})
+        .drop("start")
     )
-    with configured(files.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        return stage(inspected)
+
+
+def one_per_file(inspected: DataFrame) -> DataFrame:
+    """The inspected files without the further rows of those that are cut into parts."""
+    return inspected.where("opens_file")
 
 
 class FileSchemas:
@@ -55,7 +101,7 @@ class FileSchemas:
     """
 
     def __init__(self, inspected: DataFrame):
-        with_records = inspected.where("shape_id IS NOT NULL")
+        with_records = one_per_file(inspected).where("shape_id IS NOT NULL")
         self.files = with_records.select(*FILE_ORDER, "shape_id")
         distinct = with_records.groupBy("shape_id", "shape").agg(
             F.count("*").alias("file_count"),
@@ -94,9 +140,9 @@ class FileSchemas:
             .groupBy("route", "type")
             .agg(F.count("hides").alias("hidden_by"))
             .where("hidden_by = 0")
-            .select(as_leaf(node).alias("leaf"))
-            .groupBy("leaf.field")
-            .agg(F.max("leaf").alias("leaf"))
+            .groupBy(field_of(F.col("route")))
+            .agg(F.max("route").alias("route"), common_type("type").alias("type"))
+            .select(as_leaf(F.col("route"), F.col("type")).alias("leaf"))
             .select("leaf.*")
         )
 
@@ -105,7 +151,7 @@ def file_layouts(inspected: DataFrame) -> DataFrame:
     """``path`` and ``layout``: the sorted fields at which a file holds a string, number or boolean.
 
     Files without any are left out. A layout follows from the shape unless that ``may_hide_fields``.
-    Only those files are read value by value, so their content must have been kept.
+    Only those files are read value by value, so their records must have been kept.
     """
     plain = inspected.where(~may_hide_fields())
     used = F.filter("nodes", lambda node: is_leaf(node) & (node["type"] != "void"))
@@ -114,7 +160,7 @@ def file_layouts(inspected: DataFrame) -> DataFrame:
     layouts = stage(shapes.select("shape_id", layout.alias("layout"))).where("size(layout) > 0")
     by_shape = join_lookup(plain.select("path", "shape_id"), layouts, ["shape_id"])
 
-    records = json_records(inspected.where(may_hide_fields()).select("path", "content"))
+    records = parsed_records(inspected.where(may_hide_fields()).select("path", "documents"))
     by_value = (
         json_values(records, FIELD)
         .where(F.col("kind").isin(*SCALAR_KINDS))

@@ -14,7 +14,7 @@ The shape above has the nodes ``[id]`` string, ``[tags]`` array and ``[tags, nul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.expressions import once
+from driftload.functions.expressions import let, once
 
 # One node of a shape: its key if it has one, its type, and the brackets that follow.
 _TOKEN = r"(?:((?:`[^`]*`)++|\w++): )?([A-Z]++)(<?>*)"
@@ -52,10 +52,6 @@ _SCHEMA_TEXT = f"""concat(
              ELSE node.type END)), ''),
     repeat('>', nvl({_OPEN_AFTER.format("try_element_at(nodes, -1)")}, 1)))"""
 
-# The key 'a.b' and the key 'b' inside 'a' are one field; it takes the later type of the two.
-_DISTINCT_LEAVES = """filter(
-    leaves, (leaf, place) -> NOT leaf.field <=> get(leaves, place + 1).field)"""
-
 _FINGERPRINT = """sha2(array_join(
     sort_array(transform(leaves, leaf -> leaf.field || ':' || leaf.field_type)), ','), 256)"""
 
@@ -66,13 +62,36 @@ def shape_of(document: Column) -> Column:
     Spark may take keys that differ only in case for one when it merges the elements of an array,
     unless ``spark.sql.caseSensitive`` is on while the job runs.
     """
-    record_type = F.regexp_replace(F.schema_of_variant(document), r"(?s)\AARRAY<(.*)>\z", "$1")
+    return _as_shape(F.schema_of_variant(document))
+
+
+def shape_of_all(documents: Column) -> Column:
+    """The common shape of a file's ``documents``: that of one example of each of their types."""
+
+    def examples(typed: Column) -> Column:
+        firsts = F.filter(typed, lambda one, at: ~one.type.eqNullSafe(F.get(typed, at - 1).type))
+        return F.to_variant_object(F.transform(firsts, lambda one: documents[one.at]))
+
+    typed = F.transform(
+        documents, lambda one, at: F.struct(F.schema_of_variant(one).alias("type"), at.alias("at"))
+    )
+    several = let(F.sort_array(typed), examples)
+    return shape_of(F.when(F.size(documents) == 1, documents[0]).otherwise(several))
+
+
+def common_shape(record: Column) -> Column:
+    """An aggregate: the common shape of records in different rows."""
+    return _as_shape(F.schema_of_variant_agg(record))
+
+
+def _as_shape(type_text: Column) -> Column:
+    record_type = F.regexp_replace(type_text, r"(?s)\AARRAY<(.*)>\z", "$1")
     # The precision of a decimal follows its value, and is left out. Quoted keys are passed over.
     return F.regexp_replace(record_type, r"(`[^`]*`)|\(\d+,\d+\)", "$1")
 
 
 def may_hide_fields() -> Column:
-    """Whether a ``shape`` may have a mixed node, so that only the text tells what lies beneath."""
+    """Whether a ``shape`` may have a mixed node, so that only its records tell what lies beneath."""
     return F.col("shape").contains("VARIANT")
 
 
@@ -94,28 +113,41 @@ def describe(shapes: DataFrame) -> DataFrame:
     - ``schema``: the records' type as text, such as ``struct<id:string,tags:array<string>>``.
     - ``version``: what ``schema_version`` makes of that text.
     """
-    leaves = F.sort_array(F.transform(F.filter("nodes", is_leaf), as_leaf))
+    named = F.transform(
+        F.filter("nodes", is_leaf),
+        lambda node: F.struct(field_of(node["route"]).alias("field"), node.alias("node")),
+    )
+    leaves = let(F.sort_array(named), _one_leaf_per_field)
     return (
         with_nodes(shapes)
         .withColumns({"leaves": leaves, "schema": F.expr(_SCHEMA_TEXT)})
-        .withColumn("leaves", F.expr(_DISTINCT_LEAVES))
         .withColumns({"fingerprint": F.expr(_FINGERPRINT), "version": schema_version("schema")})
     )
 
 
+def _one_leaf_per_field(named: Column) -> Column:
+    """The key 'a.b' and the key 'b' inside 'a' are one field, typed over the values of both."""
+
+    def leaf(one: Column, at: Column) -> Column:
+        alike = F.filter(named, lambda other: other.field == one.field)
+        has_twin = one.field == F.get(named, at - 1).field
+        node_type = F.when(has_twin, _type_for(alike.node.type)).otherwise(one.node.type)
+        is_last = ~one.field.eqNullSafe(F.get(named, at + 1).field)
+        return F.when(is_last, as_leaf(one.node.route, node_type))
+
+    return F.array_compact(F.transform(named, leaf))
+
+
 def is_leaf(node: Column) -> Column:
     """Whether a node is no container."""
     return ~node["type"].isin("struct", "array")
 
 
-def as_leaf(node: Column) -> Column:
+def as_leaf(route: Column, node_type: Column) -> Column:
     """A node as the outside sees it: ``field``, ``field_type`` and ``route``."""
-    field_type = F.when(node["type"].isin("void", "mixed"), "string").otherwise(node["type"])
-    return F.struct(
-        field_of(node["route"]).alias("field"),
-        field_type.alias("field_type"),
-        node["route"].alias("route"),
-    )
+    field_type = F.when(node_type.isin("void", "mixed"), "string").otherwise(node_type)
+    field = field_of(route)
+    return F.struct(field.alias("field"), field_type.alias("field_type"), route.alias("route"))
 
 
 def field_of(route: Column) -> Column:
@@ -126,7 +158,11 @@ def field_of(route: Column) -> Column:
 
 def common_type(node_type: Column | str) -> Column:
     """An aggregate: the type of a node that holds values of all these types."""
-    seen = F.sort_array(F.array_remove(F.collect_set(node_type), "void"))
+    return _type_for(F.collect_set(node_type))
+
+
+def _type_for(node_types: Column) -> Column:
+    seen = F.sort_array(F.array_except(node_types, F.lit(["void"])))
     return (
         F.when(F.size(seen) == 0, "void")
         .when(F.size(seen) == 1, seen[0])

@@ -7,9 +7,8 @@ from pyspark.sql.types import BooleanType, DataType, NumericType
 from driftload.functions.expressions import finite, quoted
 from driftload.ingest.columns import ColumnPlan
 from driftload.ingest.feed import STAFF
-from driftload.ingest.fields import fields_of
+from driftload.ingest.fields import fields_of, needs_records
 from driftload.operators.schemas import FileSchemas, inspect_files
-from driftload.operators.shapes import may_hide_fields
 from driftload.operators.skew import join_lookup
 from driftload.sources.scratch import stage, workspace
 from driftload.sources.warehouse import Warehouse
@@ -31,12 +30,12 @@ def preview_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse.read("employees")
     with workspace(spark):
-        inspected = inspect_files(warehouse.landed_files(FILE_SUFFIX), may_hide_fields())
+        inspected = inspect_files(warehouse.landed_files(FILE_SUFFIX), needs_records())
         fields, _ = fields_of(inspected, FileSchemas(inspected))
 
     stored_types = {name.lower(): type_name for name, type_name in stored.dtypes}
     changes = []
-    for name, column in ColumnPlan(STAFF, fields, stored=stored.schema).columns.items():
+    for name, column in ColumnPlan(STAFF, fields, stored=stored).columns.items():
         old, new, cause = stored_types.get(name), column.data_type.simpleString(), column.typed_by
         if old != new:
             change = "add" if old is None else "widen"

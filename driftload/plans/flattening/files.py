@@ -40,10 +40,11 @@ def rebuild_full_table(
     """Build ``employees`` anew from the kept files, as the load would, and return all of it.
 
     It has a column for every field that any good file ever brought, even if only in rows that were
-    replaced since. No file is moved, so this is the way back after losing the table.
+    replaced since. Beside the load's columns, each field within a deeper array has a typed array
+    column. No file is moved, so this is the way back after losing the table.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     with workspace(spark):
         files = warehouse.landed_files(FILE_SUFFIX)
-        batch = FileBatch(inspect_files(files, keep_content=True), STAFF)
-        return warehouse.publish("employees", batch.merged(run_time))
+        batch = FileBatch(inspect_files(files, keep_records=True), STAFF)
+        return warehouse.publish("employees", batch.new_rows(run_time, nested=True))

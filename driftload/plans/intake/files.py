@@ -49,7 +49,7 @@ def quarantine_bad_files(
     is_bad = ~is_good()
     checked = stage(
         parse_documents(warehouse.landed_files(FILE_SUFFIX))
-        .drop("document")
+        .drop("documents")
         .withColumn("content", F.when(is_bad, F.col("content")))
     )
     warehouse.output("quarantined_files").replace(checked.where(is_bad).drop("record_count"))

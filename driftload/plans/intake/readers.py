@@ -15,12 +15,11 @@ from driftload.functions.variants import (
     as_declared,
     kind_of,
     number_value,
-    parse_strict,
     text_member,
     text_value,
     typed_member,
 )
-from driftload.operators.documents import json_lines, json_records
+from driftload.operators.documents import json_lines, json_records, parse_value
 from driftload.operators.json_walk import FIELD, json_values
 from driftload.operators.shapes import common_type
 from driftload.operators.skew import join_lookup
@@ -116,7 +115,7 @@ def expand_json_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row carries the type inferred for its key over the whole table.
     """
-    members = parse_strict(F.col("props")).try_cast(MEMBERS)
+    members = parse_value(F.col("props"), F.expr("'Event ' || event_id")).try_cast(MEMBERS)
     value, kind = F.col("value"), F.col("kind")
     values = stage(
         Warehouse(spark, data_dir)

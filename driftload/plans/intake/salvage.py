@@ -6,8 +6,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.variants import is_object, parse_strict
-from driftload.operators.documents import is_good, parse_documents
+from driftload.functions.variants import is_object
+from driftload.operators.documents import is_good, parse_documents, parse_value
 from driftload.sources.scratch import stage
 from driftload.sources.warehouse import Warehouse
 from driftload.staff import FILE_SUFFIX
@@ -46,7 +46,7 @@ def whole_records(files: DataFrame) -> DataFrame:
     """``path``, ``value_no`` and the text of each strict JSON object before a file's damage."""
     return (
         files.select("path", F.posexplode(_leading_values("content")).alias("place", "record"))
-        .where(is_object(parse_strict(F.col("record"))))
+        .where(is_object(parse_value(F.col("record"), F.col("path"))))
         .selectExpr("path", "bigint(place + 1) AS value_no", "record")
     )
 

@@ -80,7 +80,7 @@ def sampled_schema_inference(
     fraction = 1.25 * needed / max(landed, 1)
     while True:
         picked = warehouse.landed_files(FILE_SUFFIX).where(lot < fraction)
-        sample = inspect_files(picked, keep_content=may_hide_fields())
+        sample = inspect_files(picked, keep_records=may_hide_fields())
         size = sample.where(is_good()).count()
         if size >= needed or fraction >= 1:
             break
@@ -125,7 +125,7 @@ def schema_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_layouts(warehouse: Warehouse) -> DataFrame:
     files = warehouse.landed_files(FILE_SUFFIX)
-    return file_layouts(inspect_files(files, keep_content=may_hide_fields()))
+    return file_layouts(inspect_files(files, keep_records=may_hide_fields()))
 
 
 def _distinct(layouts: DataFrame) -> DataFrame:

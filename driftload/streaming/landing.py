@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from driftload.functions.times import current_second
 from driftload.ingest.loader import Loader
-from driftload.operators.documents import FILE_ORDER
 from driftload.operators.schemas import FileSchemas
 from driftload.sources.scratch import workspace
 from driftload.sources.warehouse import Warehouse
@@ -29,10 +28,8 @@ def watch_landing(
     just the files that are still waiting, and the loader makes each of them count once.
     """
 
-    def write_batch(waiting: DataFrame, label: str) -> None:
-        if pace.files_per_batch is not None:
-            waiting = waiting.orderBy(*FILE_ORDER).limit(pace.files_per_batch)
-        loader.load_listed(waiting, clock())
+    def write_batch(waiting: DataFrame, label: str) -> int:
+        return loader.load_listed(waiting, clock(), most=pace.files_per_batch)
 
     files = loader.locations.pending_stream(loader.spark, loader.feed)
     progress = f"{loader.locations.tables}/landing_progress"

@@ -1,7 +1,9 @@
 """Run a stream into tables, so that a batch which is repeated after a stop counts once."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -46,12 +48,20 @@ def run_stream(
     """Call ``write_batch`` with each batch and its label, which is the same if it is repeated.
 
     A stream has caught up when it has taken what was there at its start, or, ``until_drained``,
-    when its source has nothing left.
+    when its source has nothing left or ``write_batch`` returns 0, having found nothing to do.
     """
-    spark = stream.sparkSession
+    spark, drains = stream.sparkSession, until_drained and not pace.poll_every
+    drained = Event()
+
+    def write(batch: DataFrame, number: int) -> None:
+        if drained.is_set():
+            return
+        if write_batch(batch, f"batch-{number}") == 0 and drains:
+            drained.set()
+
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: write_batch(batch, f"batch-{number}"))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
     if pace.poll_every:
@@ -62,13 +72,14 @@ def run_stream(
     # A query keeps the settings with which it started.
     with configured(spark, unset):
         query = writer.start()
-    try:
-        if until_drained and not pace.poll_every:
-            query.processAllAvailable()
-        else:
-            query.awaitTermination()
-    finally:
-        query.stop()
+    with ThreadPoolExecutor(max_workers=1) as watcher:
+        try:
+            ended = watcher.submit(query.processAllAvailable if drains else query.awaitTermination)
+            ended.add_done_callback(lambda _: drained.set())
+            drained.wait()
+        finally:
+            query.stop()
+    ended.result()
 
 
 def read_or_empty(table: Table, schema: StructType | str) -> DataFrame:

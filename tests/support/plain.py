@@ -102,7 +102,13 @@ def leaf_routes(records: list[dict]) -> dict[tuple, str]:
 
 
 def leaves(records: list[dict]) -> dict[str, str]:
-    return {field(steps): name for steps, name in leaf_routes(records).items()}
+    """Leaves that are spelt alike are typed over all their values together."""
+    routes = leaf_routes(records)
+    values = {field(steps): [] for steps in routes}
+    for steps, value in (found for record in records for found in walk(record)):
+        if tuple(step if isinstance(step, str) else 0 for step in steps) in routes:
+            values[field(steps)].append(value)
+    return {name: infer(seen) for name, seen in values.items()}
 
 
 def type_text(inferred) -> str:
