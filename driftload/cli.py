@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftload.functions.times import current_second
 from driftload.ingest.archive import Locations
+from driftload.ingest.erasure import erase_departed
 from driftload.ingest.feed import STAFF, Feed
-from driftload.ingest.loader import Loader
+from driftload.ingest.loader import Loader, Safeguards, database_loader
 from driftload.jobs import all_jobs
 from driftload.session import get_session
 from driftload.sources.catalog import CatalogTable
-from driftload.sources.database import DatabaseTable
 from driftload.sources.keyed_table import KeyedTable
 from driftload.sources.scratch import workspace
+from driftload.sources.store import Table
 from driftload.streaming.landing import watch_landing
 from driftload.streaming.runner import Pace
 
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    """The commands ``load``, ``watch`` and ``show``, and ``run`` with one subcommand per job."""
+    """The commands ``load``, ``watch``, ``erase``, ``show``, and ``run`` with one for each job."""
     parser = ArgumentParser(prog="driftload", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -63,6 +64,11 @@ def build_parser() -> ArgumentParser:
     _add_pace_options(watch)
     watch.set_defaults(command=_watch)
 
+    erase = commands.add_parser("erase", help="erase people who have left from files and table")
+    erase.add_argument("--archive", required=True, help="the folder below which files are kept")
+    erase.add_argument("--tables", required=True, help="the folder of the table and the report")
+    erase.set_defaults(command=_erase)
+
     show = commands.add_parser("show", help="show or copy a table that a load or a job has stored")
     show.add_argument("path", help="the table's folder")
     show.add_argument("--key", nargs="+", default=[STAFF.key], help="its key, if it is merged")
@@ -91,6 +97,13 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     watch_landing(_loader(spark, options), _gathered(Pace, options))
 
 
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    table = KeyedTable(spark, f"{options.tables}/{STAFF.table}", [STAFF.key])
+    report = Table(spark, f"{options.tables}/erasure_report")
+    erase_departed(spark, table, options.archive, report)
+    report.read().where("needs_review").show(truncate=False)
+
+
 def _show(spark: SparkSession, options: Namespace) -> None:
     _hand_over(KeyedTable(spark, options.path, options.key).read(), options)
 
@@ -112,15 +125,14 @@ def _hand_over(result: DataFrame, options: Namespace) -> None:
 
 def _loader(spark: SparkSession, options: Namespace) -> Loader:
     locations, feed = _gathered(Locations, options), _gathered(Feed, options)
-    target = mirror = None
+    safeguards, target = _gathered(Safeguards, options), None
+    if options.url:
+        connection = options.url, options.options, options.connections
+        return database_loader(spark, locations, *connection, feed, safeguards)
     if options.view:
         table = KeyedTable(spark, f"{locations.tables}/{feed.table}", [feed.key])
         target = CatalogTable(table, options.view)
-    elif options.url:
-        in_database = partial(DatabaseTable, spark, options.url, options=options.options)
-        target = in_database(feed.table, connections=options.connections)
-        mirror = in_database("schema_history", connections=1)
-    return Loader(spark, locations, target, feed=feed, history_mirror=mirror)
+    return Loader(spark, locations, target, feed=feed, safeguards=safeguards)
 
 
 def _gathered[Settings](kind: type[Settings], options: Namespace) -> Settings:
@@ -139,6 +151,14 @@ def _add_load_options(parser: ArgumentParser) -> None:
     feed.add_argument("--key", default=STAFF.key, type=str.lower, help="the field to replace by")
     feed.add_argument("--known-fields", default=STAFF.known_fields, help="the expected schema")
 
+    failing = parser.add_argument_group("what makes a single file fail while the others load")
+    for flag, meaning in {
+        "--require-key": "it would give a row without a key",
+        "--keep-archived": "its place in the archive is taken",
+        "--isolate-errors": "opening, merging or moving it raises an error",
+    }.items():
+        failing.add_argument(flag, action="store_true", help=meaning)
+
     target = parser.add_argument_group("the target; by default Parquet under --tables")
     where = target.add_mutually_exclusive_group()
     where.add_argument("--view", help="also show the table under this name in Spark's catalog")
