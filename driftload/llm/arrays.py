@@ -49,10 +49,10 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts end to end, and their offsets."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-    return points, offsets_of(list(map(len, texts)))
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts end to end, and their offsets. Null counts as empty."""
+    points = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+    return points, offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
 
 
 def wide_hashes(values: Iterable[bytes]) -> np.ndarray:

@@ -1,52 +1,77 @@
-"""Token ids by a byte-level BPE file of the ``tokenizers`` library."""
+"""Token ids by a file of the ``tokenizers`` library, with a short cut for byte-level BPE."""
 
 import json
-from itertools import batched
+import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from driftload.llm.arrays import offsets_of
+from driftload.llm.arrays import flat_bytes, offsets_of, runs
 from driftload.llm.word_cache import WordCache
 
+# How a byte-level tokenizer splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Its vocabulary writes these bytes as themselves, and the others in order from U+0100 on.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The second to last byte of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_WORDS_PER_CALL = 256
 
 
 class ByteTokenizer:
     """Gives the ids that the library gives for whole texts, without special tokens added.
 
     A byte-level tokenizer never joins a space to a visible character before it. Texts are cut
-    there, and the library sees only the words that are new. Any other kind gets the whole texts.
+    there, and only new words are encoded: the plain ones by ``tiktoken``, which makes the same
+    merges several times faster. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
+        self._words = WordCache()
         settings = json.loads(definition)
-        self._words = WordCache(self._spell) if _works_word_by_word(settings) else None
-        vocabulary = self._tokenizer.get_vocab()
-        self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._ranks = _byte_ranks(settings) if _works_word_by_word(settings) else {}
+        added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+        tokens = self._ranks | added
+        self._sizes = np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int64)
+        openers = re.escape("".join({token.decode()[0] for token in added}))
+        # Plain words hold no added token, are short, and can be joined without merging.
+        self._plain = rf"^ [^\x00{openers}]{{0,64}}[^\pC\pZ{openers}]$"
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, which is empty for null."""
-        if self._words:
-            return self._words.encode(texts, _opens_word)
+        if self._ranks:
+            return self._words.encode(texts, _opens_word, self._spell)
         whole = texts.fill_null("").to_pylist()
         encoded = self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
 
-    def _spell(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> Encoding:
+        return Encoding("words", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+
+    def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = flat_bytes(words)
         ids = []
-        for some in batched(words, _WORDS_PER_CALL):
-            ids += self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+        for is_plain, run in runs(pc.match_substring_regex(words, self._plain).to_numpy(False)):
+            if is_plain:
+                text = str(data[offsets[run.start] : offsets[run.stop]], "utf-8")
+                ids += self._merger.encode_ordinary(text)
+            else:
+                options = {"is_pretokenized": True, "add_special_tokens": False}
+                ids += self._tokenizer.encode(words[run].to_pylist(), **options).ids
         ids = np.array(ids, np.int32)
-        word_bounds = offsets_of(list(map(len, map(str.encode, words))))
-        return ids, offsets_of(self._sizes[ids]).searchsorted(word_bounds)
+        return ids, offsets_of(self._sizes[ids]).searchsorted(offsets)
 
 
 def _works_word_by_word(settings: dict) -> bool:
@@ -58,6 +83,7 @@ def _works_word_by_word(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(map(_stays_in_its_word, settings["added_tokens"]))
+        and _merges_in_order_of_id(model)
     )
 
 
@@ -66,6 +92,23 @@ def _stays_in_its_word(token: dict) -> bool:
     return visible and not (token["lstrip"] or token["rstrip"])
 
 
+def _merges_in_order_of_id(model: dict) -> bool:
+    ids = [model["vocab"][token] for token in _merged_tokens(model)]
+    return bool(ids) and ids == sorted(set(ids))
+
+
+def _merged_tokens(model: dict) -> list[str]:
+    return ["".join(merge).replace(" ", "") for merge in model.get("merges", [])]
+
+
+def _byte_ranks(settings: dict) -> dict[bytes, int]:
+    """The id of each single byte and of each merge."""
+    hidden = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=256))
+    tokens = [*map(chr, (*_VISIBLE_BYTES, *hidden)), *_merged_tokens(settings["model"])]
+    vocabulary = settings["model"]["vocab"]
+    return {token.translate(hidden).encode("latin-1"): vocabulary[token] for token in tokens}
+
+
 def _opens_word(data: np.ndarray) -> np.ndarray:
     """The spaces that certainly follow a character which is not white space."""
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2

@@ -76,7 +76,7 @@ class PrefixHashes:
     """The prefix arrays of a batch of texts. Methods take and return one value for each text."""
 
     def __init__(self, texts: pa.Array):
-        points, offsets = code_points(texts.fill_null("").to_pylist())
+        points, offsets = code_points(texts)
         self._starts, self.lengths = offsets[:-1], np.diff(offsets)
         blocks = len(points) // _BLOCK + 1
         digits = np.zeros((blocks, _BLOCK), np.uint32)

@@ -77,12 +77,11 @@ class Packer:
         )
 
     def _pieces(self, docs: DataFrame, with_ids: bool) -> DataFrame:
-        definition = Path(self.tokenizer_path).read_text(encoding="utf-8")
+        tokenizer = ByteTokenizer(Path(self.tokenizer_path).read_text(encoding="utf-8"))
         schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
         cut = partial(_cut, capacity=self.capacity, end_id=self.end_id)
 
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = ByteTokenizer(definition)
             for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
                 pieces = cut(some, tokenizer.encode(some["text"]))
                 yield pieces if with_ids else pieces.drop_columns(["ids"])

@@ -101,9 +101,9 @@ class PieceCodec:
         return F.arrow_udf(both_ways, "ids array<int>, restored boolean")(text)
 
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
-        words = WordCache(self._spell)
+        words = WordCache()
         for texts in (batch[rows] for batch in batches for rows in slices(batch)):
-            ids = words.encode(self._normalized(texts), _opens_word)
+            ids = words.encode(self._normalized(texts), _opens_word, self._spell)
             yield texts, pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
     def _decoded(self, lists: pa.Array) -> pa.Array:
@@ -130,7 +130,7 @@ class PieceCodec:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         return texts
 
-    def _spell(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words. Characters without a piece become their bytes, or one id per run."""
         points, offsets = code_points(words)
         pieces, ends = self.segmenter.split(points, offsets)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
 
 from driftload.llm.arrays import code_points
 
@@ -171,7 +172,7 @@ def _extended(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 def _hashes(strings: list[str]) -> np.ndarray:
-    points, offsets = code_points(strings)
+    points, offsets = code_points(pa.array(strings))
     hashes = np.zeros(len(strings), np.uint64)
     for reach in range(max(map(len, strings))):
         longer = np.flatnonzero(np.diff(offsets) > reach)

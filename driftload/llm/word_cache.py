@@ -1,47 +1,43 @@
 """Encode texts word by word, so that each distinct word of a task is worked out about once."""
 
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
 from driftload.llm.arrays import cut_bytes, flat_bytes
 
-# These bound the memory of the cache. Words beyond them are encoded again when they return.
-_MOST_WORDS = 400_000
-_LONGEST_WORD = 64
+# The cache holds the first words that come, up to so many bytes. Frequent words come early.
+_MOST_BYTES = 4 * 2**20
 _ID_BYTES = 4
 
+# Turns an array of words into their ids, end to end, and the offsets of these.
+Speller = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 class WordCache:
-    """Wraps ``spell``, which turns words into their ids end to end and the offsets of these."""
+    """The ids of the words that one tokenizer has seen."""
 
-    def __init__(self, spell: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._spell = spell
-        self._known: dict[str, bytes] = {}
+    def __init__(self):
+        self._words = self._spellings = pa.array([], pa.large_binary())
 
-    def encode(self, texts: pa.Array, opens_word: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+    def encode(
+        self, texts: pa.Array, opens_word: Callable[[np.ndarray], np.ndarray], spell: Speller
+    ) -> pa.Array:
         """The ids of each text. ``opens_word`` marks the bytes before which no token goes on."""
         data, offsets = flat_bytes(texts)
         is_cut = np.append(opens_word(data), True)
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        spellings = self._spellings(words.dictionary.cast(pa.large_string()).to_numpy(False))
-        ids, bounds = flat_bytes(pa.array(spellings, pa.large_binary()).take(words.indices))
+        cuts, known = np.flatnonzero(is_cut), len(self._words)
+        # Words are numbered as they first appear, so the known ones keep their places.
+        words = pa.concat_arrays([self._words, cut_bytes(data, cuts)]).dictionary_encode()
+        spellings = self._spellings
+        if len(new := words.dictionary[known:]):
+            ids, bounds = spell(new.cast(pa.large_string()))
+            spelt = cut_bytes(ids.astype("<i4").view(np.uint8), bounds * _ID_BYTES)
+            spellings = pa.concat_arrays([spellings, spelt])
+        kept = flat_bytes(words.dictionary)[1].searchsorted(_MOST_BYTES, "right") - 1
+        self._words, self._spellings = words.dictionary[:kept], spellings[:kept]
+        ids, bounds = flat_bytes(spellings.take(words.indices[known:]))
         id_offsets = bounds[cuts.searchsorted(offsets)] // _ID_BYTES
         return pa.ListArray.from_arrays(id_offsets.astype(np.int32), ids.view("<i4"))
-
-    def _spellings(self, words: np.ndarray) -> list[bytes]:
-        spellings = list(map(self._known.get, words))
-        missing = [place for place, spelling in enumerate(spellings) if spelling is None]
-        if missing:
-            ids, offsets = self._spell(words[missing].tolist())
-            packed, bounds = ids.astype("<i4").tobytes(), (offsets * _ID_BYTES).tolist()
-            for place, start, end in zip(missing, bounds, bounds[1:]):
-                spellings[place] = packed[start:end]
-            for place in islice(missing, _MOST_WORDS - len(self._known)):
-                if len(words[place]) <= _LONGEST_WORD:
-                    self._known[words[place]] = spellings[place]
-        return spellings

@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -52,7 +53,7 @@ def test_splits_against_brute_force(seed):
     words = ["".join(dice.choices("ab", k=dice.randint(1, 11))) for _ in range(200)]
 
     def split(is_merged):
-        numbers, _ = Segmenter(pieces, is_merged).split(*code_points(words))
+        numbers, _ = Segmenter(pieces, is_merged).split(*code_points(pa.array(words)))
         return [list(pieces)[number] for number in numbers]
 
     assert split(True) == [part for word in words for part in merged(word, pieces)]
