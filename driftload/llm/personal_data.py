@@ -102,12 +102,12 @@ def mention_pattern(found_people: Column) -> Column:
 def kind_of(mention: Column) -> Column:
     """The kind of a mention. It is null for a long number that fails a card's check digit.
 
-    Sixteen digits that begin like a card count even then, as a mistyped card tells nearly as much.
+    Sixteen digits, the usual length, count even then, as a mistyped card tells nearly as much.
     """
     forms = (F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in _FORMS.items())
     kind = F.coalesce(*forms, F.lit("name"))
     digits = _digits(mention)
-    is_card = digits.rlike(r"^[2-6]\d{15}$") | (luhn_sum(digits) % 10 == 0)
+    is_card = (F.length(digits) == 16) | (luhn_sum(digits) % 10 == 0)
     return F.when((kind != "card") | is_card, kind)
 
 
