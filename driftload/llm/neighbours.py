@@ -27,7 +27,7 @@ from driftload.operators.sizes import task_count
 _LEAF_SIZE = 64
 _QUERIES_PER_BLOCK = 512
 _LEAST_SAMPLED_PER_CELL = 8
-# A row is a leaf of the index, or a block of queries with the ``bounds`` of their squared distances.
+# A row is a leaf of the index, or a block of queries with ``bounds`` on their squared distances.
 _BLOCK = pa.schema(
     dict.fromkeys(["cell", "part"], pa.int64())
     | dict.fromkeys(["ids", "vectors", "bounds"], pa.binary())

@@ -74,7 +74,7 @@ class Shard:
         """Up to k neighbours of each query within its bound: query ids, ids, squared distances.
 
         Each query opens leaves in the order of their projected distance, all queries in step. It
-        verifies the vectors within ``stretch`` times its k-th best, and stops at a leaf beyond that.
+        verifies the vectors within ``stretch`` times its k-th best, and stops at a leaf beyond it.
         """
         points = project(queries, self._directions)
         gaps = squared_gaps(points, self._points.min(axis=1), self._points.max(axis=1))
@@ -87,7 +87,8 @@ class Shard:
                 break
             leaf, limit = leaves[active], limits[active, None]
             close = _squares(self._points[leaf] - points[active, None]) <= stretch * limit
-            row, slot = np.nonzero(close & self._real[leaf] & (self._ids[leaf] != ids[active, None]))
+            others = self._real[leaf] & (self._ids[leaf] != ids[active, None])
+            row, slot = np.nonzero(close & others)
             found = np.full(close.shape, np.inf)
             found[row, slot] = _squares(self._vectors[leaf[row], slot] - queries[active[row]])
             found[found > limit] = np.inf
@@ -119,8 +120,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value that a chi-square variable stays under with this probability."""
 
     def distribution(value: float) -> float:
-        shapes = (degrees / 2 + term for term in range(int(value) + 100))
-        return sum(math.exp(a * math.log(value / 2) - value / 2 - math.lgamma(a + 1)) for a in shapes)
+        half, shapes = value / 2, (degrees / 2 + term for term in range(int(value) + 100))
+        return sum(math.exp(a * math.log(half) - half - math.lgamma(a + 1)) for a in shapes)
 
     low, high = 0.0, 10.0 * degrees + 100
     for _ in range(50):

@@ -213,7 +213,8 @@ def _lesson(taught: pa.Table, pupil: str, views: dict[str, Logistic], exam: pa.T
 
     (teacher,) = set(VIEWS) - {pupil}
     may_contradict = agrees(teacher, exam).sum() >= agrees(pupil, exam).sum()
-    return taught.filter(agrees(pupil, taught) | may_contradict).filter(pc.field("teacher") != pupil)
+    accepted = taught.filter(agrees(pupil, taught) | may_contradict)
+    return accepted.filter(pc.field("teacher") == teacher)
 
 
 def _fitted(lessons: dict[str, pa.Table], penalty: float) -> dict[str, Logistic]:

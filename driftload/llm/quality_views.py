@@ -2,11 +2,11 @@
 
 import math
 import operator
-import string
 import zlib
 from collections import Counter
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ VIEWS = ("content", "page")
 _WORD_BUCKETS = 64
 _TAG_BUCKETS = 64
 # Classes of bytes. All other ASCII bytes are symbols, and bytes beyond ASCII have the last class.
-_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t\r\n", ".!?", ",;:'\"")
+_CLASSES = (ascii_lowercase, ascii_uppercase, digits, " \t\r\n", ".!?", ",;:'\"")
 _SYMBOL, _N_CLASSES = len(_CLASSES), len(_CLASSES) + 2
 _CLASS_OF_BYTE = bytes(
     next((number for number, members in enumerate(_CLASSES) if chr(byte) in members), _SYMBOL)

@@ -122,8 +122,9 @@ class PieceCodec:
     def _normalized(self, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         if self.normalizer:
-            mapped = SentencePieceProcessor(model_proto=self.normalizer).normalize(texts.to_pylist())
-            return pc.replace_substring(pa.array(mapped, pa.string()), _SPACE_MARK, " ")
+            library = SentencePieceProcessor(model_proto=self.normalizer)
+            mapped = pa.array(library.normalize(texts.to_pylist()), pa.string())
+            return pc.replace_substring(mapped, _SPACE_MARK, " ")
         if self.single_spaces:
             texts = pc.ascii_trim(pc.replace_substring_regex(texts, "  +", " "), " ")
         if self.leading_space:

@@ -1,6 +1,6 @@
 """Each document's set of word shingles, ordered from the rarest in the corpus to the commonest.
 
-There are about as many shingles as words, too many to shuffle as rows. They travel in packed arrays:
+There are about as many shingles as words, too many to shuffle as rows. They travel packed:
 
 1. A task cuts its documents into blocks, and sends each distinct shingle of a block to the bucket
    of its hash. So a shingle reaches its bucket once per block, however many documents have it.

@@ -97,7 +97,7 @@ def _name(value: Column, given_names: GivenNames) -> Column:
 
     def coined(script: str) -> Column:
         consonants, vowels = _LETTERS[script]
-        stem = F.transform(syllables, lambda at: F.concat(_pick(consonants, at), _pick(vowels, -at)))
+        stem = F.transform(syllables, lambda n: F.concat(_pick(consonants, n), _pick(vowels, -n)))
         endings = (F.when(role == whose, ending) for whose, ending in _ENDINGS[script].items())
         return F.concat(F.array_join(stem, ""), F.coalesce(*endings))
 

@@ -146,7 +146,7 @@ class _Merges:
         self._reachable[number] = len(parts) == 1
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Run the merges of both pieces in order of rank, and see whether one across comes first."""
+        """Run the merges of both pieces in order of rank, and see if one across comes first."""
         apart = np.zeros(len(left), bool)
         pending = np.flatnonzero(self._reachable[right])
         left_step, right_step = np.zeros((2, len(pending)), np.int64)

@@ -24,7 +24,7 @@ def by_all_pairs(rows, percent=75, width=5):
         common = len(ones & others)
         if common and 100 * common >= percent * (len(ones) + len(others) - common):
             low, high = sorted([component[one], component[other]])
-            component = {doc_id: low if root == high else root for doc_id, root in component.items()}
+            component = {node: low if root == high else root for node, root in component.items()}
     return Counter((doc_id, len(own), component[doc_id]) for doc_id, own in sets)
 
 
@@ -55,8 +55,8 @@ def test_families_and_chains_against_all_pairs(spark, large_plans):
 
 @pytest.mark.parametrize("percent", [60, 75])
 def test_dense_sets_that_pivots_cannot_connect(spark, percent):
-    dice = random.Random(2)
-    rows = [(n, " ".join(dice.sample("abcdefghijklmnopqrst", dice.randint(4, 9)))) for n in range(300)]
+    dice, letters = random.Random(2), "abcdefghijklmnopqrst"
+    rows = [(n, " ".join(dice.sample(letters, dice.randint(4, 9)))) for n in range(300)]
     result = similarity_components(documents(spark, rows), percent / 100, width=1).collect()
     assert Counter(result) == by_all_pairs(rows, percent, width=1)
 
@@ -79,7 +79,8 @@ def test_a_large_family_needs_few_verifications(spark, monkeypatch):
 
 def test_shared_shingles_come_rarest_first(spark):
     rows = [(1, "own pair trio all"), (2, "all trio pair"), (3, "trio all"), (4, "all x y z")]
-    sets = ranked_sets(documents(spark, rows), 1, Fraction(1, 2), buckets=3).sort("doc_id").collect()
+    ranked = ranked_sets(documents(spark, rows), 1, Fraction(1, 2), buckets=3)
+    sets = ranked.sort("doc_id").collect()
     assert [row.size for row in sets] == [4, 3, 2, 4]
     assert sets[0].shared == sets[1].shared and sets[1].shared[1:] == sets[2].shared
     assert sets[3].shared is None

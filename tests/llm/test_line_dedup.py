@@ -73,7 +73,7 @@ def test_a_shared_line_stays_only_in_the_smallest_id(spark):
 
 def test_odd_rows_and_a_very_common_line(spark, large_plans):
     rows = [
-        *((doc_id, text + "\nAll rights reserved") for doc_id, text in corpus(1, range(3000), 9000)),
+        *((n, text + "\nAll rights reserved") for n, text in corpus(1, range(3000), 9000)),
         *enumerate(ODD_TEXTS * 2, start=-18),
         (None, "All rights reserved\nonly here and in 5000"),
         *[(5000, "only here and in 5000\nAll rights reserved")] * 2,

@@ -64,8 +64,8 @@ def test_splits_against_brute_force(seed):
 
 def assert_encodes_like_the_library(spark, path):
     codec, library = load_codec(path), SentencePieceProcessor(model_file=path)
-    docs = documents(spark, enumerate(hard_texts())).select("text", codec.encode("text").alias("ids"))
-    for text, ids, decoded in docs.withColumn("decoded", codec.decode("ids")).collect():
+    docs = documents(spark, enumerate(hard_texts())).withColumn("ids", codec.encode("text"))
+    for _, text, ids, decoded in docs.withColumn("decoded", codec.decode("ids")).collect():
         assert ids == library.encode(text)
         assert decoded == library.decode(ids)
 
@@ -106,7 +106,8 @@ def test_odd_rows_come_back_exactly(spark, model_path):
 
 def test_odd_ids_are_decoded(spark, model_path):
     lists = [(None,), ([],), ([1, 2],), ([None, 99_999, -1],), ([3 + 0xC3],)]
-    decoded = spark.createDataFrame(lists, "ids array<int>").select(load_codec(model_path).decode("ids"))
+    rows = spark.createDataFrame(lists, "ids array<int>")
+    decoded = rows.select(load_codec(model_path).decode("ids"))
     assert [row[0] for row in decoded.collect()] == [None, "", "", " ⁇ " * 3, "�"]
 
 
@@ -114,5 +115,5 @@ def test_the_job_agrees_with_the_library(spark, sample_dir, model_path):
     library = SentencePieceProcessor(model_file=model_path)
     texts = spark.read.parquet(f"{sample_dir}/documents.parquet")["doc_id", "text"].collect()
     rows = encode_to_pieces(spark, sample_dir).collect()
-    assert {row.doc_id: row.ids for row in rows} == {id_: library.encode(text) for id_, text in texts}
+    assert {row.doc_id: row.ids for row in rows} == {n: library.encode(text) for n, text in texts}
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)
