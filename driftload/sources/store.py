@@ -51,7 +51,7 @@ class _Write(NamedTuple):
     folder: str
     number: int
     action: _Action
-    # The number of the oldest append that this write stands for, which is its own unless it folds.
+    # A fold stands for all writes from this number on. Other writes have their own number here.
     since: int
     label: str | None
 
@@ -69,8 +69,8 @@ class Table:
     A write may carry a *label*, such as a stream's batch number. Writing under the same label again
     takes the place of the first attempt, which makes it safe to repeat a step after a stop.
 
-    Folders that the last ``keep_versions`` replacements or folds superseded stay for readers who are
-    still at them. Older ones are removed if this object wrote them, and otherwise never.
+    Folders that the last ``keep_versions`` replacements or folds superseded stay for readers who
+    are still at them. Older ones are removed if this object wrote them, and otherwise never.
     """
 
     def __init__(
@@ -120,8 +120,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows of the table's schema, creating the table if need be."""
-        while len(alike := self._newest_of_one_tier(without=label)) >= _FOLD:
-            self._supersede(self._read(alike), f"append-{alike[-1].since}", None)
+        self._fold(without=label)
         self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -160,9 +159,14 @@ class Table:
             self._superseded.append(self._made_here.keys() - live.union(*self._superseded))
             self.remove_superseded(max(self._keep_versions, label is not None))
 
-    def _newest_of_one_tier(self, without: str | None) -> list[_Write]:
-        appends = [write for write in self._live_writes(without) if write.action == "append"]
-        return list(takewhile(lambda write: write.tier <= appends[0].tier, appends))
+    def _fold(self, without: str | None) -> None:
+        live = list(self._live_writes(without))
+        alike = list(takewhile(lambda w: w.action == "append" and w.tier <= live[0].tier, live))
+        if len(alike) >= _FOLD:
+            # The fold also covers the earlier attempts that its appends have taken the place of.
+            since = max((write.number for write in live[len(alike) :]), default=0) + 1
+            self._supersede(self._read(alike), f"append-{since}", None)
+            self._fold(without)
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))
