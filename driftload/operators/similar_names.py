@@ -5,7 +5,8 @@ text before, between and after some two pieces. Those three runs are the join ke
 exact, and the number of keys per name is the same however long the name is.
 
 Names that crowd one key, as those with a long common prefix do, differ only in its two pieces. They
-are keyed again on just those, and once that rest is short, on what deleting two characters leaves.
+are keyed again on just those, without the ends that all of them share there, and once that rest is
+short, on what deleting two characters leaves.
 """
 
 from itertools import combinations
@@ -35,21 +36,17 @@ def close_pairs(names: DataFrame) -> DataFrame:
 
 def candidate_pairs(names: DataFrame) -> DataFrame:
     """Pairs of ``name_a`` < ``name_b``, some repeated, among which are all the close ones."""
-    texts = names.toDF("name").select("name", F.lower("name").alias("text"), F.lit(0).alias("scope"))
+    texts = names.toDF("name").selectExpr("name", "lower(name) AS text", "0L AS scope")
     pairs = None
     while True:
         keyed = stage(_keyed_by_pieces(texts))
-        crowded = stage(
-            keyed.where("is_base").groupBy("key").count().where(F.col("count") > _CROWD).select("key")
-        )
-        sparse = join_lookup(keyed.where("is_base"), crowded, ["key"], "left_anti")
-        found = _meeting(sparse, keyed)
+        bases = keyed.where("is_base")
+        crowded = stage(bases.groupBy("key").count().where(F.col("count") > _CROWD).select("key"))
+        found = _meeting(join_lookup(bases, crowded, ["key"], "left_anti"), keyed)
         pairs = found if pairs is None else pairs.union(found)
         if crowded.isEmpty():
             return pairs
-        rests = join_lookup(keyed, crowded, ["key"], "left_semi").selectExpr(
-            "name", "rest AS text", "key AS scope", f"base_rest <= {_PIECES} AS is_short"
-        )
+        rests = stage(_trimmed(stage(join_lookup(keyed, crowded, ["key"], "left_semi"))))
         shortened = stage(_keyed_by_deletions(rests.where("is_short")))
         pairs, texts = pairs.union(_meeting(shortened, shortened, "<")), rests.where("NOT is_short")
 
@@ -63,11 +60,32 @@ def _meeting(ones: DataFrame, others: DataFrame, relation: str = "!=") -> DataFr
     )
 
 
+def _trimmed(crowds: DataFrame) -> DataFrame:
+    """Each ``rest`` as a text in the scope of its key, without the ends that are common there."""
+
+    def shared(text: str) -> Column:
+        """What the least and the greatest text begin with, all between them do too."""
+        agree = f"n -> left(min({text}), n) = left(max({text}), n)"
+        return F.expr(f"array_max(filter(sequence(0, min(length(rest))), {agree}))")
+
+    ends = crowds.groupBy("key").agg(
+        shared("rest").alias("prefix"),
+        F.least(shared("reverse(rest)"), F.min(F.length("rest")) - shared("rest")).alias("suffix"),
+        F.max(F.length("rest")).alias("longest"),
+    )
+    return join_lookup(crowds, ends, ["key"]).selectExpr(
+        "name",
+        "substr(rest, prefix + 1, length(rest) - prefix - suffix) AS text",
+        "key AS scope",
+        f"longest - prefix - suffix <= {_PIECES} AS is_short",
+    )
+
+
 def _keyed_by_pieces(texts: DataFrame) -> DataFrame:
     """The keys that each text shares with the texts of its scope from which it may have grown.
 
-    ``rest`` is what the key leaves out, and ``base_rest`` how long that was before growing.
-    ``is_base`` marks the keys under which the text is itself the one from which others grow.
+    ``rest`` is what the key leaves out. ``is_base`` marks the keys under which the text is itself
+    the one from which others grow.
     """
 
     def cut(piece: str) -> str:
@@ -88,9 +106,8 @@ def _keyed_by_pieces(texts: DataFrame) -> DataFrame:
             f"xxhash64(scope, base, {', '.join(runs[::2])}) AS key",
             f"concat({', '.join(runs[1::2])}) AS rest",
             "shift = 0 AND growth = 0 AS is_base",
-            "growth",
         )
-        .groupBy("name", "key", "rest", F.expr("length(rest) - growth AS base_rest"))
+        .groupBy("name", "key", "rest")
         .agg(F.bool_or("is_base").alias("is_base"))
     )
 

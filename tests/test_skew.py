@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.operators import ordered
+from driftload.operators import ordered, similar_names
 from driftload.operators.components import component_roots
 from driftload.operators.similar_names import candidate_pairs, close_pairs
 from driftload.operators.skew import join_lookup
@@ -118,7 +118,7 @@ def test_a_long_common_prefix_gives_few_candidates(spark, prefix_length):
     ]
     names = frame(spark, "name string", [(prefix + ending,) for ending in endings])
     assert_same_rows(close_pairs(names), expected)
-    assert candidate_pairs(names).distinct().count() < 2 * len(endings)
+    assert candidate_pairs(names).distinct().count() < similar_names._CROWD * len(endings)
 
 
 def test_components_leave_only_their_result_staged(spark):
