@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftload.functions.expressions import names_where
 from driftload.sources.scratch import stage, workspace
 
-# The words of free text share so many weights. With so few, Spark solves the regression in one pass.
+# The words of free text share so many weights. With so few, Spark fits them in one pass.
 _BUCKETS = 2_048
 _ALL_WORDS = 2**31 - 1
 _PENALTY = 0.001

@@ -44,7 +44,7 @@ def parse_documents(files: DataFrame, report_too_large: bool = False) -> DataFra
 
 
 def parse_value(text: Column, source: Column) -> Column:
-    """``parse_strict``, but a value too large for the parser raises an error that names ``source``."""
+    """``parse_strict``, but a value too large for the parser raises an error with ``source``."""
     is_whole = (F.octet_length(text) > PARSED_WHOLE) & parse_strict(outline(text)).isNotNull()
     return F.coalesce(parse_strict(text), F.when(is_whole, too_large_error(source)))
 

@@ -5,7 +5,7 @@ That job shuffles nothing and keeps one short row per file. See ``shapes`` for t
 
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftload.functions.expressions import once
@@ -35,6 +35,7 @@ from driftload.sources.scratch import stage
 
 # Otherwise keys that differ only in case may be taken for one when types are merged.
 _EXACT_KEYS = {"spark.sql.caseSensitive": "true"}
+_LONG_DIGITS = r"[0-9](?<![.0-9].)[0-9]{15}"
 
 
 def inspect_files(
@@ -48,15 +49,20 @@ def inspect_files(
     With ``keep_bad``, bad files keep their ``content``, and ``too_large`` is a verdict like others.
     """
     shape = F.when(F.col("record_count") > 0, shape_of_all(F.col("documents")))
+    long_digits = F.lit(keep_records is not False) & F.col("content").rlike(_LONG_DIGITS)
+    flags = {"has_long_digits": long_digits, "lacks_content": F.isnull("content")}
     inspected = (
         parse_documents(files, report_too_large=keep_bad)
-        .withColumn("has_long_digits", F.col("content").rlike(r"[0-9](?<![.0-9].)[0-9]{15}"))
+        .withColumns(flags)
         .withColumn("content", F.when(~is_good() & keep_bad, F.col("content")))
         .withColumn("shape", once(shape))
         .withColumns({"shape_id": F.sha2("shape", 256), "opens_file": F.lit(True)})
         .withColumn("documents", F.when(F.lit(keep_records), F.col("documents")))
     )
-    return stage(with_settings(inspected, _EXACT_KEYS))
+    raised, counts = Observation(), (F.count_if(name).alias(name) for name in flags)
+    staged = stage(with_settings(inspected, _EXACT_KEYS).observe(raised, *counts))
+    # As a constant, a flag that no file has saves the jobs that would look for one.
+    return staged.withColumns({name: F.lit(False) for name, n in raised.get.items() if not n})
 
 
 def inspect_parts(parts: DataFrame) -> DataFrame:
@@ -64,9 +70,8 @@ def inspect_parts(parts: DataFrame) -> DataFrame:
 
     Each part keeps its row and its own documents, and describes its whole file in all else.
     """
-    marked = parts.withColumn("is_held", F.isnotnull("content"))
-    inspected = inspect_files(marked, keep_records=True, keep_bad=True)
-    verdicts = F.collect_set(F.when(F.col("is_held"), F.col("verdict")).otherwise(TOO_LARGE))
+    inspected = inspect_files(parts, keep_records=True, keep_bad=True)
+    verdicts = F.collect_set(F.when(F.col("lacks_content"), TOO_LARGE).otherwise(F.col("verdict")))
     has_gap = F.array_contains(verdicts, "no_records") & (F.count("*") > 1)
     gravest_first = F.lit(["blank", "malformed", TOO_LARGE, "not_records", "no_records", "ok"])
     verdict = F.when(has_gap, "malformed").otherwise(F.array_intersect(gravest_first, verdicts)[0])
@@ -76,7 +81,7 @@ def inspect_parts(parts: DataFrame) -> DataFrame:
     records = parsed_records(inspected.select("path", "documents"))
     shapes = records.groupBy("path").agg(common_shape(F.col("record")).alias("shape"))
     files = stage(with_settings(totals.join(shapes, "path", "left"), _EXACT_KEYS))
-    own = inspected.drop("verdict", "record_count", "shape", "content", "is_held")
+    own = inspected.drop("verdict", "record_count", "shape", "content")
     good_only = ("record_count", "shape", "documents")
     return (
         join_lookup(own, files, ["path"])

@@ -91,7 +91,7 @@ def _as_shape(type_text: Column) -> Column:
 
 
 def may_hide_fields() -> Column:
-    """Whether a ``shape`` may have a mixed node, so that only its records tell what lies beneath."""
+    """Whether a ``shape`` may have a mixed node, beneath which only its records show anything."""
     return F.col("shape").contains("VARIANT")
 
 

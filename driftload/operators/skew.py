@@ -24,7 +24,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key: inner, left, semi or anti.
 
-    If either side looks small, Spark is left to choose the join. Otherwise a sample of ``rows`` finds
+    If either side looks small, Spark chooses the join itself. Otherwise a sample of ``rows`` finds
     the keys that would overload a task. Their rows are salted over as many tasks as their share
     needs, and only their lookup rows are copied to meet them. The result is that of the plain join.
     """

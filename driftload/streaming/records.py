@@ -91,7 +91,7 @@ def stream_pay_changes(
 
 
 def _earlier_pay(batch: DataFrame, last_pay: DataFrame, seen_pay: DataFrame) -> DataFrame:
-    """For each person in the batch their last pay, or all of it if the batch has an older record."""
+    """The last pay of each person in the batch, or all their pay if it has an older record."""
     oldest = batch.groupBy("id").agg(F.min("record_id").alias("oldest"))
     known = stage(last_pay.join(oldest, "id"))
     in_time, overtaken = known.where("record_id < oldest"), known.where("record_id > oldest")
