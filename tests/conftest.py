@@ -33,7 +33,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables of medium size."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return str(Path(root, "sf0.01"))
 
 
 @pytest.fixture(scope="session")
