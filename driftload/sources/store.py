@@ -120,12 +120,18 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows of the table's schema, creating the table if need be."""
-        self._fold(without=label)
+        folded = self._fold(without=label)
         self._write(rows, "append", label)
+        if folded:
+            self._retire(self._keep_versions)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Put ``rows`` in the table's place. They may be computed from the table itself."""
-        self._supersede(rows, "replace", label)
+        is_repeat = label is not None and any(write.label == label for write in self._live_writes())
+        self._write(rows, "replace", label)
+        # What a labelled write was computed from is needed again if that write is repeated.
+        if not is_repeat:
+            self._retire(max(self._keep_versions, label is not None))
 
     def withdraw(self, label: str) -> None:
         """Undo the last write if it is an append of this label."""
@@ -150,23 +156,22 @@ class Table:
                 del self._made_here[folder]
                 self._finished.discard(folder)
 
-    def _supersede(self, rows: DataFrame, action: str, label: str | None) -> None:
-        # What a labelled write was computed from is needed again if that write is repeated.
-        is_repeat = label is not None and any(write.label == label for write in self._live_writes())
-        self._write(rows, action, label)
-        if not is_repeat:
-            live = {write.folder for write in self._live_writes()}
-            self._superseded.append(self._made_here.keys() - live.union(*self._superseded))
-            self.remove_superseded(max(self._keep_versions, label is not None))
+    def _retire(self, keep_versions: int) -> None:
+        live = {write.folder for write in self._live_writes()}
+        self._superseded.append(self._made_here.keys() - live.union(*self._superseded))
+        self.remove_superseded(keep_versions)
 
-    def _fold(self, without: str | None) -> None:
+    def _fold(self, without: str | None) -> bool:
+        """Fold the newest appends if enough are of one tier, and so on. True if any were."""
         live = list(self._live_writes(without))
         alike = list(takewhile(lambda w: w.action == "append" and w.tier <= live[0].tier, live))
-        if len(alike) >= _FOLD:
-            # The fold also covers the earlier attempts that its appends have taken the place of.
-            since = max((write.number for write in live[len(alike) :]), default=0) + 1
-            self._supersede(self._read(alike), f"append-{since}", None)
-            self._fold(without)
+        if len(alike) < _FOLD:
+            return False
+        # The fold also covers the earlier attempts that its appends have taken the place of.
+        since = max((write.number for write in live[len(alike) :]), default=0) + 1
+        self._write(self._read(alike), f"append-{since}", None)
+        self._fold(without)
+        return True
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._folder.names()))

@@ -194,13 +194,13 @@ def test_rows_that_a_repeated_task_inserted_twice_are_written_anew(spark, monkey
 
 def test_many_appends_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("driftload.sources.store._FOLD", 3)
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path), keep_versions=0)
     for batch in range(30):
         if batch % 7 == 0:
             table.append(numbers(spark, -1), f"batch-{batch}")
         table.append(numbers(spark, batch), f"batch-{batch}")
         assert len(table.snapshot().folders) <= 8
-    assert len(list(tmp_path.iterdir())) <= 12
+    assert len(list(tmp_path.iterdir())) <= 8
     reader = Table(spark, str(tmp_path))
     assert_same_rows(reader.read(), zip(range(30)))
     assert_same_rows(reader.read_if_exists(without="batch-29"), zip(range(29)))
