@@ -18,3 +18,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are under ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and tables that the rows come from, as far as it is known."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
