@@ -19,7 +19,7 @@ from driftload.functions.naming import unused_name
 from driftload.llm.frames import settle
 from driftload.llm.shingles import ranked_sets
 from driftload.operators.components import component_roots
-from driftload.operators.sizes import task_count
+from driftload.operators.sizes import input_bytes, task_count
 from driftload.operators.skew import join_lookup
 
 WIDTH = 5
@@ -27,6 +27,8 @@ THRESHOLD = 0.75
 
 # A shingle with more pairs of groups to compare is spread over several tasks.
 _PAIRS_PER_TASK = 1_000_000
+# Counting the shingles of so much compressed text takes about 100 MB of memory.
+_BYTES_PER_BUCKET = 10**7
 
 
 def similarity_components(
@@ -36,8 +38,8 @@ def similarity_components(
 
     Two documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of
     ``threshold`` or more. A component is named by the smallest id that its links reach. Shingles
-    are compared by 64-bit hashes, and counted in ``buckets`` parts, by default one per task; a part
-    takes about 50 bytes of memory for each of its words.
+    are compared by 64-bit hashes, and counted in ``buckets`` parts, by default one per task and at
+    least one for each 10 MB of input.
 
     Texts are read whole. A null text, or one without words, is an empty set and links to nothing.
     Rows that share an id are one node, with the links of all their texts. Rows without an id take
@@ -46,7 +48,8 @@ def similarity_components(
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     similarity = Fraction(threshold).limit_denominator(10_000)
-    sets = settle(ranked_sets(docs, width, similarity, buckets or task_count(docs.sparkSession)))
+    buckets = buckets or max(task_count(docs.sparkSession), input_bytes(docs) // _BYTES_PER_BUCKET)
+    sets = settle(ranked_sets(docs, width, similarity, buckets))
     return _with_components(sets, _GroupJoin(sets, similarity).roots()).select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
     )
