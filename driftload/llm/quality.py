@@ -127,8 +127,9 @@ def co_train(
 
     A label counts as absent if it is null, or if its id has both labels. Rows without an id or a
     text teach nothing. With fewer than two labelled documents of either class, the model accepts
-    every text. ``metadata`` names the columns that the page view takes as categories.
+    every text. Those ``metadata`` columns that exist are the categories of the page view.
     """
+    metadata = tuple(name for name in metadata if name in docs.columns)
     known = (
         labels.where(F.col("quality").cast("int").isin(0, 1))
         .groupBy("doc_id")
@@ -141,7 +142,7 @@ def co_train(
     labelled = _examples(described, drawn)
     targets = labelled["label"].to_numpy()
     if min(targets.sum(), (1 - targets).sum()) < 2:
-        return QualityModel(tuple(metadata), {}, None)
+        return QualityModel(metadata, {}, None)
     held_out = np.where(targets, np.cumsum(targets), np.cumsum(1 - targets)) % _HELD_OUT == 1
     lessons, exam = dict.fromkeys(VIEWS, labelled.filter(~held_out)), labelled.filter(held_out)
     good = round(picks_per_round * targets.mean())
@@ -157,7 +158,7 @@ def co_train(
             lesson = _lesson(taught, pupil, views, exam).select(labelled.column_names)
             lessons[pupil] = pa.concat_tables([lessons[pupil], lesson], promote_options="default")
         unlabelled = unlabelled.join(F.broadcast(picks), "doc_id", "left_anti")
-    return QualityModel(tuple(metadata), *_calibrated(_fitted(lessons, penalty), exam))
+    return QualityModel(metadata, *_calibrated(_fitted(lessons, penalty), exam))
 
 
 def _described(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:

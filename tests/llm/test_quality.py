@@ -65,10 +65,10 @@ def test_odd_rows_and_labels(spark, large_plans):
 def test_without_both_classes_every_text_is_kept(spark):
     labels = spark.createDataFrame([(1, 1), (2, 1)], LABELS)
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "$$$"), (4, None)])
-    kept = co_train(docs, labels, []).accepted(docs).collect()
+    kept = co_train(docs, labels).accepted(docs).collect()
     assert sorted(row.doc_id for row in kept) == [1, 2, 3]
     nothing = documents(spark, [])
-    assert co_train(nothing, labels.limit(0), []).score(nothing).count() == 0
+    assert co_train(nothing, labels.limit(0)).score(nothing).count() == 0
 
 
 def test_the_job_scores_every_document(spark, sample_dir):
