@@ -24,9 +24,13 @@ from driftload.llm.frames import settle
 from driftload.llm.projected_search import KdTree, Shard, chi_square_quantile, project, squared_gaps
 from driftload.operators.sizes import task_count
 
+CONFIDENCE = 0.97
+
 _LEAF_SIZE = 64
 _QUERIES_PER_BLOCK = 512
 _LEAST_SAMPLED_PER_CELL = 8
+# No projection stretches a squared distance by so much.
+_EXHAUSTIVE = 1e12
 # A row is a leaf of the index, or a block of queries with ``bounds`` on their squared distances.
 _BLOCK = pa.schema(
     dict.fromkeys(["cell", "part"], pa.int64())
@@ -136,16 +140,16 @@ class NeighbourIndex:
         )
         return cls(settle(leaves), _Layout(directions, top, parts))
 
-    def search(self, queries: DataFrame, k: int = 10, confidence: float = 0.97) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE) -> DataFrame:
         """The ``k`` nearest that are found for each of the ``usable_vectors`` of ``queries``.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``. A
         query never finds its own id, and ties go to the smaller id. Each true neighbour is found
-        with a probability of at least ``confidence``. With fewer than ``k`` candidates, all are
-        returned, and without queries or candidates there are no rows.
+        with a probability of at least ``confidence``, and 1 makes the search exhaustive. With fewer
+        than ``k`` candidates, all are returned, and without queries or candidates there are none.
         """
         dimensions, length = self.layout.directions.shape
-        stretch = chi_square_quantile(confidence, dimensions)
+        stretch = chi_square_quantile(confidence, dimensions) if confidence < 1 else _EXHAUSTIVE
         unbounded = F.lit(float("inf"))
         queries = settle(usable_vectors(queries).where(F.size("vector") == length))
         near = settle(self._found(queries.withColumn("bound", unbounded), k, stretch, None))
@@ -164,6 +168,13 @@ class NeighbourIndex:
             .distinct()
         )
 
+    def recall(self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE) -> float:
+        """The share of the true neighbours that ``search`` finds; 1 if there are none."""
+        pair = ["query_id", "vec_id"]
+        true = self.search(queries, k, confidence=1).select(*pair)
+        both = true.join(self.search(queries, k, confidence), pair, "left")
+        return both.selectExpr("nvl(try_divide(count(score), count(*)), 1)").first()[0]
+
     def _found(self, queries: DataFrame, k: int, stretch: float, reach: float | None) -> DataFrame:
         """Stream the blocks of queries past the parts that they visit, one part at a time."""
         visits = queries.mapInArrow(partial(self.layout.visits, reach), self.leaves.schema)
