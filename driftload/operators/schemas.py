@@ -30,11 +30,9 @@ from driftload.operators.shapes import (
     with_nodes,
 )
 from driftload.operators.skew import join_lookup
-from driftload.session import with_settings
+from driftload.session import in_own_tasks
 from driftload.sources.scratch import stage
 
-# Otherwise keys that differ only in case may be taken for one when types are merged.
-_EXACT_KEYS = {"spark.sql.caseSensitive": "true"}
 _LONG_DIGITS = r"[0-9](?<![.0-9].)[0-9]{15}"
 
 
@@ -60,7 +58,7 @@ def inspect_files(
         .withColumn("documents", F.when(F.lit(keep_records), F.col("documents")))
     )
     raised, counts = Observation(), (F.count_if(name).alias(name) for name in flags)
-    staged = stage(with_settings(inspected, _EXACT_KEYS).observe(raised, *counts))
+    staged = _stage_shapes(inspected.observe(raised, *counts))
     # As a constant, a flag that no file has saves the jobs that would look for one.
     return staged.withColumns({name: F.lit(False) for name, n in raised.get.items() if not n})
 
@@ -80,7 +78,7 @@ def inspect_parts(parts: DataFrame) -> DataFrame:
     )
     records = parsed_records(inspected.select("path", "documents"))
     shapes = records.groupBy("path").agg(common_shape(F.col("record")).alias("shape"))
-    files = stage(with_settings(totals.join(shapes, "path", "left"), _EXACT_KEYS))
+    files = _stage_shapes(totals.join(shapes, "path", "left"))
     own = inspected.drop("verdict", "record_count", "shape", "content")
     good_only = ("record_count", "shape", "documents")
     return (
@@ -96,6 +94,12 @@ def one_per_file(inspected: DataFrame) -> DataFrame:
     return inspected.where("opens_file")
 
 
+def _stage_shapes(rows: DataFrame) -> DataFrame:
+    """By default, tasks may take keys that differ only in case for one when they merge types."""
+    with in_own_tasks(rows.sparkSession, "spark.sql.caseSensitive", "true"):
+        return stage(rows)
+
+
 class FileSchemas:
     """The schemas of the ``inspected`` files that have records.
 

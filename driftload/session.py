@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,11 +39,16 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows, to be computed under SQL settings that no other query gets to see."""
-    spark = rows.sparkSession
-    own = spark._jsparkSession.cloneSession()
-    for key, value in settings.items():
-        own.conf().set(key, value)
-    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
-    return DataFrame(datasets.ofRows(own, rows._jdf.logicalPlan()), spark)
+@contextmanager
+def in_own_tasks(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply an SQL setting to the tasks that this thread starts within a block, and to no others.
+
+    A value that the session has set itself would win over that, so then the session's is changed.
+    """
+    context, before = spark.sparkContext, spark.sparkContext.getLocalProperty(key)
+    context.setLocalProperty(key, value)
+    try:
+        with configured(spark, {} if spark.conf.get(key, None) is None else {key: value}):
+            yield
+    finally:
+        context.setLocalProperty(key, before)

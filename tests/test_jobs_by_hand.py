@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from driftload.plans.drift.batches import enforce_stored_types
 from driftload.plans.flattening.tables import split_child_tables
 from driftload.plans.intake.records import conflicting_records
@@ -11,6 +13,7 @@ from driftload.plans.merging.policies import upsert_by_file_date, upsert_without
 from driftload.plans.merging.versions import roll_back_deliveries
 from driftload.plans.operations.senders import silent_senders
 from driftload.plans.schemas.inference import infer_file_schemas
+from driftload.session import configured
 from driftload.sources.store import Table
 from tests.support.landing import file
 from tests.support.tables import add_rows, assert_same_rows
@@ -118,3 +121,11 @@ def test_leaves_that_are_spelt_alike_are_typed_together(spark, tmp_path):
     add_rows(tmp_path, "landing_files", [file(1, twins)])
     fields = infer_file_schemas(spark, str(tmp_path)).drop("path")
     assert_same_rows(fields, [("a.b", "bigint"), ("a.c", "double"), ("a.d", "string")])
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.caseSensitive": "false"}])
+def test_keys_that_differ_in_case_stay_apart(spark, tmp_path, settings):
+    add_rows(tmp_path, "landing_files", [file(1, [{"email": "a"}, {"Email": "b"}])])
+    with configured(spark, settings):
+        fields = infer_file_schemas(spark, str(tmp_path)).select("field")
+    assert_same_rows(fields, [("email",), ("Email",)])
