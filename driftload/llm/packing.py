@@ -20,7 +20,9 @@ from driftload.llm.frames import ROW_KEY, keyed_texts, settle
 
 _PIECE_KEY = [*ROW_KEY, "piece"]
 _PIECES = "doc_id long, text_hash long, piece int, start long, length long, ids_crc32 long"
-_PLACES = f"{_PIECES}, sequence_id long, offset long"
+_PLACES = f"{_PIECES}, sequence_id long, offset long, is_loose boolean"
+# A shard offers its emptiest sequences for packing again, up to this share of its pieces.
+_LOOSE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,8 @@ class Packer:
 
     Only the lengths of the pieces are shuffled. They are dealt by hash into shards of about
     ``pieces_per_shard``, so that each has the corpus's mix of lengths, and each shard is packed by
-    bin completion, which may try ``effort`` fillings per piece to improve on best fit.
+    bin completion, which may try ``effort`` fillings per piece to improve on best fit. The emptiest
+    sequences of all shards are then pooled and packed again, if that saves any.
 
     A null or empty text is the one token ``end_id``, and a text of any length is packed whole. Rows
     that are equal in id and text are packed once. All other rows are packed, also those without an
@@ -89,11 +92,21 @@ class Packer:
         return keyed_texts(docs).mapInArrow(tokenize, schema)
 
     def _placed(self, pieces: DataFrame) -> DataFrame:
-        pieces = settle(pieces.distinct())
+        return self._packed(settle(pieces.distinct()), first_shard=0).drop("is_loose")
+
+    def _packed(self, pieces: DataFrame, first_shard: int) -> DataFrame:
         shards = math.ceil(pieces.count() / self.pieces_per_shard) or 1
-        dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(shards)))
+        shard = F.pmod(F.xxhash64(F.lit(first_shard), *_PIECE_KEY), F.lit(shards)) + first_shard
         place = partial(_place, capacity=self.capacity, effort=self.effort)
-        return dealt.groupBy("shard").applyInArrow(lambda shard: place(shard), _PLACES)
+        dealt = pieces.withColumn("shard", shard).groupBy("shard")
+        placed = settle(dealt.applyInArrow(lambda rows: place(rows), _PLACES))
+        if shards == 1:
+            return placed
+        loose = placed.where("is_loose")
+        repacked = self._packed(loose.select(*pieces.columns), first_shard + shards)
+        if repacked.where("offset = 0").count() >= loose.where("offset = 0").count():
+            return placed
+        return placed.where("NOT is_loose").union(repacked)
 
 
 def _cut(docs: pa.RecordBatch, encoded: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -120,9 +133,12 @@ def _place(shard: pa.Table, capacity: int, effort: int) -> pa.Table:
     for row, length in enumerate(lengths):
         waiting[length].append(row)
     sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
-    bins = pack(lengths, capacity, effort * len(lengths))
+    is_loose, allowance = np.zeros(len(lengths), bool), len(lengths) * _LOOSE_SHARE
+    bins = sorted(pack(lengths, capacity, effort * len(lengths)), key=sum)
     for sequence_id, sizes in enumerate(bins, start=shard["shard"][0].as_py() << 32):
         rows = [waiting[size].pop() for size in sizes]
         sequence_ids[rows], offsets[rows] = sequence_id, offsets_of(sizes)[:-1]
-    placed = pieces.append_column("sequence_id", pa.array(sequence_ids))
-    return placed.append_column("offset", pa.array(offsets))
+        allowance -= len(sizes)
+        is_loose[rows] = allowance >= 0 and sum(sizes) < capacity
+    places = {"sequence_id": sequence_ids, "offset": offsets, "is_loose": is_loose}
+    return pa.table(dict(zip(pieces.column_names, pieces.columns)) | places)
