@@ -1,6 +1,6 @@
 """Turn the text of landed files into JSON records, and say why a file has none."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +29,9 @@ def parse_documents(files: DataFrame, report_too_large: bool = False) -> DataFra
     its size does not matter. A single record that is too large for the parser raises an error with
     the file's ``path``, or, with ``report_too_large``, gives the verdict ``too_large``.
     """
-    content = F.col("content")
-    too_large = F.lit(TOO_LARGE) if report_too_large else too_large_error(F.col("path"))
-    whole = let(parse_strict(content), lambda parsed: _judged(parsed, F.array(parsed)))
-    parsed = F.when(F.octet_length(content) > PARSED_WHOLE, _by_record(content, too_large))
     found = F.col("_parsed")
     is_usable = found.verdict.isin(*GOOD_VERDICTS)
-    return files.withColumn("_parsed", once(parsed.otherwise(whole))).select(
+    return files.withColumn("_parsed", _parsed_content(PARSED_WHOLE, report_too_large)).select(
         *files.columns,
         found.verdict.alias("verdict"),
         F.when(is_usable, found.records).alias("record_count"),
@@ -106,6 +102,16 @@ def json_lines(files: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _parsed_content(most_bytes: int, report_too_large: bool) -> Column:
+    """The expression takes thousands of calls to the JVM to build, so it is built once."""
+    content = F.col("content")
+    too_large = F.lit(TOO_LARGE) if report_too_large else too_large_error(F.col("path"))
+    whole = let(parse_strict(content), lambda parsed: _judged(parsed, F.array(parsed)))
+    in_pieces = F.when(F.octet_length(content) > most_bytes, _by_record(content, too_large))
+    return once(in_pieces.otherwise(whole))
+
+
 def _by_record(content: Column, too_large: Column) -> Column:
     def parsed(text: Column) -> Column:
         is_small = F.octet_length(text) <= PARSED_WHOLE

@@ -26,7 +26,7 @@ from driftload.operators.shapes import (
     field_of,
     is_leaf,
     may_hide_fields,
-    shape_of_all,
+    shape_of_documents,
     with_nodes,
 )
 from driftload.operators.skew import join_lookup
@@ -46,7 +46,7 @@ def inspect_files(
     refer to the shape and to ``has_long_digits``: whether a number may be too long for a double.
     With ``keep_bad``, bad files keep their ``content``, and ``too_large`` is a verdict like others.
     """
-    shape = F.when(F.col("record_count") > 0, shape_of_all(F.col("documents")))
+    shape = F.when(F.col("record_count") > 0, shape_of_documents())
     long_digits = F.lit(keep_records is not False) & F.col("content").rlike(_LONG_DIGITS)
     flags = {"has_long_digits": long_digits, "lacks_content": F.isnull("content")}
     inspected = (

@@ -11,6 +11,8 @@ which case the shape says nothing of what lies beneath. Outwardly the last two a
 The shape above has the nodes ``[id]`` string, ``[tags]`` array and ``[tags, null]`` void.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,8 +67,10 @@ def shape_of(document: Column) -> Column:
     return _as_shape(F.schema_of_variant(document))
 
 
-def shape_of_all(documents: Column) -> Column:
+@cache
+def shape_of_documents() -> Column:
     """The common shape of a file's ``documents``: that of one example of each of their types."""
+    documents = F.col("documents")
 
     def examples(typed: Column) -> Column:
         firsts = F.filter(typed, lambda one, at: ~one.type.eqNullSafe(F.get(typed, at - 1).type))
@@ -113,18 +117,22 @@ def describe(shapes: DataFrame) -> DataFrame:
     - ``schema``: the records' type as text, such as ``struct<id:string,tags:array<string>>``.
     - ``version``: what ``schema_version`` makes of that text.
     """
-    named = F.transform(
-        F.filter("nodes", is_leaf),
-        lambda node: F.struct(field_of(node["route"]).alias("field"), node.alias("node")),
-    )
-    leaves = let(F.sort_array(named), _one_leaf_per_field)
     return (
         with_nodes(shapes)
-        .withColumns({"leaves": leaves, "schema": F.expr(_SCHEMA_TEXT)})
+        .withColumns({"leaves": _leaves(), "schema": F.expr(_SCHEMA_TEXT)})
         .withColumns({"fingerprint": F.expr(_FINGERPRINT), "version": schema_version("schema")})
     )
 
 
+@cache
+def _leaves() -> Column:
+    named = F.transform(
+        F.filter("nodes", is_leaf),
+        lambda node: F.struct(field_of(node["route"]).alias("field"), node.alias("node")),
+    )
+    return let(F.sort_array(named), _one_leaf_per_field)
+
+
 def _one_leaf_per_field(named: Column) -> Column:
     """The key 'a.b' and the key 'b' inside 'a' are one field, typed over the values of both."""
 
