@@ -10,7 +10,7 @@ from functools import reduce
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftload.functions.expressions import quoted
@@ -110,17 +110,19 @@ class Winners:
         self._key, self._order, self._unkeyed = list(key), list(order), unkeyed
         last = F.max("_delivery").alias("_delivery")
         per_key = self._with_delivery(self._with_key(delivered)).groupBy("_key").agg(last)
-        if unkeyed == "replace":
+        self._is_empty = None
+        if staged and unkeyed == "replace" and self._order:
+            self._last = self._staged_with_very_last(per_key)
+        elif unkeyed == "replace":
             # The null key gets the very last delivery, of whichever key.
             also_null = F.explode(F.array("_key", F.lit(None)))
-            winners = per_key.withColumn("_key", also_null).groupBy("_key").agg(last)
+            self._last = per_key.withColumn("_key", also_null).groupBy("_key").agg(last)
         else:
-            winners = per_key.where("_key IS NOT NULL")
-        self._last = stage(winners) if staged else winners
+            self._last = (stage(per_key) if staged else per_key).where("_key IS NOT NULL")
 
     def exist(self) -> bool:
         """Whether the deliveries replace anything at all."""
-        return not self._last.isEmpty()
+        return not (self._last.isEmpty() if self._is_empty is None else self._is_empty)
 
     def winning(self, delivered: DataFrame) -> DataFrame:
         """The delivered rows that belong to the last delivery of their key."""
@@ -144,6 +146,15 @@ class Winners:
         """The stored rows that some delivery replaces."""
         return self._join(self._with_key(stored), ["_key"], "left_semi").drop("_key")
 
+    def _staged_with_very_last(self, per_key: DataFrame) -> DataFrame:
+        """The write notes a key of the very last delivery, whose row then serves the null key."""
+        noted, key_hash = Observation(), F.xxhash64("_key", "_delivery")
+        staged = stage(per_key.observe(noted, F.max_by(key_hash, "_delivery").alias("hash")))
+        very_last = noted.get.get("hash")
+        self._is_empty = very_last is None
+        for_null = staged.where(key_hash == very_last).withColumn("_key", F.lit(None))
+        return staged.where("_key IS NOT NULL").union(for_null)
+
     def _join(self, rows: DataFrame, on: list[str], how: str) -> DataFrame:
         match_nulls = self._unkeyed == "replace"
         return join_lookup(rows, self._last.select(*on), on, how, match_nulls)
