@@ -25,12 +25,15 @@ from driftload.operators.sizes import task_count
 from driftload.operators.skew import join_lookup
 
 MIN_LENGTH = 10
+# A filter of so many keys takes a few MB, which is little beside the lines that probe it at once.
+KEYS_PER_SHARD = 1_000_000
 
 # One half of a key's hash picks its shard, and the other is what that shard's filter holds.
 _KEY = ["high", "low"]
 _LINES = "doc_id long, text_hash long, line int, high long, low long"
 _FILTERS = "shard long, filter binary"
 _TABLES = ("references", "counts", "filters")
+_SETTINGS = ("min_length", "shards", "keys_per_shard")
 _MOST_PROBES_AT_ONCE = 1_000_000
 
 
@@ -39,7 +42,7 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Index the documents and clean them in one go; ``LineIndex.clean`` gives the rules."""
     lines = settle(_keyed_lines(docs, min_length))
-    index = LineIndex._of_lines(lines, min_length, task_count(docs.sparkSession))
+    index = LineIndex._of_lines(lines, min_length, task_count(docs.sparkSession), KEYS_PER_SHARD)
     return index._clean(docs, lines, report)
 
 
@@ -52,6 +55,9 @@ class LineIndex:
     shard, which spares most lines the join with ``counts``. The exact counts tell when a key enters
     or leaves its filter, so a deletion never removes the mark of a key that stays.
 
+    The ``shards`` are doubled whenever they would hold more than ``keys_per_shard`` each, so no
+    filter, and no task that builds or probes one, grows with the corpus.
+
     Texts are not stored. To undo a deletion's effect on others, clean their original texts again.
     """
 
@@ -60,12 +66,22 @@ class LineIndex:
     filters: DataFrame
     min_length: int
     shards: int
+    keys_per_shard: int = KEYS_PER_SHARD
 
     @classmethod
-    def of(cls, docs: DataFrame, min_length: int = MIN_LENGTH, shards: int | None = None) -> Self:
-        """Index the keys of at least ``min_length`` code points, by default in a shard per task."""
+    def of(
+        cls,
+        docs: DataFrame,
+        min_length: int = MIN_LENGTH,
+        shards: int | None = None,
+        keys_per_shard: int = KEYS_PER_SHARD,
+    ) -> Self:
+        """Index the keys of at least ``min_length`` code points.
+
+        There are at least ``shards`` shards, by default one per task.
+        """
         shards = shards or task_count(docs.sparkSession)
-        return cls._of_lines(_keyed_lines(docs, min_length), min_length, shards)
+        return cls._of_lines(_keyed_lines(docs, min_length), min_length, shards, keys_per_shard)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -77,7 +93,7 @@ class LineIndex:
         """Write the index to a new folder. It cannot be loaded before all of it is there."""
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{path}/{name}")
-        settings = F.lit(self.min_length).alias("min_length"), F.lit(self.shards).alias("shards")
+        settings = (F.lit(getattr(self, name)).alias(name) for name in _SETTINGS)
         self.counts.sparkSession.range(1).select(*settings).write.parquet(f"{path}/settings")
 
     def insert(self, docs: DataFrame) -> Self:
@@ -104,18 +120,28 @@ class LineIndex:
         return self._clean(docs, settle(_keyed_lines(docs, self.min_length)), report)
 
     @classmethod
-    def _of_lines(cls, lines: DataFrame, min_length: int, shards: int) -> Self:
+    def _of_lines(cls, lines: DataFrame, min_length: int, shards: int, keys_per_shard: int) -> Self:
         references = settle(_references(lines))
         counts = settle(_counts(references))
+        shards = _enough_shards(counts, shards, keys_per_shard)
         filters = settle(_new_filters(_sharded(_repeated(counts), shards)))
-        return cls(references, counts, filters, min_length, shards)
+        return cls(references, counts, filters, min_length, shards, keys_per_shard)
 
     def _recounted(self, references: DataFrame, changed: DataFrame) -> Self:
-        """Count the keys of ``changed`` anew, and patch the filters where one crossed the line."""
+        """Count the keys of ``changed`` anew, and bring the filters up to date."""
         touched = settle(changed.select(*_KEY).distinct())
         before = self.counts.join(touched, _KEY, "left_semi")
         after = settle(_counts(join_lookup(references, touched, _KEY, "left_semi")))
         counts = settle(self.counts.join(touched, _KEY, "left_anti").unionByName(after))
+        shards = _enough_shards(counts, self.shards, self.keys_per_shard)
+        if shards == self.shards:
+            filters = self._patched_filters(counts, before, after)
+        else:
+            filters = settle(_new_filters(_sharded(_repeated(counts), shards)))
+        return replace(self, references=references, counts=counts, filters=filters, shards=shards)
+
+    def _patched_filters(self, counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The filters with the keys that have become repeated, and without those that ceased to."""
         changes = (
             _repeated(after)
             .withColumn("change", F.lit(1))
@@ -130,8 +156,7 @@ class LineIndex:
             .applyInArrow(_patch, _FILTERS)
         )
         unfiltered = _sharded(_repeated(counts), self.shards).join(patched, "shard", "left_anti")
-        filters = patched.unionByName(settle(_new_filters(unfiltered)))
-        return replace(self, references=references, counts=counts, filters=filters)
+        return patched.unionByName(settle(_new_filters(unfiltered)))
 
     def _clean(self, docs: DataFrame, lines: DataFrame, report: bool) -> DataFrame:
         dropped = (
@@ -205,6 +230,12 @@ def _repeated(counts: DataFrame) -> DataFrame:
     return counts.where("documents > 1").select(*_KEY, "owner")
 
 
+def _enough_shards(counts: DataFrame, shards: int, keys_per_shard: int) -> int:
+    """``shards``, doubled as often as the repeated keys need."""
+    excess = math.ceil(_repeated(counts).count() / (shards * keys_per_shard))
+    return shards << max(excess - 1, 0).bit_length()
+
+
 def _sharded(keys: DataFrame, shards: int) -> DataFrame:
     return keys.withColumn("shard", F.pmod("high", F.lit(shards)))
 

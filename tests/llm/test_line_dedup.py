@@ -104,3 +104,18 @@ def test_insertions_and_deletions_equal_a_new_index(spark, tmp_path):
     assert sorted(shrunk.counts.collect()) == sorted(fresh.counts.collect())
     slots = np.frombuffer(b"".join(row.filter for row in shrunk.filters.collect()), "<u2")
     assert np.count_nonzero(slots) == fresh.counts.where("documents > 1").count()
+
+
+def test_shards_double_as_the_repeated_lines_grow(spark, tmp_path):
+    first, second = corpus(4, range(20), 600), corpus(5, range(20, 400), 600)
+    LineIndex.of(documents(spark, first), shards=1, keys_per_shard=50).save(str(tmp_path / "index"))
+    small = LineIndex.load(spark, str(tmp_path / "index"))
+    grown, rows = small.insert(documents(spark, second)), first + second
+    repeated = grown.counts.where("documents > 1").count()
+    assert small.shards == 1 and 25 < repeated / grown.shards <= 50
+    assert max(len(row.filter) for row in grown.filters.collect()) <= 256
+    assert LineIndex.of(documents(spark, rows), shards=1, keys_per_shard=50).shards == grown.shards
+    assert outcome(grown.clean(documents(spark, rows)).collect()) == plainly_cleaned(rows)
+
+    shrunk = grown.delete(documents(spark, first))
+    assert outcome(shrunk.clean(documents(spark, second)).collect()) == plainly_cleaned(second)
