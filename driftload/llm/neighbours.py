@@ -5,7 +5,8 @@ cell with too many vectors, such as many copies of one, is dealt into parts by i
 tree of its own, whose leaves are the rows of the index.
 
 A query first searches one part of its own cell, which gives it a k-th best distance. Then it visits
-only the cells that pass the chi-square test for that distance.
+only the cells that pass the chi-square test for that distance. Equal queries search only once, so
+the copies of a vector are never compared pair by pair.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from driftload.llm.frames import settle
 from driftload.llm.projected_search import KdTree, Shard, chi_square_quantile, project, squared_gaps
 from driftload.operators.sizes import task_count
+from driftload.operators.skew import join_lookup
 
 CONFIDENCE = 0.97
 
@@ -150,23 +152,15 @@ class NeighbourIndex:
         """
         dimensions, length = self.layout.directions.shape
         stretch = chi_square_quantile(confidence, dimensions) if confidence < 1 else _EXHAUSTIVE
-        unbounded = F.lit(float("inf"))
         queries = settle(usable_vectors(queries).where(F.size("vector") == length))
-        near = settle(self._found(queries.withColumn("bound", unbounded), k, stretch, None))
-        bounds = near.groupBy(F.col("query_id").alias("vec_id")).agg(
-            F.when(F.count("*") == k, F.max("square")).alias("bound")
-        )
-        bounded = queries.join(bounds, "vec_id", "left").withColumn(
-            "bound", F.coalesce("bound", unbounded)
-        )
-        nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-        return (
-            near.union(self._found(bounded, k, stretch, stretch))
-            .withColumn("score", F.sqrt("square"))
-            .select("query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-            .distinct()
-        )
+        distinct = settle(queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id")))
+        # One more than needed, as each query may have to leave itself out.
+        nearest = settle(self._nearest(distinct, k + 1, stretch)).drop("rank")
+        askers = join_lookup(
+            queries.toDF("query_id", "vector"), distinct.toDF("vector", "first"), ["vector"]
+        ).drop("vector")
+        answers = join_lookup(askers, nearest.withColumnRenamed("query_id", "first"), ["first"])
+        return _ranked(answers.where("vec_id != query_id"), k)
 
     def recall(self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE) -> float:
         """The share of the true neighbours that ``search`` finds; 1 if there are none."""
@@ -175,6 +169,19 @@ class NeighbourIndex:
         both = true.join(self.search(queries, k, confidence), pair, "left")
         return both.selectExpr("nvl(try_divide(count(score), count(*)), 1)").first()[0]
 
+    def _nearest(self, queries: DataFrame, k: int, stretch: float) -> DataFrame:
+        """The ``k`` nearest that are found for each query, be it the query itself."""
+        unbounded = F.lit(float("inf"))
+        near = settle(self._found(queries.withColumn("bound", unbounded), k, stretch, None))
+        bounds = near.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.when(F.count("*") == k, F.max("square")).alias("bound")
+        )
+        bounded = queries.join(bounds, "vec_id", "left").withColumn(
+            "bound", F.coalesce("bound", unbounded)
+        )
+        found = near.union(self._found(bounded, k, stretch, stretch))
+        return _ranked(found.withColumn("score", F.sqrt("square")), k).distinct()
+
     def _found(self, queries: DataFrame, k: int, stretch: float, reach: float | None) -> DataFrame:
         """Stream the blocks of queries past the parts that they visit, one part at a time."""
         visits = queries.mapInArrow(partial(self.layout.visits, reach), self.leaves.schema)
@@ -186,6 +193,11 @@ class NeighbourIndex:
         )
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _search(
     directions: np.ndarray, k: int, stretch: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -87,8 +87,7 @@ class Shard:
                 break
             leaf, limit = leaves[active], limits[active, None]
             close = _squares(self._points[leaf] - points[active, None]) <= stretch * limit
-            others = self._real[leaf] & (self._ids[leaf] != ids[active, None])
-            row, slot = np.nonzero(close & others)
+            row, slot = np.nonzero(close & self._real[leaf])
             found = np.full(close.shape, np.inf)
             found[row, slot] = _squares(self._vectors[leaf[row], slot] - queries[active[row]])
             found[found > limit] = np.inf
