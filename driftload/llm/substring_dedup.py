@@ -26,11 +26,13 @@ _SPANS = "doc_id long, text_hash long, high long, low long, start int, end int,
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are spans: the shortest that starts, or ends, at each sentence.
+    """Which runs of sentences are spans: one that starts, and one that ends, at each sentence.
 
     A span has ``sentences`` sentences, more if these hold less than ``min_bytes``, so that a few
-    short phrases do not match by chance, and fewer once it holds ``ample_bytes``, so that a passage
-    of one or two long sentences is found too. The defaults come to about 20 and 30 words.
+    short phrases do not match by chance. If they hold more than ``ample_bytes``, it has those that
+    fit, at least one, and is hashed with as much of the adjoining sentence as fills that size. So
+    a passage is found too if it has only one or two whole sentences between broken ones: always,
+    if it is twice as long as ``ample_bytes``. The defaults come to about 20 and 30 words.
     """
 
     sentences: int = 3
@@ -54,22 +56,31 @@ class SpanRule:
             cuts.append(len(text))
         sentences = [text[start:end].rstrip() + b"\n" for start, end in zip(cuts, cuts[1:])]
         before = offsets_of(list(map(len, sentences)))
-        starts, stops = self._runs(before)
+        begins, ends = self._hashed_ranges(before)
         plain = b"".join(sentences)
-        spans = [plain[a:b] for a, b in zip(before[starts].tolist(), before[stops].tolist())]
+        spans = [plain[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
         first_places = {}
         again = [first_places.setdefault(span, place) < place for place, span in enumerate(spans)]
         cuts = np.array(cuts, np.int32)
+        starts, stops = before.searchsorted(begins), before.searchsorted(ends, "right") - 1
         return wide_hashes(spans), cuts[starts], cuts[stops], np.array(again, bool)
 
-    def _runs(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first sentence of each span and the one after it, given the bytes before each."""
-        here, size = np.arange(len(before)), len(before)
-        stops = np.minimum(here + self.sentences, before.searchsorted(before + self.ample_bytes))
-        stops = np.maximum(stops, before.searchsorted(before + self.min_bytes))
-        starts = stops.searchsorted(here, "right") - 1
-        opening, closing = (here * size + stops)[stops < size], (starts * size + here)[starts >= 0]
-        return np.divmod(np.union1d(opening, closing), size)
+    def _hashed_ranges(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ranges of bytes to hash, in order, given the bytes before each sentence."""
+        total = before[-1]
+        begins, ends = self._opening(before)
+        to_end, to_begin = self._opening(total - before[::-1])
+        closing = (total - to_begin) * (total + 1) + total - to_end
+        return np.divmod(np.union1d(begins * (total + 1) + ends, closing), total + 1)
+
+    def _opening(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range that begins with each sentence, for those that enough text follows."""
+        begins, total = before[:-1], before[-1]
+        stops = np.arange(len(begins)) + self.sentences
+        stops = np.maximum(stops, before.searchsorted(begins + self.min_bytes))
+        whole = np.append(before, total + 1).take(stops, mode="clip")
+        ends = np.minimum(whole, np.maximum(begins + self.ample_bytes, before[1:]))
+        return begins[ends <= total], ends[ends <= total]
 
 
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -101,8 +112,8 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
         .drop("owner")
         .unionByName(spans.where("again"))
         .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        .select(*ROW_KEY, let(F.col("spans"), _merged).alias("finding"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .select(*ROW_KEY, let(_unnested(F.col("spans")), _merged).alias("finding"))
     )
 
     def results(removed: Column) -> dict[str, Column]:
@@ -115,6 +126,11 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     return with_findings(docs, repeats, results)
 
 
+def _unnested(spans: Column) -> Column:
+    """Sorted spans that cover the same bytes as these, and of which none lies inside another."""
+    return F.arrays_zip(*(F.sort_array(spans[side]).alias(side) for side in ("start", "end")))
+
+
 def _merged(spans: Column) -> Column:
     """Sorted spans, of which none lies inside another, with those that touch made one."""
     opening = F.filter(spans, lambda span, at: (at == 0) | (span.start > F.get(spans, at - 1).end))

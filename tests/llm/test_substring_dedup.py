@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate, pairwise, takewhile
 
 from driftload.llm.jobs import deduplicate_passages
 from driftload.llm.substring_dedup import SpanRule, remove_repeated_passages
@@ -13,24 +14,30 @@ def plainly_cleaned(rows, rule=SpanRule()):
     """One pass over the documents in order of id, which remembers every span."""
     seen, cleaned = set(), {}
 
-    def shortest(runs):
-        for start, stop in runs:
-            size = sum(map(len, plain[start:stop]))
-            if size >= (rule.min_bytes if stop - start >= rule.sentences else rule.ample_bytes):
-                return [(start, stop)]
-        return []
+    def size_of_span(run):
+        size = 0
+        for count, place in enumerate(run, start=1):
+            size += len(plain[place])
+            if size >= rule.ample_bytes:
+                return size if count == 1 else rule.ample_bytes
+            if count >= rule.sentences and size >= rule.min_bytes:
+                return size
 
     for doc_id, text in sorted(rows):
         parts = SENTENCE.findall(text or "")
         plain = [part.encode().rstrip() + b"\n" for part in parts]
-        spans, gone = set(), set()
-        for here in range(len(parts)):
-            spans.update(shortest((here, stop) for stop in range(here + 1, len(parts) + 1)))
-            spans.update(shortest((start, here + 1) for start in range(here, -1, -1)))
-        for start, stop in sorted(spans):
-            span = b"".join(plain[start:stop])
-            gone.update(range(start, stop) if span in seen else ())
-            seen.add(span)
+        joined, bounds = b"".join(plain), list(pairwise(accumulate(map(len, plain), initial=0)))
+        spans, gone = {}, set()
+        for here, (begin, end) in enumerate(bounds):
+            onward, backward = range(here, len(parts)), range(here, -1, -1)
+            if size := size_of_span(onward):
+                spans[begin, begin + size] = onward
+            if size := size_of_span(backward):
+                spans[end - size, end] = backward
+        for (begin, end), run in sorted(spans.items()):
+            if joined[begin:end] in seen:
+                gone.update(takewhile(lambda n: begin <= bounds[n][0] < bounds[n][1] <= end, run))
+            seen.add(joined[begin:end])
         kept = (part for place, part in enumerate(parts) if place not in gone)
         cleaned[doc_id] = text and re.match(r"(?a)\s*", text)[0] + "".join(kept)
     return cleaned
@@ -63,6 +70,22 @@ def test_short_phrases_stay_and_one_long_sentence_goes(spark):
     assert cleaned == {1: rows[0][1], 2: "Yes. No. Maybe. Own 2. End 2."}
 
 
+def test_passages_that_begin_and_end_within_sentences(spark):
+    dice = random.Random(4)
+
+    def phrase(count):
+        return " ".join(words(dice, count))
+
+    rows, expected = [], {}
+    for first in range(0, 60, 2):
+        opening, whole, closing = phrase(5 + first), phrase(6), phrase(70 - first)
+        for doc_id in (first, first + 1):
+            head, tail = f"{phrase(9)} {opening}. ", f"{closing} {phrase(9)}."
+            rows.append((doc_id, f"{head}{whole}. {tail}"))
+            expected[doc_id] = rows[-1][1] if doc_id == first else head + tail
+    assert texts_of(remove_repeated_passages(documents(spark, rows))) == expected
+
+
 def test_random_and_odd_texts_against_one_pass(spark, large_plans):
     dice = random.Random(2)
     passages = [sentences(dice, dice.randint(1, 8)) for _ in range(30)]
