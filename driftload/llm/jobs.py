@@ -4,6 +4,7 @@ They read ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels``
 ``quality``) and ``embeddings`` (``vec_id``, ``embedding``).
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,8 @@ from driftload.llm.substring_dedup import remove_repeated_passages
 from driftload.llm.surrogates import replace_personal_data
 from driftload.sources.warehouse import Warehouse
 
+_logger = logging.getLogger(__name__)
+
 # Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.driftload.surrogates.secret"
 _TRIAL_KEY = "a public key for trials"
@@ -92,9 +95,11 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str | None =
     """Each document's text with surrogates for its personal data.
 
     Without ``key``, the session's ``spark.driftload.surrogates.secret`` is used, and without that a
-    public key, which is good for trials only.
+    public key, which is good for trials only and causes a warning.
     """
     key = key or spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        _logger.warning("Anyone can trace these surrogates back. Set %s.", SURROGATE_KEY_SETTING)
     replaced = replace_personal_data(_documents(spark, data_dir), key)
     return replaced.select("doc_id", "text", "n_replaced")
 

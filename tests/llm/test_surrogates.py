@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from driftload.llm.jobs import pseudonymize_documents
+from driftload.llm.jobs import SURROGATE_KEY_SETTING, pseudonymize_documents
 from driftload.llm.personal_data import GIVEN_NAMES
 from driftload.llm.surrogate_values import keyed_digest
 from driftload.llm.surrogates import assign_surrogates, replace_personal_data
@@ -131,3 +131,11 @@ def test_the_job_changes_personal_data_only_and_runs_no_python(spark, sample_dir
         originals = personal.findall(texts[doc_id])
         assert n_replaced == len(originals) and not any(old in text for old in originals)
         assert personal.split(text) == personal.split(texts[doc_id])
+
+
+def test_the_job_warns_of_its_public_key(spark, tmp_path, caplog):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    pseudonymize_documents(spark, str(tmp_path), key="made up for this test")
+    assert SURROGATE_KEY_SETTING not in caplog.text
+    pseudonymize_documents(spark, str(tmp_path))
+    assert SURROGATE_KEY_SETTING in caplog.text
