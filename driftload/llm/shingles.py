@@ -48,6 +48,8 @@ def ranked_sets(docs: DataFrame, width: int, least_shared: Fraction, buckets: in
         .sortWithinPartitions("doc_id", "text")
         .withColumn("member", F.monotonically_increasing_id())
         .mapInArrow(partial(_ask, width, buckets), message)
+        # Hashing the buckets' numbers would give some tasks several of them, and others none.
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(_answer, message)
         .groupBy("block")
