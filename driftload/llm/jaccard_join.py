@@ -7,9 +7,11 @@ Mamoulis, "Spatio-textual similarity joins", 2012).
 A large family of near copies has quadratically many links, and few are needed to connect it. So
 each group first meets just one pivot per prefix shingle. Then all pairs are tried that share a
 prefix shingle and are still in different components. A link that is left out changes no component.
+``similarity_links`` is for those who need every link, and not only what the links connect.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,22 @@ THRESHOLD = 0.75
 _PAIRS_PER_TASK = 1_000_000
 # Counting the shingles of so much compressed text takes about 100 MB of memory.
 _BYTES_PER_BUCKET = 10**7
+# A larger group is expanded in tiles of about so many members, which go to different tasks.
+_MEMBERS_PER_TILE = 256
+
+
+class Links(NamedTuple):
+    """All that a similarity join finds. Rows with equal sets are a class, and are not paired.
+
+    Attributes:
+        members: For each row its ``doc_id``, ``n_shingles``, the ``class_id``, which is any number,
+            and ``n_links``, the number of other rows that it is similar to, copies included.
+        pairs: Each two similar classes once, as ``class_id`` and ``other_class_id``, with their
+            smallest ids as ``doc_id`` and ``other_id``, their ``n_common`` and ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 def similarity_components(
@@ -45,16 +63,45 @@ def similarity_components(
     Rows that share an id are one node, with the links of all their texts. Rows without an id take
     no part and are left out. An empty table gives an empty result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
-    similarity = Fraction(threshold).limit_denominator(10_000)
-    buckets = buckets or max(task_count(docs.sparkSession), input_bytes(docs) // _BYTES_PER_BUCKET)
-    sets = settle(ranked_sets(docs, width, similarity, buckets))
-    return _with_components(sets, _GroupJoin(sets, similarity).roots()).select(
+    sets, join = _prepared(docs, threshold, width, buckets)
+    return _with_components(sets, join.roots()).select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
     )
 
 
+def similarity_links(
+    docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH, buckets: int | None = None
+) -> Links:
+    """Every link of the join behind ``similarity_components``, and how many each row has.
+
+    Copies cost no pairs, but a family of n different near copies has about n * n / 2 links, all of
+    which are returned. If its connections are enough, ``similarity_components`` is far cheaper.
+
+    Texts are read whole. A null text, or one without words, is a class of its own without links.
+    Rows that share an id count apart, and those without an id are left out. Other columns are not
+    returned, and an empty table gives empty results.
+    """
+    sets, join = _prepared(docs, threshold, width, buckets)
+    pairs, classes = settle(join.links()), settle(join.classes())
+    copies = settle(classes.groupBy("class_id").agg(F.count("*").alias("rows")))
+    ends = ["class_id", "other_class_id"]
+    both_ways = pairs.select(*ends).union(pairs.select(*reversed(ends)))
+    counts = settle(
+        join_lookup(both_ways, copies.toDF("other_class_id", "rows"), ["other_class_id"])
+        .select("class_id", "rows")
+        .union(copies.selectExpr("class_id", "rows - 1"))
+        .groupBy("class_id")
+        .agg(F.sum("rows").alias("n_links"))
+    )
+    members = sets.join(join_lookup(classes, counts, ["class_id"]), "member", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("class_id", "member").alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+    return Links(members, pairs)
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH
 ) -> DataFrame:
@@ -106,8 +153,8 @@ class _GroupJoin:
         )
         firsts = F.min("member").alias("member"), F.min("doc_id").alias("doc_id")
         distinct = settle(keyed.groupBy("prefix_key", "set_key").agg(*firsts))
-        originals = distinct.select("set_key", F.col("doc_id").alias("other_id"))
-        self._copies = join_lookup(keyed, originals, ["set_key"]).select("doc_id", "other_id")
+        originals = distinct.selectExpr("set_key", "member AS class_id", "doc_id AS other_id")
+        self._copies = join_lookup(keyed, originals, ["set_key"])
         groups = distinct.groupBy("prefix_key").agg(F.min("member").alias("group"))
         self._members = settle(
             join_lookup(distinct, groups, ["prefix_key"]).select("group", "member", "doc_id")
@@ -121,7 +168,8 @@ class _GroupJoin:
 
     def roots(self) -> DataFrame:
         """The ``root`` of each ``node``, for the ids that are not the root themselves."""
-        roots = component_roots(self._copies.union(self._verified(self._pivot_pairs())))
+        copies = self._copies.select("doc_id", "other_id")
+        roots = component_roots(copies.union(self._verified(self._pivot_pairs())))
         members = settle(_with_components(self._members, roots))
         open_pairs = self._open_pairs(members.select("group", "component").distinct())
         if open_pairs.isEmpty():
@@ -132,6 +180,47 @@ class _GroupJoin:
         links = settle(self._verified(pairs))
         return roots if links.isEmpty() else component_roots(roots.union(links))
 
+    def classes(self) -> DataFrame:
+        """Each ``member`` that shares shingles, with the first of its copies as ``class_id``."""
+        return self._copies.select("member", "class_id")
+
+    def links(self) -> DataFrame:
+        """The ``pairs`` of ``Links``. A set travels once to each tile, and is verified there."""
+        tiles = F.ceil(F.count("*") / _MEMBERS_PER_TILE).alias("tiles")
+        groups = settle(self._members.groupBy("group").agg(F.count("*").alias("members"), tiles))
+        ours = settle(
+            join_lookup(self._members, groups, ["group"])
+            .join(self._sets.drop("doc_id"), "member")
+            .withColumn("tile", F.pmod(F.xxhash64("member"), "tiles"))
+            .selectExpr("group", "tile", "member AS class_id", "doc_id", "size", "shared")
+        )
+        theirs = ours.toDF(*(f"other_{name.removeprefix('doc_')}" for name in ours.columns))
+        visits = join_lookup(self._tile_pairs(groups), ours, ["group", "tile"])
+        # The pairs of tiles are few bytes and much work, so they are spread by hand.
+        visits = visits.repartition(task_count(ours.sparkSession), "class_id", "other_tile")
+        common, size, other_size = F.col("n_common"), F.col("size"), F.col("other_size")
+        return (
+            join_lookup(visits, theirs, ["other_group", "other_tile"])
+            .where("group != other_group OR class_id < other_class_id")
+            .withColumn("n_common", F.size(F.array_intersect("shared", "other_shared")))
+            .where(self._suffices(common, size, other_size))
+            .withColumn("similarity", common / (size + other_size - common))
+            .select("class_id", "other_class_id", "doc_id", "other_id", "n_common", "similarity")
+        )
+
+    def _tile_pairs(self, groups: DataFrame) -> DataFrame:
+        """The tiles of each two groups that pass the filters, and of each group with itself."""
+        ends = "group", "other_group"
+        pairs = (
+            self._open_pairs(groups.selectExpr("group", "group AS component"))
+            .select(F.least(*ends).alias("group"), F.greatest(*ends).alias("other_group"))
+            .distinct()
+            .union(groups.where("members > 1").select("group", "group"))
+        )
+        tiles = groups.select("group", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        pairs = join_lookup(settle(pairs), tiles.toDF("group", "tile"), ["group"])
+        return settle(join_lookup(pairs, tiles.toDF("other_group", "other_tile"), ["other_group"]))
+
     def _pivot_pairs(self) -> DataFrame:
         """Each ``member`` with the first of its own group, and of its shingles' pivot groups.
 
@@ -206,6 +295,18 @@ class _GroupJoin:
         return overlap.cast("long") * (part + whole) >= (size + other_size) * part
 
 
+def _prepared(
+    docs: DataFrame, threshold: float, width: int, buckets: int | None
+) -> tuple[DataFrame, _GroupJoin]:
+    """The ``ranked_sets`` of the documents, and their join."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
+    similarity = Fraction(threshold).limit_denominator(10_000)
+    buckets = buckets or max(task_count(docs.sparkSession), input_bytes(docs) // _BYTES_PER_BUCKET)
+    sets = settle(ranked_sets(docs, width, similarity, buckets))
+    return sets, _GroupJoin(sets, similarity)
+
+
 def _digest(*values: Column) -> Column:
     """128 bits that stand for the values."""
     halves = (F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low"))

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from driftload.llm import jaccard_join
-from driftload.llm.jaccard_join import drop_near_duplicates, similarity_components
+from driftload.llm.jaccard_join import drop_near_duplicates, similarity_components, similarity_links
 from driftload.llm.shingles import ranked_sets
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, keeps_clutter, words
 
@@ -28,6 +28,34 @@ def by_all_pairs(rows, percent=75, width=5):
     return Counter((doc_id, len(own), component[doc_id]) for doc_id, own in sets)
 
 
+def assert_links_of_all_pairs(links, rows, width=5):
+    sets = [(doc_id, frozenset(shingles(text, width))) for doc_id, text in rows]
+    sets = [(doc_id, own) for doc_id, own in sets if doc_id is not None]
+
+    def similar(one, other):
+        return bool(one) and 4 * len(one & other) >= 3 * len(one | other)
+
+    def first_id(own):
+        return min(doc_id for doc_id, other in sets if other == own)
+
+    members, firsts = links.members.collect(), {}
+    for row in sorted(members):
+        firsts.setdefault(row.class_id, row.doc_id)
+    assert Counter((*row[:2], firsts[row.class_id], row.n_links) for row in members) == Counter(
+        (doc_id, len(own), first_id(own), sum(similar(own, other) for _, other in sets) - 1)
+        if own
+        else (doc_id, 0, doc_id, 0)
+        for doc_id, own in sets
+    )
+    pairs = links.pairs.collect()
+    assert all((firsts[row.class_id], firsts[row.other_class_id]) == row[2:4] for row in pairs)
+    assert Counter((*sorted(row[2:4]), row.n_common, row.similarity) for row in pairs) == Counter(
+        (*sorted([first_id(a), first_id(b)]), len(a & b), len(a & b) / len(a | b))
+        for a, b in combinations({own for _, own in sets}, 2)
+        if similar(a, b)
+    )
+
+
 def edited(dice, original, edits):
     changed = list(original)
     for _ in range(edits):
@@ -77,6 +105,24 @@ def test_a_large_family_needs_few_verifications(spark, monkeypatch):
     assert sum(verified) < 5 * len(rows)
 
 
+def test_every_link_of_dense_sets_in_small_tiles(spark, large_plans, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_MEMBERS_PER_TILE", 3)
+    dice, letters = random.Random(5), "abcdefghijkl"
+    texts = [dice.sample(letters, dice.randint(4, 9)) for _ in range(250)]
+    texts += [[*"xyz", *dice.sample(letters, 7)] for _ in range(40)]
+    rows = list(enumerate(map(" ".join, texts + dice.choices(texts, k=60))))
+    assert_links_of_all_pairs(similarity_links(documents(spark, rows), width=1), rows, width=1)
+
+
+def test_every_link_of_families_and_odd_rows(spark):
+    dice = random.Random(6)
+    texts = [words(dice, dice.randint(30, 120)) for _ in range(8)] + [words(dice, 30_000)]
+    texts += [edited(dice, original, edits) for original in texts for edits in (0, 1, 1, 2)]
+    rows = list(enumerate([*map(" ".join, texts), *ODD_TEXTS * 2]))
+    rows += [rows[0], (0, rows[1][1]), (None, rows[2][1])]
+    assert_links_of_all_pairs(similarity_links(cluttered(documents(spark, rows))), rows)
+
+
 def test_shared_shingles_come_rarest_first(spark):
     rows = [(1, "own pair trio all"), (2, "all trio pair"), (3, "trio all"), (4, "all x y z")]
     ranked = ranked_sets(documents(spark, rows), 1, Fraction(1, 2), buckets=3)
@@ -101,3 +147,4 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+    assert_links_of_all_pairs(similarity_links(documents(spark, [])), [])
