@@ -58,7 +58,8 @@ class LineIndex:
     The ``shards`` are doubled whenever they would hold more than ``keys_per_shard`` each, so no
     filter, and no task that builds or probes one, grows with the corpus.
 
-    Texts are not stored. To undo a deletion's effect on others, clean their original texts again.
+    Texts are not stored. To bring a change's effect to other documents, clean the original texts of
+    those that are ``outdated_since`` the index before it.
     """
 
     references: DataFrame
@@ -108,6 +109,22 @@ class LineIndex:
         staying = settle(self.references.join(ids, "doc_id", "left_anti"))
         return self._recounted(staying, self.references.join(ids, "doc_id", "left_semi"))
 
+    def outdated_since(self, earlier: Self) -> DataFrame:
+        """The ``doc_id`` of each document in both indexes that they do not clean alike.
+
+        It gets a line back because the owner was deleted, or loses one to a smaller id. No text is
+        read: of a key's two owners, only the greater can hold it in both indexes.
+        """
+        former = earlier.counts.select(*_KEY, F.col("owner").alias("former"))
+        affected = (
+            self.counts.join(former, _KEY)
+            .where("owner != former")
+            .select(*_KEY, F.greatest("owner", "former").alias("doc_id"))
+        )
+        for index in (self, earlier):
+            affected = affected.join(index.references, affected.columns, "left_semi")
+        return affected.select("doc_id").distinct()
+
     def clean(self, docs: DataFrame, report: bool = True) -> DataFrame:
         """Drop from each ``text`` all lines with a repeated key that another document owns.
 

@@ -106,6 +106,18 @@ def test_insertions_and_deletions_equal_a_new_index(spark, tmp_path):
     assert np.count_nonzero(slots) == fresh.counts.where("documents > 1").count()
 
 
+def test_only_outdated_documents_need_cleaning_again(spark):
+    rows = corpus(6, range(120), 500)
+    before, after = rows[1::2] + rows[60::2], rows[:20:2] + rows[40:]
+    earlier = LineIndex.of(documents(spark, before))
+    later = earlier.delete(documents(spark, rows[:40])).insert(documents(spark, after))
+    old, new = ({row[0]: row[1] for row in plainly_cleaned(some)} for some in (before, after))
+    changed = [doc_id for doc_id in old.keys() & new.keys() if old[doc_id] != new[doc_id]]
+    assert {len(old[doc_id]) < len(new[doc_id]) for doc_id in changed} == {False, True}
+    assert sorted(row.doc_id for row in later.outdated_since(earlier).collect()) == sorted(changed)
+    assert later.outdated_since(later).isEmpty()
+
+
 def test_shards_double_as_the_repeated_lines_grow(spark, tmp_path):
     first, second = corpus(4, range(20), 600), corpus(5, range(20, 400), 600)
     LineIndex.of(documents(spark, first), shards=1, keys_per_shard=50).save(str(tmp_path / "index"))
