@@ -17,7 +17,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,6 +39,7 @@ _BLOCK = pa.schema(
     | dict.fromkeys(["ids", "vectors", "bounds"], pa.binary())
 )
 _FOUND = "query_id long, vec_id long, square double"
+_LAYOUT = "directions array<array<double>>, axes array<long>, cuts array<double>, parts array<long>"
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -142,6 +143,22 @@ class NeighbourIndex:
         )
         return cls(settle(leaves), _Layout(directions, top, parts))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The index that ``save`` wrote."""
+        directions, axes, cuts, parts = spark.read.parquet(f"{path}/layout").first()
+        top = KdTree(np.array(axes, np.int64), np.array(cuts))
+        layout = _Layout(np.array(directions), top, np.array(parts, np.int64))
+        return cls(spark.read.parquet(f"{path}/leaves"), layout)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. It cannot be loaded before all of it is there."""
+        self.leaves.write.parquet(f"{path}/leaves")
+        layout = self.layout
+        arrays = layout.directions, layout.top.axes, layout.top.cuts, layout.parts
+        saved = self.leaves.sparkSession.createDataFrame([[a.tolist() for a in arrays]], _LAYOUT)
+        saved.coalesce(1).write.parquet(f"{path}/layout")
+
     def search(self, queries: DataFrame, k: int = 10, confidence: float = CONFIDENCE) -> DataFrame:
         """The ``k`` nearest that are found for each of the ``usable_vectors`` of ``queries``.
 

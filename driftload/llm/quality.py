@@ -14,7 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.llm.arrays import slices
@@ -25,6 +25,7 @@ from driftload.llm.quality_views import VIEWS, describe, tags
 _HELD_OUT = 4
 _VISIBLE = r"[^\x20\x09-\x0D]"
 _SCORES = (*(f"{view}_score" for view in VIEWS), "quality_score")
+_SAVED = "metadata array<string>, models map<string, struct<weights: array<double>, bias: double>>"
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,20 @@ class QualityModel:
     views: dict[str, Logistic]
     combiner: Logistic | None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that ``save`` wrote, which gives the very same scores."""
+        metadata, saved = spark.read.parquet(path).first()
+        views = {name: Logistic(np.array(weights), bias) for name, (weights, bias) in saved.items()}
+        combiner = views.pop("combiner", None)
+        return cls(tuple(metadata), views, combiner)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later crawls can be judged by the same one."""
+        models = self.views | ({"combiner": self.combiner} if self.views else {})
+        saved = {name: (one.weights.tolist(), float(one.bias)) for name, one in models.items()}
+        spark.createDataFrame([(self.metadata, saved)], _SAVED).coalesce(1).write.parquet(path)
+
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``content_score``, ``page_score``, their combined ``quality_score``, and ``keep``.
 

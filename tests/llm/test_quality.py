@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftload.llm.jobs import score_quality
-from driftload.llm.quality import Logistic, co_train
+from driftload.llm.quality import Logistic, QualityModel, co_train
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, keeps_clutter, prose
 
 LABELS = "doc_id long, quality int"
@@ -71,6 +71,16 @@ def test_without_both_classes_every_text_is_kept(spark):
     assert co_train(nothing, labels.limit(0)).score(nothing).count() == 0
 
 
+@pytest.mark.parametrize("labelled", ["true", "false"])
+def test_a_saved_model_gives_the_same_scores(spark, sample_dir, tmp_path, labelled):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").where(labelled)
+    model = co_train(docs, labels, rounds=0)
+    model.save(spark, f"{tmp_path}/model")
+    loaded = QualityModel.load(spark, f"{tmp_path}/model")
+    assert loaded.score(docs).collect() == model.score(docs).collect()
+
+
 def test_the_job_scores_every_document(spark, sample_dir):
     rows = score_quality(spark, sample_dir).collect()
     assert len(rows) == spark.read.parquet(f"{sample_dir}/documents.parquet").count()
