@@ -6,14 +6,20 @@ A text is one strict JSON value just if its ``outline`` is, and each of its ``ou
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A text up to this size stays within all the limits that Spark's parser sets on sizes.
+from driftload.functions.expressions import let
+
+# A text up to this size stays within the limits that Spark's parser sets on values and strings.
 PARSED_WHOLE = 16 * 2**20
+# Its limits on the digits of a number, the characters of a key and the levels of nesting.
+_MOST_DIGITS, _MOST_KEY_CHARACTERS, _MOST_LEVELS = 1_000, 50_000, 1_000
 
 # A pattern for more levels than this could overflow the stack of a task.
 _DEEPEST = 400
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _OPENING = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|'
 _CLOSING = r")*+[\]}]"
+_NUMERAL = r"[\d.eE+-]"
+_ONLY_TOKENS = rf'\A(?:[ \t\r\n\[\]{{}},:]++|{_NUMERAL}++|""|true|false|null)*+\z'
 
 
 def outer_values(text: Column) -> Column:
@@ -31,6 +37,33 @@ def is_too_deep(outlined: Column) -> Column:
     return outline(outlined) != outlined
 
 
+def is_beyond_parser(text: Column) -> Column:
+    """Whether a text looks like whole JSON, but has a number, key or depth that the parser refuses.
+
+    The parser fails alike on such a text and on a malformed one, so this tells the two apart.
+    """
+
+    def descend(depth: Column, bracket: Column) -> Column:
+        step = F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.when(depth < _MOST_LEVELS, depth + step).otherwise(depth)
+
+    def is_long_key(string: Column) -> Column:
+        return string.endswith(":") & (F.length(string) > _MOST_KEY_CHARACTERS)
+
+    def judged(bare: Column) -> Column:
+        opened, closed = (F.regexp_count(bare, F.lit(kind)) for kind in (r"[\[{]", r"[\]}]"))
+        brackets = F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0)
+        is_excessive = (
+            bare.rlike(f"(?<!{_NUMERAL}){_NUMERAL}{{{_MOST_DIGITS}}}")
+            | F.exists(F.regexp_extract_all(text, F.lit(rf"{_STRING}\s*+:?"), 0), is_long_key)
+            | (F.aggregate(brackets, F.lit(0), descend) == _MOST_LEVELS)
+        )
+        return bare.rlike(_ONLY_TOKENS) & (opened == closed) & is_excessive
+
+    is_long_enough = F.octet_length(text) > min(_MOST_DIGITS, _MOST_LEVELS)
+    return is_long_enough & let(F.regexp_replace(text, _STRING, '""'), judged)
+
+
 def _outer_value(text: Column) -> Column:
     """Patterns cannot recurse, so this one spells out every level that the text could have."""
     levels = F.least(F.octet_length(text), F.lit(_DEEPEST))

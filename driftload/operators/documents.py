@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.expressions import let, once
-from driftload.functions.json_text import PARSED_WHOLE, is_too_deep, outer_values, outline
+from driftload.functions.json_text import (
+    PARSED_WHOLE,
+    is_beyond_parser,
+    is_too_deep,
+    outer_values,
+    outline,
+)
 from driftload.functions.variants import MEMBERS, is_object, parse_strict
 
 # Files take effect in the order of these columns.
@@ -26,8 +32,9 @@ def parse_documents(files: DataFrame, report_too_large: bool = False) -> DataFra
     ``not_records`` as a whole, and has neither a count nor documents.
 
     Each document is a record or an array of records. A large file is parsed record by record, so
-    its size does not matter. A single record that is too large for the parser raises an error with
-    the file's ``path``, or, with ``report_too_large``, gives the verdict ``too_large``.
+    its size does not matter. A single record that is too large for the parser, or has too long a
+    number or key or too many levels, raises an error with the file's ``path``, or, with
+    ``report_too_large``, gives the verdict ``too_large``.
     """
     found = F.col("_parsed")
     is_usable = found.verdict.isin(*GOOD_VERDICTS)
@@ -42,7 +49,8 @@ def parse_documents(files: DataFrame, report_too_large: bool = False) -> DataFra
 def parse_value(text: Column, source: Column) -> Column:
     """``parse_strict``, but a value too large for the parser raises an error with ``source``."""
     is_whole = (F.octet_length(text) > PARSED_WHOLE) & parse_strict(outline(text)).isNotNull()
-    return F.coalesce(parse_strict(text), F.when(is_whole, too_large_error(source)))
+    refusal = F.when(is_whole | is_beyond_parser(text), too_large_error(source))
+    return F.coalesce(parse_strict(text), refusal)
 
 
 def is_good() -> Column:
@@ -107,18 +115,23 @@ def _parsed_content(most_bytes: int, report_too_large: bool) -> Column:
     """The expression takes thousands of calls to the JVM to build, so it is built once."""
     content = F.col("content")
     too_large = F.lit(TOO_LARGE) if report_too_large else too_large_error(F.col("path"))
-    whole = let(parse_strict(content), lambda parsed: _judged(parsed, F.array(parsed)))
+    excuse = F.when(is_beyond_parser(content), too_large)
+    whole = let(parse_strict(content), lambda value: _judged(value, F.array(value), excuse=excuse))
     in_pieces = F.when(F.octet_length(content) > most_bytes, _by_record(content, too_large))
     return once(in_pieces.otherwise(whole))
 
 
 def _by_record(content: Column, too_large: Column) -> Column:
     def parsed(text: Column) -> Column:
+        def with_blame(value: Column) -> Column:
+            is_broken = value.isNull() & is_small & ~is_beyond_parser(text)
+            return F.struct(value.alias("value"), is_broken.alias("is_broken"))
+
         is_small = F.octet_length(text) <= PARSED_WHOLE
-        return F.struct(F.try_parse_json(text).alias("value"), is_small.alias("is_small"))
+        return let(F.try_parse_json(text), with_blame)
 
     def judged(values: Column, outlined: Column) -> Column:
-        is_broken = F.exists(values, lambda one: one.value.isNull() & one.is_small)
+        is_broken = F.exists(values, lambda one: one.is_broken)
         fault = (
             F.when(is_broken | ~F.is_valid_utf8(content), "malformed")
             .when(F.exists(values, lambda one: one.value.isNull()), too_large)

@@ -39,6 +39,18 @@ TRICKY_TEXTS = [
 ]
 
 
+def with_number(digits: int) -> str:
+    return '{"id": "a", "n": ' + "7" * digits + "}"
+
+
+def with_key(characters: int) -> str:
+    return '{"id": "a", "' + "k" * characters + '" : 1}'
+
+
+def with_levels(levels: int) -> str:
+    return '{"in": ' * levels + "1" + "}" * levels
+
+
 @pytest.fixture(scope="module")
 def landed(awkward_dir) -> list[dict]:
     tricky = [file(day, text, "tricky/new") for day, text in enumerate(TRICKY_TEXTS, 1)]
@@ -115,6 +127,31 @@ def test_an_oversized_value_in_a_cell_names_its_file(spark, read):
         read(spark.range(1).selectExpr("'some/path' AS path", content)).collect()
 
 
+@pytest.mark.parametrize("parsed_whole", [documents.PARSED_WHOLE, 60_000])
+def test_valid_text_that_the_parser_refuses_is_not_malformed(spark, monkeypatch, parsed_whole):
+    monkeypatch.setattr(documents, "PARSED_WHOLE", parsed_whole)
+    refused = [with_number(1_001), with_key(50_001), with_levels(1_000)]
+    # These are broken on purpose: cut off, commented, or with what only looks excessive.
+    broken = [text[:-1] for text in refused[:2]] + [f"{text} // note" for text in refused[:2]]
+    broken += [f'{{"id": "{filler * 51_000}",}}' for filler in "7[k"]
+    fitting = [with_number(1_000), with_key(50_000), with_levels(300)]
+    by_verdict = {"too_large": refused, "malformed": broken, "ok": fitting}
+    rows = [(name, text + " " * 60_000) for name, texts in by_verdict.items() for text in texts]
+    files = spark.createDataFrame(rows, "path string, content string")
+    verdicts = parse_documents(files, report_too_large=True).select("verdict").collect()
+    assert [row.verdict for row in verdicts] == [name for name, _ in rows]
+
+
+@pytest.mark.parametrize("read", [parse_documents, json_lines])
+def test_too_many_levels_name_their_file_unless_it_is_cut_off(spark, read):
+    def files(text: str):
+        return spark.createDataFrame([("some/path", text)], "path string, content string")
+
+    assert len(read(files(with_levels(5_000)[:-1])).collect()) == 1
+    with pytest.raises(Exception, match="some/path holds a single JSON value that is too large"):
+        read(files(with_levels(5_000))).collect()
+
+
 def test_a_batch_with_over_ten_thousand_fields(spark, tmp_path):
     records = [{"id": str(n)} | {f"key_{n}_{k}": k for k in range(20)} for n in range(510)]
     files = [file(1, record, f"hr/{record['id']}/new") for record in records]
