@@ -1,5 +1,7 @@
 """Replace personal data by plausible surrogates, with built-in Spark functions alone."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,17 @@ _ATTEMPTS_AT_ONCE = 4
 _MOST_ATTEMPTS = 256
 
 
+class Pseudonymized(NamedTuple):
+    """Documents with surrogates, and what later batches need to agree with them.
+
+    The ``ledger`` has the ``kind`` and ``surrogate`` of every entity so far. Of the entity itself
+    it holds only a keyed ``digest``.
+    """
+
+    docs: DataFrame
+    ledger: DataFrame
+
+
 def replace_personal_data(
     docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES
 ) -> DataFrame:
@@ -32,13 +45,26 @@ def replace_personal_data(
     Every row stays and is treated whole, also if its id is null or repeated. Null and empty texts
     are not changed, and an empty table gives an empty result.
     """
+    return pseudonymize_batch(docs, key, None, given_names).docs
+
+
+def pseudonymize_batch(
+    docs: DataFrame, key: str, ledger: DataFrame | None, given_names: GivenNames = GIVEN_NAMES
+) -> Pseudonymized:
+    """``replace_personal_data`` for one batch of a growing corpus; the first has no ``ledger``.
+
+    Given the ledger of the batches before and their key, known entities keep their surrogates and
+    new ones get unused ones. The key alone cannot ensure that, as collisions differ by batch. A new
+    entity may happen to equal an earlier surrogate; it is then replaced like any other.
+    """
     affected = personal_data.has_personal_data(F.col("text"), given_names)
     touched = settle(docs.where(affected))
     texts = keyed_texts(touched).withColumn(
         "people", once(personal_data.people(F.col("text"), given_names))
     )
     mentions = settle(_mentions(texts))
-    surrogates = assign_surrogates(_entities(texts, mentions, given_names), key, given_names)
+    entities = _entities(texts, mentions, given_names)
+    surrogates = assign_surrogates(entities, key, given_names, ledger)
     written = written_like(F.col("mention"), F.col("kind"), F.col("surrogate"))
     replacement = F.when(F.isnull("kind"), F.col("mention")).otherwise(written)
     findings = (
@@ -62,21 +88,34 @@ def replace_personal_data(
     untouched = docs.where(~affected).withColumns(
         text_columns(docs, F.col("text")) | {"n_replaced": F.lit(0).cast("long")}
     )
-    return untouched.union(with_findings(touched, settle(findings), results))
+    entries = _with_digest(surrogates, "value", key).select("kind", "digest", "surrogate")
+    return Pseudonymized(
+        untouched.union(with_findings(touched, settle(findings), results)),
+        entries if ledger is None else ledger.unionByName(entries).distinct(),
+    )
 
 
 def assign_surrogates(
-    entities: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES
+    entities: DataFrame,
+    key: str,
+    given_names: GivenNames = GIVEN_NAMES,
+    ledger: DataFrame | None = None,
 ) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``value``, where names have a ``role``.
 
     An entity's candidates follow from the key and the entity alone. It takes the first that is no
     real entity of its kind and no other's surrogate. Of several entities that want the same, the
     least gets it, and the others try again. It fails if a format has too few free values left.
+    The entities in a ``ledger`` count as real ones that have their surrogates already.
     """
     pending = entities = settle(entities)
     taken = entities.select("kind", F.col("value").alias("surrogate"))
     assigned = entities.select(*_ENTITY, F.col("value").alias("surrogate")).limit(0)
+    if ledger is not None:
+        known = _with_digest(entities, "value", key).join(ledger, ["kind", "digest"])
+        assigned = settle(known.select(*assigned.columns))
+        pending = settle(entities.join(assigned, _ENTITY, "left_anti"))
+        taken = taken.union(ledger.select("kind", "surrogate"))
     seed = keyed_digest(key, F.concat_ws("\n", *_ENTITY, "attempt"))
     for first in range(0, _MOST_ATTEMPTS, _ATTEMPTS_AT_ONCE):
         if pending.isEmpty():
@@ -87,6 +126,8 @@ def assign_surrogates(
             .withColumn("seed", seed)
             .select(*_ENTITY, "attempt", candidate(given_names).alias("surrogate"))
         )
+        if ledger is not None:
+            offers = _with_digest(offers, "surrogate", key).join(ledger, "digest", "left_anti")
         won = settle(
             offers.join(taken, ["kind", "surrogate"], "left_anti")
             .groupBy(*_ENTITY)
@@ -101,6 +142,10 @@ def assign_surrogates(
     return assigned
 
 
+def _with_digest(rows: DataFrame, value: str, key: str) -> DataFrame:
+    return rows.withColumn("digest", keyed_digest(key, F.concat_ws("\n", "kind", value)))
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """One row per mention, by ``place`` in its text. The first has the text's ``pattern``."""
     found = F.posexplode(F.regexp_extract_all("text", "pattern", 0)).alias("place", "mention")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from driftload.llm.jobs import SURROGATE_KEY_SETTING, pseudonymize_documents
 from driftload.llm.personal_data import GIVEN_NAMES
 from driftload.llm.surrogate_values import keyed_digest
-from driftload.llm.surrogates import assign_surrogates, replace_personal_data
+from driftload.llm.surrogates import assign_surrogates, pseudonymize_batch, replace_personal_data
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents, keeps_clutter
 
 TEXTS = {
@@ -107,6 +107,23 @@ def test_crowded_formats_stay_distinct(spark):
     assert not assigned.keys() & assigned.values()
 
 
+def test_a_ledger_keeps_batches_coherent_and_distinct(spark, tmp_path):
+    rows = [(number, ".".join(f"{number:04d}")) for number in range(1000, 2500)]
+    first = pseudonymize_batch(documents(spark, rows[:1000]), "key", None)
+    first.ledger.write.parquet(f"{tmp_path}/ledger")
+    stored = spark.read.parquet(f"{tmp_path}/ledger")
+    second = pseudonymize_batch(documents(spark, rows[500:]), "key", stored)
+    old, new = (dict(batch.docs.select("doc_id", "text").collect()) for batch in (first, second))
+    assert all(old[doc_id] == new[doc_id] for doc_id, _ in rows[500:1000])
+    originals, surrogates = [text for _, text in rows], {*old.values(), *new.values()}
+    assert len(surrogates) == len(rows)
+    assert set(old.values()).isdisjoint(originals[:1000])
+    assert surrogates.difference(old.values()).isdisjoint(originals)
+    entries = second.ledger.collect()
+    assert sorted(entry.surrogate for entry in entries) == sorted(surrogates)
+    assert all(re.fullmatch("[0-9a-f]{64}", digest) for _, digest, _ in entries)
+
+
 def test_odd_rows(spark, large_plans):
     long = "x" * 1_000_000 + " mail ab@cd.io or" * 20_000
     rows = [*enumerate(ODD_TEXTS), (None, "ab@cd.io"), *[(1, "ab@cd.io!")] * 2, (1, long)]
