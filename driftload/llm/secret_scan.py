@@ -14,16 +14,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from driftload.llm.frames import text_columns
 
 
 class Secret(NamedTuple):
-    """Where a secret lies in its text, in code points from 0, with ``end`` excluded."""
+    """Where a secret lies in its text, in code points from 0, with the ends excluded.
+
+    ``start`` and ``end`` enclose its value. The match also has what gave it away, like ``token=``.
+    """
 
     kind: str
     start: int
     end: int
+    match_start: int
+    match_end: int
 
 
 class Shape(NamedTuple):
@@ -75,7 +81,8 @@ HARMLESS = (
     r"(?i:.*(?:abcdefgh|01234567|example|placeholder|dummy).*)",
 )
 
-_SECRET_LISTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_PLACES = dict.fromkeys(["start", "end", "match_start", "match_end"], pa.int64())
+_SECRET_LISTS = pa.list_(pa.struct({"kind": pa.string()} | _PLACES))
 
 
 @dataclass(frozen=True)
@@ -110,14 +117,14 @@ class SecretRules:
         for shape in self.shapes:
             for match in re.finditer(shape.pattern, text, re.ASCII):
                 if len(match[1]) >= shape.shortest:
-                    yield Secret(shape.kind, *match.span(1))
+                    yield Secret(shape.kind, *match.span(1), *match.span())
 
     def _by_entropy(self, text: str) -> Iterator[Secret]:
         for rule in self.classes:
             for match in re.finditer(rule.pattern, text):
                 entropies = window_entropies(match[0], rule.window)
                 if not self._allows(match[0]) and any(bits >= rule.bits for bits in entropies):
-                    yield Secret(rule.kind, *match.span())
+                    yield Secret(rule.kind, *match.span(), *match.span())
 
     def _allows(self, candidate: str) -> bool:
         return candidate in self.allowed_values or any(
@@ -145,7 +152,7 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
 
 
 def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
-    """Add ``secrets``: an array of ``kind``, ``start`` and ``end``, by start and then by rule.
+    """Add ``secrets``: an array with the fields of ``Secret``, by start and then by rule.
 
     Matches of one kind never overlap, and those of different kinds may. Entropy does not report a
     span again that is reported already. Every row is scanned whole and on its own, whatever its
@@ -156,7 +163,7 @@ def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
         found = {row: secrets for row, _, secrets in rules.scan(texts)}
         return pa.array([found.get(row, []) for row in range(len(texts))], _SECRET_LISTS)
 
-    secrets = F.arrow_udf(find, "array<struct<kind: string, start: long, end: long>>")
+    secrets = F.arrow_udf(find, from_arrow_type(_SECRET_LISTS))
     return docs.withColumn("secrets", secrets("text"))
 
 
