@@ -47,6 +47,24 @@ def test_a_salted_join_equals_the_plain_join(spark, skewed, how, match_nulls):
     assert_same_rows(joined.select(expected.columns), expected)
 
 
+@pytest.mark.parametrize("bits", [8, 2**26])
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_sifting_changes_no_row_however_full_the_sieve_is(spark, skewed, monkeypatch, how, bits):
+    monkeypatch.setattr("driftload.operators.skew._SIEVE_BITS", bits)
+    lookup = frame(spark, "key long", [(None,), *zip(range(0, 101, 2))])
+    expected = skewed.join(lookup.toDF("other"), F.expr("key <=> other"), how).drop("other")
+    joined = join_lookup(skewed, lookup, ["key"], how, match_nulls=True, sift=True)
+    assert_same_rows(joined.select(expected.columns), expected)
+
+
+@pytest.mark.parametrize(
+    "keys", [("1", "1L"), ("0D", "-0D"), ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE")]
+)
+def test_sifting_keeps_equal_keys_that_are_spelt_differently(spark, keys):
+    rows, lookup = (spark.sql(f"SELECT explode(array({key})) AS key") for key in keys)
+    assert join_lookup(rows, lookup, ["key"], "left_semi", sift=True).count() == 1
+
+
 def test_a_hot_key_is_joined_in_many_tasks(spark, skewed):
     lookup = spark.range(101).selectExpr("id AS key", "id AS tag")
     assert largest_share(skewed.join(lookup, "key", "left")) >= 0.5
