@@ -37,8 +37,11 @@ def upsert_without_row_loss(
     """Merge by id, keeping every row that has no id and every record that has no pay lines."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     table, records = warehouse.working_copy("employees"), warehouse.read("employee_records")
-    merged = apply_deliveries(table.read(), records, run_time, unkeyed="keep", keep_empty=True)
-    table.replace(merged)
+    with workspace(spark):
+        merged = apply_deliveries(
+            table.read(), records, run_time, unkeyed="keep", keep_empty=True, staged=True
+        )
+        table.replace(merged)
     return table.read().select(*MAIN_COLUMNS)
 
 

@@ -17,7 +17,7 @@ def shuffled_bytes(spark, group: str) -> int:
 
 
 @pytest.mark.usefixtures("large_plans")
-@pytest.mark.parametrize("job", ["create_or_merge_employees"])
+@pytest.mark.parametrize("job", ["create_or_merge_employees", "upsert_without_row_loss"])
 def test_superseded_records_are_not_shuffled(spark, tmp_path, job):
     records = spark.range(RECORDS).selectExpr(
         "id AS record_id",
