@@ -1,11 +1,15 @@
 """Files and batches beyond what one parsed value, or one plan of usual width, holds."""
 
 import json
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from driftload.ingest.batch import FileBatch
+from driftload.ingest.feed import STAFF
 from driftload.ingest.landed import inspect_landed
 from driftload.ingest.loader import Loader
 from driftload.ingest.overview import staff_overview
@@ -110,6 +114,29 @@ def test_files_above_128_mib_load_unless_they_are_cut_off(spark, tmp_path):
     assert_same_rows(loaded, [(7_000, 140_000_000)])
 
 
+def test_a_scan_holds_few_of_the_parts_that_one_task_parsed(spark, tmp_path):
+    draw = random.Random(0)
+    records = [{"id": str(number), "name": draw.randbytes(10_000).hex()} for number in range(3_000)]
+    land(site := new_site(tmp_path), [file(1, records)])
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr("driftload.sources.json_parts.task_count", lambda _: 1)
+        inspected = inspect_landed(list_files(spark, site.landing, SUFFIX), site.landing)
+    staged = [pq.read_metadata(name.removeprefix("file://")) for name in inspected.inputFiles()]
+    sizes = [one.row_group(n).total_byte_size for one in staged for n in range(one.num_row_groups)]
+    assert sum(sizes) > 60_000_000 and max(sizes) < 20_000_000
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_the_records_of_a_single_file_are_not_joined_to_their_own_keys(spark, tmp_path, capsys):
+    land(site := new_site(tmp_path), [file(1, [{"id": "a"}, {"id": "a"}, {"id": None}])])
+    inspected = inspect_landed(list_files(spark, site.landing, SUFFIX), site.landing)
+    stored = frame(spark, "id string", [("a",), ("b",), (None,), (None,)])
+    merged = FileBatch(inspected, STAFF, stored).merged(RUN_TIME)
+    assert_same_rows(merged.select("id"), [("a",), ("a",), ("b",), (None,)])
+    merged.explain()
+    assert "LeftSemi" not in capsys.readouterr().out
+
+
 def test_a_cell_above_128_mib_has_its_schema(spark):
     record = """'{"id": 1, "name": "' || repeat('x', 20000) || '"},'"""
     content = f"""'[' || repeat({record}, 7000 + int(id)) || '{{"id": 0.5}}]' AS content"""
