@@ -5,7 +5,8 @@ import pytest
 from driftload.ingest.batch import FileBatch
 from driftload.ingest.feed import STAFF
 from driftload.ingest.landed import inspect_landed
-from driftload.operators import skew
+from driftload.operators import schemas, skew
+from driftload.operators.schemas import one_per_file
 from driftload.operators.upsert import Winners
 from driftload.plans.calendar import RUN_TIME
 from driftload.sources.listing import list_files
@@ -74,3 +75,31 @@ def test_a_hot_key_is_found_without_unpacking_the_records(spark, tmp_path, sampl
     ((sampled, hot),) = (search for search in samples if "_key" in search[0].columns)
     assert len(hot) == 1 and "_salt" in plan_of(rows)
     assert "explode" not in plan_of(sampled)
+
+
+def test_only_parts_that_differ_are_read_again_for_the_schema(spark, tmp_path, monkeypatch):
+    unpacked, unpack = [], schemas.parsed_records
+    monkeypatch.setattr("driftload.ingest.landed.PART_BYTES", 10)
+    monkeypatch.setattr(schemas, "parsed_records", lambda p: unpacked.append(p) or unpack(p))
+    alike = [{"id": "a", "n": 1}] * 5
+    files = [file(1, alike), file(2, [*alike, {"id": None, "n": 0.5, "N": ""}, *alike, {}])]
+    inspected = one_per_file(inspect(spark, tmp_path, [*files, file(3, '[{"id": "a"}, {"id": ')]))
+    assert_same_rows(
+        inspected.select("verdict", "record_count", "shape"),
+        [
+            ("ok", 5, "OBJECT<id: STRING, n: BIGINT>"),
+            ("ok", 12, "OBJECT<N: STRING, id: STRING, n: DECIMAL>"),
+            ("malformed", None, None),
+        ],
+    )
+    assert_same_rows(unpacked[0].select("path"), [(files[1]["path"],)] * 3)
+    assert scan_count(inspected) == 1
+
+
+@pytest.mark.parametrize(("pay", "rows_out"), [([1, None], [6]), ([], [])])
+def test_the_rows_of_a_single_file_are_counted_on_the_way(spark, tmp_path, pay, rows_out):
+    records = [{"id": key, "pay": pay} for key in ("a", "a", None)] + [{"id": "b"}]
+    files = [file(1, records), file(2, []), file(3, "{")]
+    counts = FileBatch(inspect(spark, tmp_path, files), STAFF).row_counts()
+    assert_same_rows(counts, [(files[0]["path"], count) for count in rows_out])
+    assert not rows_out or "Aggregate" not in plan_of(counts)
