@@ -2,14 +2,17 @@
 
 import pytest
 
+from driftload.ingest import batch
 from driftload.ingest.batch import FileBatch
 from driftload.ingest.feed import STAFF
 from driftload.ingest.landed import inspect_landed
+from driftload.ingest.loader import Loader, Safeguards
 from driftload.operators import schemas, skew
 from driftload.operators.schemas import one_per_file
 from driftload.operators.upsert import Winners
 from driftload.plans.calendar import RUN_TIME
 from driftload.sources.listing import list_files
+from driftload.sources.store import Table
 from tests.support.awkward import SUFFIX
 from tests.support.landing import file, land, new_site
 from tests.support.tables import assert_same_rows, frame
@@ -103,3 +106,36 @@ def test_the_rows_of_a_single_file_are_counted_on_the_way(spark, tmp_path, pay,
     counts = FileBatch(inspect(spark, tmp_path, files), STAFF).row_counts()
     assert_same_rows(counts, [(files[0]["path"], count) for count in rows_out])
     assert not rows_out or "Aggregate" not in plan_of(counts)
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_requiring_keys_reads_no_record_again(spark, tmp_path, monkeypatch):
+    passes, stage, fields_of = [], batch.stage, batch.fields_of
+    monkeypatch.setattr(batch, "stage", lambda rows: passes.append(plan_of(rows)) or stage(rows))
+    monkeypatch.setattr(batch, "fields_of", lambda *of: passes.append("fields") or fields_of(*of))
+    files = [
+        file(1, [{"ID": "a", "name": "kept", "pay": [1]}] * 2 + [{"id": None, "pay": []}]),
+        file(2, [{"id": "a", "name": "refused", "extra": 1}, {"id": "b"}, {"Id": None}]),
+        file(3, {"id": "", "name": None}),
+        file(4, []),
+    ]
+    land(site := new_site(tmp_path), files)
+    stored = frame(spark, "id string, name string", [("b", "old"), (None, "old")])
+    target = Table(spark, f"{site.tables}/employees", stored)
+    loader = Loader(spark, site, target, safeguards=Safeguards(require_key=True))
+    loader.load_backlog(RUN_TIME)
+
+    loaded = [("a", "kept"), ("a", "kept"), ("b", "old"), ("", None)]
+    assert_same_rows(target.read().select("id", "name"), loaded)
+    assert "extra" not in target.read().columns
+    log = loader.log.outcomes().sort("path").select("status", "rows_out").collect()
+    assert log == [("Success", 2), ("Fail", None), ("Success", 1), ("Success", 0)]
+    assert passes.count("fields") == sum("documents" in plan for plan in passes) == 1
+
+
+def test_keys_that_were_read_as_text_do_not_serve_a_table_of_numbers(spark, tmp_path):
+    inspected = inspect(spark, tmp_path, [file(1, {"id": 1.5, "name": "new"})])
+    as_text = FileBatch(inspected, STAFF, keys_only=True).keys
+    stored = frame(spark, "id bigint, name string", [(1, "old")])
+    merged = FileBatch(inspected, STAFF, stored, keys=as_text).merged(RUN_TIME)
+    assert_same_rows(merged.select("id", "name"), [(1.0, "old"), (1.5, "new")])
